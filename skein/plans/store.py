@@ -1,0 +1,67 @@
+"""A keyed table kept current by merging batches, each batch at most once.
+
+The table lives in a folder as numbered versions, ``v=<n>``, plus a ledger of
+merged batches, ``_batches``.  Merging batch ``b`` reads the latest version,
+combines it with the batch in one distributed job, writes version ``n + 1``
+and only then records ``b`` in the ledger.  A batch already in the ledger is
+skipped, so re-running a batch changes nothing, and a job stopped halfway
+leaves an unrecorded version that the next run writes again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class BatchStore:
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    @property
+    def _ledger(self) -> str:
+        return f"{self.path}/_batches"
+
+    def _ledger_df(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self._ledger)
+        except AnalysisException:
+            return None
+
+    def merged_batches(self) -> DataFrame:
+        """``batch_id, version`` of every merged batch."""
+        ledger = self._ledger_df()
+        return ledger if ledger is not None else self.spark.createDataFrame([], "batch_id string, version bigint")
+
+    def version(self) -> int:
+        ledger = self._ledger_df()
+        if ledger is None:
+            return 0
+        return ledger.agg(F.max("version")).first()[0] or 0
+
+    def read(self) -> DataFrame:
+        """The latest version; empty before the first merge."""
+        v = self.version()
+        if v == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
+
+    def has(self, batch_id: str) -> bool:
+        ledger = self._ledger_df()
+        return ledger is not None and not ledger.where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
+
+    def merge(self, batch_id: str, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
+        """Merge ``batch`` with ``combine(current, batch)`` unless ``batch_id`` is already merged."""
+        if self.has(batch_id):
+            return False
+        v = self.version() + 1
+        combine(self.read(), batch).write.mode("overwrite").parquet(f"{self.path}/v={v}")
+        self.spark.createDataFrame([(batch_id, v)], "batch_id string, version bigint").write.mode("append").parquet(
+            self._ledger
+        )
+        return True
