@@ -150,3 +150,70 @@ class CompanionSearch:
         self.near = near_target(self.candidates, self.targets)
         self.segments = co_travel_segments(self.near)
         self.companions = companion_devices(self.segments)
+
+
+# Reference SQL for DuckDB over ``gps_log`` and ``watch_cases``.
+def _stages_sql() -> str:
+    from skein.operators.tracks import GPS_POINTS_SQL
+
+    return f"""
+    WITH pts AS ({GPS_POINTS_SQL}),
+    tgt AS (
+        SELECT c.case_id, c.imei AS target_imei, p.time, p.lat, p.lon,
+               CAST(floor((p.time - 10800) / 86400.0) AS BIGINT) AS day_key
+        FROM pts p JOIN watch_cases c ON p.imei = c.imei
+        WHERE to_timestamp(p.time) >= c.opened AND (c.closed IS NULL OR to_timestamp(p.time) < c.closed)
+    ),
+    tt AS (SELECT DISTINCT case_id, target_imei, day_key, time FROM tgt),
+    tb AS (
+        SELECT *, CASE WHEN lag(time) OVER w IS NULL OR time - lag(time) OVER w > 60 THEN 1 ELSE 0 END AS brk
+        FROM tt WINDOW w AS (PARTITION BY case_id, day_key ORDER BY time)
+    ),
+    ts AS (SELECT *, sum(brk) OVER (PARTITION BY case_id, day_key ORDER BY time ROWS UNBOUNDED PRECEDING) AS sid FROM tb),
+    periods AS (
+        SELECT case_id, target_imei, day_key, min(time) AS start_time, max(time) AS end_time,
+               CAST(count(*) AS BIGINT) AS n_points
+        FROM ts GROUP BY case_id, target_imei, day_key, sid
+    ),
+    cand AS (
+        SELECT pr.case_id, p.file_name, p."offset", p.imei, p.time, p.lat, p.lon
+        FROM pts p JOIN periods pr
+          ON CAST(floor((p.time - 10800) / 86400.0) AS BIGINT) = pr.day_key
+         AND p.time BETWEEN pr.start_time AND pr.end_time AND p.imei <> pr.target_imei
+    ),
+    track AS (
+        SELECT case_id, time, lat AS target_lat, lon AS target_lon FROM (
+            SELECT *, row_number() OVER (PARTITION BY case_id, time ORDER BY lat, lon) AS rn FROM tgt
+        ) WHERE rn = 1
+    ),
+    near AS (
+        SELECT c.*, t.target_lat, t.target_lon,
+               CAST((CAST(c.lat AS HUGEINT) - t.target_lat) * (CAST(c.lat AS HUGEINT) - t.target_lat)
+                  + (CAST(c.lon AS HUGEINT) - t.target_lon) * (CAST(c.lon AS HUGEINT) - t.target_lon) AS HUGEINT) AS d2
+        FROM cand c JOIN track t USING (case_id, time)
+    ),
+    nt AS (SELECT DISTINCT case_id, imei, time FROM near WHERE d2 <= 10000),
+    nb AS (
+        SELECT *, CASE WHEN lag(time) OVER w IS NULL OR time - lag(time) OVER w > 60 THEN 1 ELSE 0 END AS brk
+        FROM nt WINDOW w AS (PARTITION BY case_id, imei ORDER BY time)
+    ),
+    ns AS (SELECT *, sum(brk) OVER (PARTITION BY case_id, imei ORDER BY time ROWS UNBOUNDED PRECEDING) AS sid FROM nb),
+    segments AS (
+        SELECT case_id, imei, min(time) AS start_time, max(time) AS end_time, CAST(count(*) AS BIGINT) AS n_points
+        FROM ns GROUP BY case_id, imei, sid HAVING max(time) - min(time) >= 30
+    )
+    """
+
+
+TARGET_RIDE_PERIODS_SQL = _stages_sql() + "SELECT case_id, day_key, start_time, end_time, n_points FROM periods"
+POINTS_IN_TARGET_RIDES_SQL = _stages_sql() + "SELECT * FROM cand"
+POINTS_NEAR_TARGET_SQL = _stages_sql() + """
+    SELECT case_id, file_name, "offset", imei, time, lat, lon, target_lat, target_lon, CAST(d2 AS BIGINT) AS dist2
+    FROM near WHERE d2 <= 10000
+"""
+CO_TRAVEL_SEGMENTS_SQL = _stages_sql() + "SELECT * FROM segments"
+COMPANION_DEVICES_SQL = _stages_sql() + """
+    SELECT case_id, imei, CAST(count(*) AS BIGINT) AS n_segments, CAST(sum(end_time - start_time) AS BIGINT) AS total_seconds,
+           min(start_time) AS first_time, max(end_time) AS last_time
+    FROM segments GROUP BY case_id, imei
+"""

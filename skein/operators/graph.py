@@ -137,3 +137,26 @@ def multi_hop_companions(pairs: DataFrame, cases: DataFrame, max_hops: int = 10_
         reached = reached.unionByName(step.withColumn("hops", F.lit(hop))).checkpoint()
         frontier = step
     return reached.where(F.col("hops") > 0).select("case_id", F.col("node").alias("imei"), F.col("hops").cast("int"))
+
+
+def _pairs_sql() -> str:
+    from skein.operators.tracks import GPS_POINTS_SQL
+
+    return f"""
+    SELECT a.imei AS imei_a, b.imei AS imei_b, CAST(count(*) AS BIGINT) AS n_shared,
+           min(a.time) AS first_time, max(a.time) AS last_time
+    FROM (SELECT * FROM (SELECT imei, time, lat, lon,
+                                row_number() OVER (PARTITION BY imei, time ORDER BY lat, lon) AS rn
+                         FROM ({GPS_POINTS_SQL})) WHERE rn = 1) a
+    JOIN (SELECT * FROM (SELECT imei, time, lat, lon,
+                                row_number() OVER (PARTITION BY imei, time ORDER BY lat, lon) AS rn
+                         FROM ({GPS_POINTS_SQL})) WHERE rn = 1) b
+      ON a.time = b.time AND a.imei < b.imei
+     AND (CAST(a.lat AS HUGEINT) - b.lat) * (CAST(a.lat AS HUGEINT) - b.lat)
+       + (CAST(a.lon AS HUGEINT) - b.lon) * (CAST(a.lon AS HUGEINT) - b.lon) <= 10000
+    GROUP BY 1, 2 HAVING count(*) >= 3
+    """
+
+
+# Reference SQL for DuckDB over ``gps_log``: a same-second self-join of positions.
+CO_TRAVEL_PAIRS_SQL = _pairs_sql()

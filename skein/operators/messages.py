@@ -189,3 +189,35 @@ TOPIC_SUBSCRIPTION_SQL = """
 MESSAGE_RUNNING_COUNTS_SQL = """
     SELECT value, CAST(count(*) AS BIGINT) AS n FROM topic_messages GROUP BY value
 """
+
+_DISTINCT_RECORDS_SQL = """
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset") AS rn FROM topic_messages)
+    WHERE rn = 1
+"""
+
+SENDER_SESSIONS_SQL = f"""
+    WITH r AS (SELECT key, timestamp FROM ({_DISTINCT_RECORDS_SQL}) WHERE key IS NOT NULL),
+    b AS (
+        SELECT *, CASE WHEN lag(timestamp) OVER w IS NULL
+                        OR epoch_us(timestamp) - epoch_us(lag(timestamp) OVER w) > 300000000 THEN 1 ELSE 0 END AS brk
+        FROM r WINDOW w AS (PARTITION BY key ORDER BY timestamp)
+    ), s AS (SELECT *, sum(brk) OVER (PARTITION BY key ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS sid FROM b)
+    SELECT key, min(timestamp) AS session_start, max(timestamp) AS session_end, CAST(count(*) AS BIGINT) AS n_messages
+    FROM s GROUP BY key, sid
+"""
+
+LATE_MESSAGES_SQL = f"""
+    SELECT topic, "partition", "offset", timestamp, CAST((epoch_us(prev) - epoch_us(timestamp)) // 1000 AS BIGINT) AS behind_ms
+    FROM (SELECT *, max(timestamp) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+          FROM ({_DISTINCT_RECORDS_SQL}))
+    WHERE epoch_us(prev) - epoch_us(timestamp) > 60000000
+"""
+
+HOURLY_TOP_MESSAGES_SQL = f"""
+    SELECT hour_start, CAST(rank AS INTEGER) AS rank, value, n FROM (
+        SELECT hour_start, value, n, row_number() OVER (PARTITION BY hour_start ORDER BY n DESC, value) AS rank
+        FROM (SELECT date_trunc('hour', timestamp) AS hour_start, value, CAST(count(*) AS BIGINT) AS n
+              FROM ({_DISTINCT_RECORDS_SQL}) WHERE value IS NOT NULL GROUP BY 1, 2))
+    WHERE rank <= 3
+"""

@@ -266,3 +266,20 @@ LATE_GPS_POINTS_SQL = f"""
         FROM ({GPS_POINTS_SQL}) WHERE time BETWEEN 946684800 AND 4102444799
     ) WHERE days_late >= 1
 """
+
+DEVICE_TRIPS_SQL = f"""
+    WITH pos AS (
+        SELECT imei, time, lat, lon FROM (
+            SELECT imei, time, lat, lon, row_number() OVER (PARTITION BY imei, time ORDER BY lat, lon) AS rn
+            FROM ({GPS_POINTS_SQL})) WHERE rn = 1
+    ), b AS (
+        SELECT *, CASE WHEN lag(time) OVER w IS NULL OR time - lag(time) OVER w > 60 THEN 1 ELSE 0 END AS brk,
+               sqrt(power(CAST(lat AS DOUBLE) - lag(lat) OVER w, 2) + power(CAST(lon AS DOUBLE) - lag(lon) OVER w, 2)) AS step
+        FROM pos WINDOW w AS (PARTITION BY imei ORDER BY time)
+    ), s AS (
+        SELECT *, sum(brk) OVER (PARTITION BY imei ORDER BY time ROWS UNBOUNDED PRECEDING) AS sid FROM b
+    )
+    SELECT imei, min(time) AS start_time, max(time) AS end_time, CAST(count(*) AS BIGINT) AS n_points,
+           coalesce(sum(CASE WHEN brk = 1 THEN 0 ELSE step END), 0) AS path_length
+    FROM s GROUP BY imei, sid HAVING max(time) - min(time) >= 30
+"""

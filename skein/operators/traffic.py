@@ -229,3 +229,23 @@ TRAFFIC_HOURLY_PROFILE_SQL = f"""
     WHERE len(f) >= 3 AND up_flow IS NOT NULL AND down_flow IS NOT NULL AND record_ms IS NOT NULL
     GROUP BY 1
 """
+
+_FILE_DAY_SQL = "CAST(regexp_extract(file_name, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)', 2) AS DATE)"
+
+LATE_TRAFFIC_RECORDS_SQL = f"""
+    SELECT * FROM (
+        SELECT file_name, "offset", phone, CAST(to_timestamp(floor(record_ms / 1000)) AT TIME ZONE 'UTC' AS DATE) AS record_day,
+               {_FILE_DAY_SQL} AS file_day,
+               CAST(date_diff('day', CAST(to_timestamp(floor(record_ms / 1000)) AT TIME ZONE 'UTC' AS DATE), {_FILE_DAY_SQL}) AS INTEGER) AS days_late
+        FROM ({FLOW_PARSED_SQL})
+        WHERE len(f) >= 3 AND up_flow IS NOT NULL AND down_flow IS NOT NULL AND record_ms IS NOT NULL
+    ) WHERE days_late >= 1
+"""
+
+TRAFFIC_TOTALS_UPSERT_SQL = f"""
+    SELECT phone, CAST(sum(up_flow) AS BIGINT) AS up_flow, CAST(sum(down_flow) AS BIGINT) AS down_flow,
+           CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS sum_flow,
+           max(regexp_extract(file_name, '(^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(/|$)', 2)) AS last_batch
+    FROM ({TRAFFIC_RECORDS_SQL})
+    GROUP BY phone
+"""

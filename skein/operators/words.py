@@ -234,3 +234,10 @@ REPEATED_LINES_SQL = """
     GROUP BY line
     HAVING count(*) >= 2
 """
+
+WORD_COUNT_INCREMENTAL_SQL = f"""
+    SELECT w AS word, CAST(count(*) AS BIGINT) AS n,
+           max(regexp_extract(file_name, '(^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(/|$)', 2)) AS last_batch
+    FROM (SELECT file_name, unnest(t) AS w FROM ({TOKENS_SQL}))
+    GROUP BY w
+"""
