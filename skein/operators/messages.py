@@ -221,3 +221,21 @@ HOURLY_TOP_MESSAGES_SQL = f"""
               FROM ({_DISTINCT_RECORDS_SQL}) WHERE value IS NOT NULL GROUP BY 1, 2))
     WHERE rank <= 3
 """
+
+MESSAGE_BATCH_COUNTS_SQL = """
+    SELECT to_timestamp((epoch_ms(timestamp) // 10000) * 10) AS window_start,
+           to_timestamp((epoch_ms(timestamp) // 10000) * 10 + 10) AS window_end,
+           value, CAST(count(*) AS BIGINT) AS n
+    FROM topic_messages GROUP BY 1, 2, 3
+"""
+
+MESSAGE_SLIDING_COUNTS_SQL = """
+    SELECT to_timestamp(s) AS window_start, to_timestamp(s + 30) AS window_end, value, CAST(count(*) AS BIGINT) AS n
+    FROM (SELECT value, (epoch_ms(timestamp) // 10000) * 10 - 10 * k AS s
+          FROM topic_messages, (SELECT unnest([0, 1, 2]) AS k))
+    GROUP BY 1, 2, 3
+"""
+
+MESSAGE_LANDING_SQL = f"""
+    SELECT topic, "partition", "offset", key, value, timestamp FROM ({_DISTINCT_RECORDS_SQL})
+"""

@@ -283,3 +283,10 @@ DEVICE_TRIPS_SQL = f"""
            coalesce(sum(CASE WHEN brk = 1 THEN 0 ELSE step END), 0) AS path_length
     FROM s GROUP BY imei, sid HAVING max(time) - min(time) >= 30
 """
+
+LATEST_DEVICE_POSITIONS_SQL = f"""
+    SELECT imei, time, lat, lon FROM (
+        SELECT imei, time, lat, lon, row_number() OVER (PARTITION BY imei ORDER BY time DESC, lat, lon) AS rn
+        FROM ({GPS_POINTS_SQL}))
+    WHERE rn = 1
+"""

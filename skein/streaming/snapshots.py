@@ -1,0 +1,52 @@
+"""A keyed table rewritten once per micro-batch, safe to replay.
+
+Micro-batch ``b`` reads snapshot ``v=<b-1>`` (or starts empty), merges the
+batch into it and writes snapshot ``v=<b>``.  A batch that is run again
+after a failure or restart carries the same id and overwrites its own
+snapshot, so every batch takes effect exactly once.  Readers take the newest
+complete snapshot.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _read_version(self, v: int) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
+        except AnalysisException:
+            return None
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
+    def apply(self, batch_id: int, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Write snapshot ``batch_id`` as ``merge(previous, batch)`` and return it."""
+        previous = None
+        for v in range(batch_id - 1, -1, -1):
+            previous = self._read_version(v)
+            if previous is not None:
+                break
+        merged = merge(previous if previous is not None else self._empty(), batch)
+        merged.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={batch_id}")
+
+    def latest(self) -> DataFrame:
+        """The newest snapshot; empty when no batch has run."""
+        try:
+            versions = self.spark.read.parquet(self.path).select("v").distinct()
+        except AnalysisException:
+            return self._empty()
+        newest = versions.agg(F.max("v")).first()[0]
+        return self._empty() if newest is None else self.spark.read.schema(self.schema).parquet(f"{self.path}/v={newest}")
