@@ -162,6 +162,56 @@ def approx_daily_phones(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
     )
 
 
+def usage_profiles(records: DataFrame) -> DataFrame:
+    """Per phone: totals and the share of bytes in each six-hour band of the UTC day.
+
+    Output ``phone, n_records, up_flow, down_flow, sum_flow, share_0_6,
+    share_6_12, share_12_18, share_18_24``.
+    """
+    band = F.floor(F.pmod(floor_div("record_ms", 3_600_000), F.lit(24)) / F.lit(6)).cast("int")
+    timed = _timed(records).withColumn("_band", band)
+    sums = [F.sum(F.when(F.col("_band") == i, F.col("sum_flow")).otherwise(F.lit(0))).alias(f"_b{i}") for i in range(4)]
+    per_phone = timed.groupBy("phone").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        checked_sum("up_flow").alias("up_flow"),
+        checked_sum("down_flow").alias("down_flow"),
+        *sums,
+    ).withColumn("sum_flow", checked_add("up_flow", "down_flow"))
+    total = F.greatest(F.col("sum_flow").cast("double"), F.lit(1.0))
+    names = ["share_0_6", "share_6_12", "share_12_18", "share_18_24"]
+    return per_phone.select(
+        "phone", "n_records", "up_flow", "down_flow", "sum_flow",
+        *[(F.col(f"_b{i}") / total).alias(n) for i, n in enumerate(names)],
+    )
+
+
+def subscriber_usage_clusters(records: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """Usage segments of subscribers by k-means over their traffic profiles.
+
+    Features are the log volumes of upload and download and the four
+    time-of-day shares, standardized; Spark ML's k-means runs distributed and
+    keeps only the ``k`` centres on the driver.  Output ``phone, segment`` and
+    the profile columns.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    profiles = usage_profiles(records).withColumn("_log_up", F.log1p(F.greatest(F.col("up_flow"), F.lit(0)).cast("double"))) \
+        .withColumn("_log_down", F.log1p(F.greatest(F.col("down_flow"), F.lit(0)).cast("double")))
+    features = ["_log_up", "_log_down", "share_0_6", "share_6_12", "share_12_18", "share_18_24"]
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=features, outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
+        KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="segment"),
+    ])
+    model = pipeline.fit(profiles)
+    return model.transform(profiles).select(
+        "phone", F.col("segment").cast("int").alias("segment"), "n_records", "up_flow", "down_flow", "sum_flow",
+        "share_0_6", "share_6_12", "share_12_18", "share_18_24",
+    )
+
+
 # Reference SQL for DuckDB over the raw log table ``flow_log``.
 FLOW_FIELDS_SQL = """
     SELECT file_name, "offset", line,

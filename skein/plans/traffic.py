@@ -98,3 +98,8 @@ def traffic_totals_upsert(spark: SparkSession, root: str, store_path: str | None
         T.traffic_quarantine(lines).write.mode("overwrite").parquet(f"{path}/_quarantine/batch={b}")
         store.merge(b, T.traffic_totals(T.traffic_records(lines)), _merge_totals(b))
     return store.read()
+
+
+def subscriber_usage_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Subscribers grouped into ``k`` usage segments by volume and time of day."""
+    return T.subscriber_usage_clusters(T.traffic_records(_log(spark, root), with_time=True), k)
