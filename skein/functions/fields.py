@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits, anchored at both ends of the value.
@@ -112,3 +112,16 @@ def checked_add(a: Column | str, b: Column | str) -> Column:
 def checked_multiply(a: Column | str, b: Column | str) -> Column:
     """``a * b`` for non-null bigints; raises on 64-bit overflow instead of wrapping."""
     return _or_fail(F.try_multiply(_col(a), _col(b)), "product beyond signed 64 bits")
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Compute every column of ``df`` once per row before later filters use them.
+
+    Catalyst pushes a filter below the projection that defines its columns by
+    copying their expressions into the condition, and filters get no
+    common-subexpression elimination, so a parse (split, regexes, casts)
+    would run once per reference.  A one-element ``inline`` is a generator
+    that filters cannot cross, while the projection beneath it still shares
+    common subexpressions.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))

@@ -23,6 +23,7 @@ from skein.functions.fields import (
     checked_multiply,
     date_folder,
     epoch_day,
+    evaluate_once,
     field,
     floor_div,
     split_fields,
@@ -55,7 +56,7 @@ def parse_gps(lines: DataFrame) -> DataFrame:
         .when(time.isNull() | lat.isNull() | lon.isNull(), F.lit(BAD_NUMBER))
         .when(F.length(raw_time) < 9, F.lit(SHORT_TIME))
     )
-    return parsed.select(
+    return evaluate_once(parsed.select(
         "file_name",
         "offset",
         "line",
@@ -65,7 +66,7 @@ def parse_gps(lines: DataFrame) -> DataFrame:
         lon.alias("lon"),
         F.substring(raw_time, 1, 9).alias("period_key"),
         reason.alias("reason"),
-    )
+    ))
 
 
 def gps_points(lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -23,6 +23,7 @@ from skein.functions.fields import (
     checked_sum,
     date_folder,
     epoch_day,
+    evaluate_once,
     field,
     floor_div,
     split_fields,
@@ -44,7 +45,7 @@ def parse_flow(lines: DataFrame) -> DataFrame:
         F.when(F.size("_f") < 3, F.lit(TOO_FEW_FIELDS))
         .when(up.isNull() | down.isNull(), F.lit(BAD_COUNTER))
     )
-    return parsed.select(
+    return evaluate_once(parsed.select(
         "file_name",
         "offset",
         "line",
@@ -53,7 +54,7 @@ def parse_flow(lines: DataFrame) -> DataFrame:
         down.alias("down_flow"),
         strict_long(field("_f", 0)).alias("record_ms"),
         reason.alias("reason"),
-    )
+    ))
 
 
 def _fail_on_malformed(parsed: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ combines it with the batch in one distributed job, writes version ``n + 1``
 and only then records ``b`` in the ledger.  A batch already in the ledger is
 skipped, so re-running a batch changes nothing, and a job stopped halfway
 leaves an unrecorded version that the next run writes again.
+
+The ledger holds one small row per merged batch; it is read once when the
+store is opened and then kept up to date in memory by the single writer.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -22,27 +24,22 @@ class BatchStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        try:
+            rows = spark.read.parquet(self._ledger).collect()
+        except AnalysisException:
+            rows = []
+        self._merged = {r.batch_id: r.version for r in rows}
 
     @property
     def _ledger(self) -> str:
         return f"{self.path}/_batches"
 
-    def _ledger_df(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._ledger)
-        except AnalysisException:
-            return None
-
-    def merged_batches(self) -> DataFrame:
-        """``batch_id, version`` of every merged batch."""
-        ledger = self._ledger_df()
-        return ledger if ledger is not None else self.spark.createDataFrame([], "batch_id string, version bigint")
+    def merged_batches(self) -> dict[str, int]:
+        """Merged batch ids and the version each produced."""
+        return dict(self._merged)
 
     def version(self) -> int:
-        ledger = self._ledger_df()
-        if ledger is None:
-            return 0
-        return ledger.agg(F.max("version")).first()[0] or 0
+        return max(self._merged.values(), default=0)
 
     def read(self) -> DataFrame:
         """The latest version; empty before the first merge."""
@@ -52,16 +49,28 @@ class BatchStore:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
 
     def has(self, batch_id: str) -> bool:
-        ledger = self._ledger_df()
-        return ledger is not None and not ledger.where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
+        return batch_id in self._merged
+
+    def merge(self, batch_ids: str | list[str], batch: DataFrame,
+              combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
+        """Merge ``batch`` with ``combine(current, batch)`` as one new version.
 
-    def merge(self, batch_id: str, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
-        """Merge ``batch`` with ``combine(current, batch)`` unless ``batch_id`` is already merged."""
-        if self.has(batch_id):
+        ``batch_ids`` names the batch, or the several pending batches whose
+        rows ``batch`` holds together (a backlog is committed at once; the
+        merge is associative, so the result equals merging them one by one).
+        Returns False, changing nothing, when every id is already merged;
+        ids partly merged are refused, since their rows cannot be told apart.
+        """
+        ids = [batch_ids] if isinstance(batch_ids, str) else list(batch_ids)
+        done = [b for b in ids if self.has(b)]
+        if len(done) == len(ids):
             return False
+        if done:
+            raise ValueError(f"batches already merged: {done}")
         v = self.version() + 1
         combine(self.read(), batch).write.mode("overwrite").parquet(f"{self.path}/v={v}")
-        self.spark.createDataFrame([(batch_id, v)], "batch_id string, version bigint").write.mode("append").parquet(
+        self.spark.createDataFrame([(b, v) for b in ids], "batch_id string, version bigint").write.mode("append").parquet(
             self._ledger
         )
+        self._merged.update({b: v for b in ids})
         return True

@@ -99,33 +99,39 @@ def approx_frequent_words(spark: SparkSession, root: str) -> DataFrame:
     return W.approx_frequent_words(_lines(spark, root))
 
 
-def _merge_word_counts(batch_id: str):
-    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        fresh = batch.select("word", "n", F.lit(batch_id).alias("last_batch"))
-        both = current.select("word", "n", "last_batch").unionByName(fresh)
-        return both.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"), F.max("last_batch").alias("last_batch"))
-
-    return combine
+def _merge_word_counts(current: DataFrame, batch: DataFrame) -> DataFrame:
+    both = current.select("word", "n", "last_batch").unionByName(batch.select("word", "n", "last_batch"))
+    return both.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"), F.max("last_batch").alias("last_batch"))
 
 
 def merge_word_batch(store: BatchStore, batch_id: str, batch_lines: DataFrame) -> bool:
     """Add the word counts of one batch of files to ``store``; a merged batch is a no-op."""
-    return store.merge(batch_id, W.word_count(batch_lines), _merge_word_counts(batch_id))
+    counts = W.word_count(batch_lines).withColumn("last_batch", F.lit(batch_id))
+    return store.merge(batch_id, counts, _merge_word_counts)
 
 
 def word_count_incremental(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Keep a stored word count current, one delivery-date batch of files at a time.
 
-    Batches are the files grouped by their date folder, merged in date order.
-    Output ``word, n, last_batch``.
+    Batches are the files grouped by their date folder.  Batches not yet in
+    the store are counted in one pass, per batch and word, and committed as
+    one new version; batches already merged are skipped.  Output
+    ``word, n, last_batch``.
     """
     store = BatchStore(spark, store_path or scratch_dir(spark, "word_count_incremental"),
                        "word string, n bigint, last_batch string")
-    # Files outside any date folder form one batch of their own, merged first.
+    # Files outside any date folder form one batch of their own.
     lines = _lines(spark, root).withColumn("_batch", F.coalesce(date_folder("file_name"), F.lit("")))
     batch_ids = [r[0] for r in lines.select("_batch").distinct().orderBy("_batch").collect()]
-    for b in batch_ids:
-        merge_word_batch(store, b, lines.where(F.col("_batch") == F.lit(b)))
+    pending = [b for b in batch_ids if not store.has(b)]
+    if pending:
+        fresh = lines.where(F.col("_batch").isin(pending))
+        counts = (
+            fresh.select("_batch", F.explode(W.tokens("line")).alias("word"))
+            .groupBy("word", "_batch").agg(F.count(F.lit(1)).alias("n"))
+            .withColumnRenamed("_batch", "last_batch")
+        )
+        store.merge(pending, counts, _merge_word_counts)
     return store.read()
 
 

@@ -70,33 +70,54 @@ def approx_daily_phones(spark: SparkSession, root: str) -> DataFrame:
     return T.approx_daily_phones(T.traffic_records(_log(spark, root), with_time=True))
 
 
-def _merge_totals(batch_id: str):
-    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        fresh = batch.select("phone", "up_flow", "down_flow", F.lit(batch_id).alias("last_batch"))
-        both = current.select("phone", "up_flow", "down_flow", "last_batch").unionByName(fresh)
-        merged = T.totals(both, "phone")
-        last = both.groupBy("phone").agg(F.max("last_batch").alias("last_batch"))
-        return merged.join(last, "phone").select("phone", "up_flow", "down_flow", "sum_flow", "last_batch")
+def _merge_totals(current: DataFrame, batch: DataFrame) -> DataFrame:
+    cols = ["phone", "up_flow", "down_flow", "last_batch"]
+    both = current.select(*cols).unionByName(batch.select(*cols))
+    merged = T.totals(both, "phone")
+    last = both.groupBy("phone").agg(F.max("last_batch").alias("last_batch"))
+    return merged.join(last, "phone").select("phone", "up_flow", "down_flow", "sum_flow", "last_batch")
 
-    return combine
+
+def _batch_of(file_name: str = "file_name"):
+    # Files outside any date folder form one batch of their own.
+    return F.coalesce(date_folder(file_name), F.lit(""))
+
+
+def merge_traffic_batch(store: BatchStore, batch_id: str, lines: DataFrame) -> bool:
+    """Merge one delivery batch of log lines into ``store``; its malformed lines go to the store's quarantine.
+
+    A batch already merged is a no-op.
+    """
+    if store.has(batch_id):
+        return False
+    T.traffic_quarantine(lines).write.mode("overwrite").parquet(f"{store.path}/_quarantine/batch={batch_id}")
+    totals = T.traffic_totals(T.traffic_records(lines)).withColumn("last_batch", F.lit(batch_id))
+    return store.merge(batch_id, totals, _merge_totals)
 
 
 def traffic_totals_upsert(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Stored per-phone totals kept current by merging each delivery day's files once.
 
-    Each batch's malformed lines go to ``<store>/_quarantine/batch=<day>``.
-    Output ``phone, up_flow, down_flow, sum_flow, last_batch``.
+    Batches are the log files grouped by their date folder.  Batches not yet
+    in the store are summed in one pass, per batch and phone, and committed
+    as one new version; their malformed lines go to the quarantine, one
+    folder per batch.  Batches already merged are skipped.  Output ``phone,
+    up_flow, down_flow, sum_flow, last_batch``.
     """
     path = store_path or scratch_dir(spark, "traffic_totals_upsert")
     store = BatchStore(spark, path, "phone string, up_flow bigint, down_flow bigint, sum_flow bigint, last_batch string")
-    log = _log(spark, root).withColumn("_batch", F.coalesce(date_folder("file_name"), F.lit("")))
-    batch_ids = [r[0] for r in log.select("_batch").distinct().orderBy("_batch").collect()]
-    for b in batch_ids:
-        if store.has(b):
-            continue
-        lines = log.where(F.col("_batch") == F.lit(b)).drop("_batch")
-        T.traffic_quarantine(lines).write.mode("overwrite").parquet(f"{path}/_quarantine/batch={b}")
-        store.merge(b, T.traffic_totals(T.traffic_records(lines)), _merge_totals(b))
+    log = _log(spark, root)
+    batch_ids = [r[0] for r in log.select(_batch_of().alias("b")).distinct().collect()]
+    pending = sorted(b for b in batch_ids if not store.has(b))
+    if pending:
+        fresh = log.where(_batch_of().isin(pending))
+        (
+            T.traffic_quarantine(fresh).withColumn("batch", _batch_of())
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch").parquet(f"{path}/_quarantine")
+        )
+        per_batch = T.totals(T.traffic_records(fresh).withColumn("last_batch", _batch_of()), "phone", "last_batch")
+        store.merge(pending, per_batch, _merge_totals)
     return store.read()
 
 
