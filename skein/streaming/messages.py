@@ -56,6 +56,9 @@ def message_counts_batch(out: str, show_rows: int = 10):
             _write_batch(M.sliding_counts(batch), f"{out}/sliding_counts", batch_id)
             running = SnapshotTable(spark, f"{out}/running_counts", RUNNING_SCHEMA).apply(batch_id, batch, _merge_running)
             if show_rows:
+                # The first rows of each output for this batch, as a console report.
+                for name in ("batch_counts", "sliding_counts"):
+                    spark.read.parquet(f"{out}/{name}/batch_id={batch_id}").show(show_rows, truncate=False)
                 running.show(show_rows, truncate=False)
         finally:
             batch.unpersist()
@@ -75,6 +78,13 @@ def start_message_counts(records: DataFrame, out: str, checkpoint: str, trigger:
     return writer.start()
 
 
+def stop_gracefully(*queries: StreamingQuery) -> None:
+    """Let each query finish the input it has available, then stop it."""
+    for q in queries:
+        q.processAllAvailable()
+        q.stop()
+
+
 def read_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of a windowed-count log: ``window_start, window_end, value, n``."""
     deltas = spark.read.schema(

@@ -89,3 +89,17 @@ QUERIES_WITH_SQL = [
 def test_matches_reference_sql(spark, query, sql, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert normalize(query(spark, root).collect()) == normalize(duck(root).execute(sql).fetchall())
+
+
+def test_real_folder_ingest_and_listing(spark, tmp):
+    folder = f"{tmp}/upload"
+    os.makedirs(f"{folder}/sub")
+    # Made-up files; the name pattern needs no literal dot, so "btxt" matches.
+    for name, body in {"a.txt": "x\ny\n", "btxt": "b\n", "c.TXT": "c\n", "d.csv": "d\n", "sub/e.txt": "e\n",
+                       "empty.txt": "", "_h.txt": "h\n", ".h.txt": "h\n"}.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
+            f.write(body)
+    got = FS.ingest_folder(spark, folder, f"{tmp}/dest/lines")
+    assert sorted((r.file_name.rsplit("/", 1)[1], r.line) for r in got.collect()) == [("a.txt", "x"), ("a.txt", "y"), ("btxt", "b")]
+    listed = {r.file_name for r in FS.list_folder(spark, folder).collect()}
+    assert listed == {"a.txt", "btxt", "c.TXT", "d.csv"}
