@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from skein.functions.fields import floor_div
 from skein.operators.sessions import sessionize
-from skein.operators.words import DISTINCT_RSD, frequent_items
+from skein.operators.sketches import frequent_items
+from skein.operators.words import DISTINCT_RSD
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -157,7 +158,11 @@ def hourly_top_messages(records: DataFrame, k: int = 3) -> DataFrame:
 
 
 def message_heavy_hitters(records: DataFrame, share: float = 0.01) -> DataFrame:
-    """Values carried by at least ``share`` of the distinct non-null records: ``value, n_est``."""
+    """Values carried by at least ``share`` of the distinct non-null records: ``value, n_est``.
+
+    Replays are removed first; the counts then come from bounded Misra-Gries
+    summaries (:mod:`skein.operators.sketches`).
+    """
     values = distinct_records(records).where(F.col("value").isNotNull()).select("value")
     return frequent_items(values, "value", share)
 

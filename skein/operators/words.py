@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.fields import split_fields
+from skein.operators.sketches import frequent_items
 
 #: Relative standard error of the distinct-count sketches.
 DISTINCT_RSD = 0.005
@@ -151,25 +152,8 @@ def approx_distinct_words(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
     return _words(lines).agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_words_est"))
 
 
-def frequent_items(items: DataFrame, item: str, share: float, out: str = "n_est") -> DataFrame:
-    """Items that make up at least ``share`` of all rows, with their counts.
-
-    Counts come from a partially aggregated ``groupBy`` (memory per task is
-    bounded by spilling), so they are exact; the total is a one-row aggregate
-    combined with every count, and the filter keeps exactly the items at or
-    above the share.
-    """
-    counts = items.groupBy(item).agg(F.count(F.lit(1)).alias("c"))
-    total = items.agg(F.count(F.lit(1)).alias("total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("c") >= F.lit(share) * F.col("total"))
-        .select(item, F.col("c").cast("double").alias(out))
-    )
-
-
 def approx_frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
-    """``word, n_est`` for words that make up at least ``share`` of all tokens."""
+    """``word, n_est`` for words that make up at least ``share`` of all tokens, in one bounded-memory pass."""
     return frequent_items(_words(lines), "word", share)
 
 

@@ -131,3 +131,19 @@ def test_word_count_sink_is_ordered_and_refuses_existing(spark, sf01, tmp):
     assert len(written) == text.word_count(spark, sf01).count()
     with pytest.raises(Exception):
         text.run_word_count(spark, sf01, out)
+
+
+def test_misra_gries_bounds_with_small_capacity(spark):
+    from skein.operators.sketches import capacity, frequent_items
+
+    # Skewed made-up items: a few heavy ones over a long tail, spread over several tasks.
+    rows = [("hot",)] * 3000 + [("warm",)] * 400 + [("mild",)] * 120 + [(f"t{i}",) for i in range(6000)]
+    df = spark.createDataFrame(rows, "w string").repartition(5)
+    total = len(rows)
+    share, rel = 0.01, 0.2
+    assert capacity(share, rel) == 500
+    got = {r.w: r.n_est for r in frequent_items(df, "w", share, rel_error=rel).collect()}
+    exact = {"hot": 3000, "warm": 400, "mild": 120}
+    assert set(got) >= {w for w, n in exact.items() if n >= share * total}
+    assert all(exact.get(w, 1) >= share * (1 - rel) * total for w in got)
+    assert all(abs(got[w] - exact[w]) <= rel * exact[w] for w in got)
