@@ -103,3 +103,17 @@ def test_real_folder_ingest_and_listing(spark, tmp):
     assert sorted((r.file_name.rsplit("/", 1)[1], r.line) for r in got.collect()) == [("a.txt", "x"), ("a.txt", "y"), ("btxt", "b")]
     listed = {r.file_name for r in FS.list_folder(spark, folder).collect()}
     assert listed == {"a.txt", "btxt", "c.TXT", "d.csv"}
+
+
+def test_line_scan_of_a_real_folder(spark, tmp):
+    folder = f"{tmp}/texts"
+    os.makedirs(f"{folder}/deeper")
+    # Made-up files with LF, CR and CRLF endings and a byte-order mark.
+    with open(f"{folder}/a.txt", "wb") as f:
+        f.write("﻿one two\r\nthree\rfour\n\nlast".encode("utf-8"))
+    with open(f"{folder}/deeper/b.txt", "wb") as f:
+        f.write(b"hidden deeper\n")
+    flat = sorted(r.line for r in FS.read_lines(spark, folder).collect())
+    assert flat == ["", "four", "last", "one two", "three"]
+    deep = sorted(r.line for r in FS.read_lines(spark, folder, recursive=True).collect())
+    assert "hidden deeper" in deep

@@ -147,3 +147,12 @@ def test_misra_gries_bounds_with_small_capacity(spark):
     assert set(got) >= {w for w, n in exact.items() if n >= share * total}
     assert all(exact.get(w, 1) >= share * (1 - rel) * total for w in got)
     assert all(abs(got[w] - exact[w]) <= rel * exact[w] for w in got)
+
+
+def test_tuple_sink_writes_every_word(spark, sf01, tmp):
+    out = f"{tmp}/tuples"
+    text.run_word_count_tuples(spark, sf01, out, print_report=True)
+    written = [line for f in os.listdir(out) if f.startswith("part-")
+               for line in open(os.path.join(out, f), encoding="utf-8").read().split("\n")[:-1]]
+    expected = [r.tuple_line for r in text.word_count_tuples(spark, sf01).collect()]
+    assert sorted(written) == sorted(expected)
