@@ -51,26 +51,14 @@ class BatchStore:
     def has(self, batch_id: str) -> bool:
         return batch_id in self._merged
 
-    def merge(self, batch_ids: str | list[str], batch: DataFrame,
-              combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
-        """Merge ``batch`` with ``combine(current, batch)`` as one new version.
-
-        ``batch_ids`` names the batch, or the several pending batches whose
-        rows ``batch`` holds together (a backlog is committed at once; the
-        merge is associative, so the result equals merging them one by one).
-        Returns False, changing nothing, when every id is already merged;
-        ids partly merged are refused, since their rows cannot be told apart.
-        """
-        ids = [batch_ids] if isinstance(batch_ids, str) else list(batch_ids)
-        done = [b for b in ids if self.has(b)]
-        if len(done) == len(ids):
+    def merge(self, batch_id: str, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
+        """Merge ``batch`` as a new version ``combine(current, batch)`` unless ``batch_id`` is already merged."""
+        if self.has(batch_id):
             return False
-        if done:
-            raise ValueError(f"batches already merged: {done}")
         v = self.version() + 1
         combine(self.read(), batch).write.mode("overwrite").parquet(f"{self.path}/v={v}")
-        self.spark.createDataFrame([(b, v) for b in ids], "batch_id string, version bigint").write.mode("append").parquet(
+        self.spark.createDataFrame([(batch_id, v)], "batch_id string, version bigint").write.mode("append").parquet(
             self._ledger
         )
-        self._merged.update({b: v for b in ids})
+        self._merged[batch_id] = v
         return True

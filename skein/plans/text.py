@@ -113,25 +113,30 @@ def merge_word_batch(store: BatchStore, batch_id: str, batch_lines: DataFrame) -
 def word_count_incremental(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Keep a stored word count current, one delivery-date batch of files at a time.
 
-    Batches are the files grouped by their date folder.  Batches not yet in
-    the store are counted in one pass, per batch and word, and committed as
-    one new version; batches already merged are skipped.  Output
-    ``word, n, last_batch``.
+    Batches are the files grouped by their date folder.  The batches not yet
+    in the store are counted in one pass, per batch and word, into
+    ``<store>/_incoming`` (partitioned by batch); each is then upserted in
+    date order as its own version, reading only its own partition.  Batches
+    already merged are skipped.  Output ``word, n, last_batch``.
     """
-    store = BatchStore(spark, store_path or scratch_dir(spark, "word_count_incremental"),
-                       "word string, n bigint, last_batch string")
+    path = store_path or scratch_dir(spark, "word_count_incremental")
+    store = BatchStore(spark, path, "word string, n bigint, last_batch string")
     # Files outside any date folder form one batch of their own.
-    lines = _lines(spark, root).withColumn("_batch", F.coalesce(date_folder("file_name"), F.lit("")))
-    batch_ids = [r[0] for r in lines.select("_batch").distinct().orderBy("_batch").collect()]
-    pending = [b for b in batch_ids if not store.has(b)]
+    lines = _lines(spark, root).withColumn("batch", F.coalesce(date_folder("file_name"), F.lit("")))
+    batch_ids = [r[0] for r in lines.select("batch").distinct().collect()]
+    pending = sorted(b for b in batch_ids if not store.has(b))
     if pending:
-        fresh = lines.where(F.col("_batch").isin(pending))
-        counts = (
-            fresh.select("_batch", F.explode(W.tokens("line")).alias("word"))
-            .groupBy("word", "_batch").agg(F.count(F.lit(1)).alias("n"))
-            .withColumnRenamed("_batch", "last_batch")
+        (
+            lines.where(F.col("batch").isin(pending))
+            .select("batch", F.explode(W.tokens("line")).alias("word"))
+            .groupBy("batch", "word").agg(F.count(F.lit(1)).alias("n"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch").parquet(f"{path}/_incoming")
         )
-        store.merge(pending, counts, _merge_word_counts)
+        incoming = spark.read.schema("word string, n bigint, batch string").parquet(f"{path}/_incoming")
+        for b in pending:
+            counts = incoming.where(F.col("batch") == F.lit(b)).select("word", "n", F.col("batch").alias("last_batch"))
+            store.merge(b, counts, _merge_word_counts)
     return store.read()
 
 

@@ -98,11 +98,12 @@ def merge_traffic_batch(store: BatchStore, batch_id: str, lines: DataFrame) -> b
 def traffic_totals_upsert(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Stored per-phone totals kept current by merging each delivery day's files once.
 
-    Batches are the log files grouped by their date folder.  Batches not yet
-    in the store are summed in one pass, per batch and phone, and committed
-    as one new version; their malformed lines go to the quarantine, one
-    folder per batch.  Batches already merged are skipped.  Output ``phone,
-    up_flow, down_flow, sum_flow, last_batch``.
+    Batches are the log files grouped by their date folder.  The batches not
+    yet in the store are parsed in one pass: malformed lines go to
+    ``<store>/_quarantine`` and per-phone sums to ``<store>/_incoming``, both
+    partitioned by batch.  Each batch is then upserted in date order as its
+    own version, reading only its own partition; batches already merged are
+    skipped.  Output ``phone, up_flow, down_flow, sum_flow, last_batch``.
     """
     path = store_path or scratch_dir(spark, "traffic_totals_upsert")
     store = BatchStore(spark, path, "phone string, up_flow bigint, down_flow bigint, sum_flow bigint, last_batch string")
@@ -116,8 +117,17 @@ def traffic_totals_upsert(spark: SparkSession, root: str, store_path: str | None
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch").parquet(f"{path}/_quarantine")
         )
-        per_batch = T.totals(T.traffic_records(fresh).withColumn("last_batch", _batch_of()), "phone", "last_batch")
-        store.merge(pending, per_batch, _merge_totals)
+        (
+            T.totals(T.traffic_records(fresh).withColumn("batch", _batch_of()), "phone", "batch")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch").parquet(f"{path}/_incoming")
+        )
+        incoming = spark.read.schema(
+            "phone string, up_flow bigint, down_flow bigint, sum_flow bigint, batch string"
+        ).parquet(f"{path}/_incoming")
+        for b in pending:
+            sums = incoming.where(F.col("batch") == F.lit(b)).withColumnRenamed("batch", "last_batch")
+            store.merge(b, sums, _merge_totals)
     return store.read()
 
 

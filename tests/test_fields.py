@@ -10,7 +10,7 @@ def test_split_follows_jvm_rules(spark):
         " a": ["", "a"],
         "a  b ": ["a", "", "b"],
         "a\tb": ["a\tb"],
-        "hadoop hadoop spark": ["hadoop", "hadoop", "spark"],
+        "river river stone": ["river", "river", "stone"],
     }
     df = spark.createDataFrame([(k,) for k in cases], "v string")
     got = {r.v: r.s for r in df.select("v", split_fields("v", " ").alias("s")).collect()}

@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-from conftest import duck, normalize
+from sqlcheck import duck, normalize
 from skein.plans import text
 from skein.sources import files as FS
 

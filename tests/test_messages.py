@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-from conftest import duck, normalize
+from sqlcheck import duck, normalize
 from skein.operators import messages as M
 from skein.plans import topics
 

@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, normalize
+from sqlcheck import duck, normalize
 from skein.operators import messages as M
 from skein.operators import tracks as K
 from skein.operators import traffic as T

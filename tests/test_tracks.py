@@ -5,7 +5,7 @@ from collections import defaultdict, deque
 
 import pytest
 
-from conftest import duck, normalize
+from sqlcheck import duck, normalize
 from skein.operators import comovement as C
 from skein.operators import graph as G
 from skein.operators import tracks as K

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, normalize
+from sqlcheck import duck, normalize
 from skein.operators import words as W
 from skein.plans import text
 
@@ -18,9 +18,9 @@ def counts(df):
 
 
 def test_word_count_hand_lines(spark):
-    lines = ["hadoop hadoop spark", "hello hadoop spark hadoop", "a  b ", " a", "", "   ", "A a a, a\tb"]
+    lines = ["river river stone", "hello river stone river", "a  b ", " a", "", "   ", "A a a, a\tb"]
     got = counts(W.word_count(lines_df(spark, lines)))
-    assert got == {"hadoop": 4, "spark": 2, "hello": 1, "a": 3, "b": 1, "": 3, "A": 1, "a,": 1, "a\tb": 1}
+    assert got == {"river": 4, "stone": 2, "hello": 1, "a": 3, "b": 1, "": 3, "A": 1, "a,": 1, "a\tb": 1}
 
 
 def test_counts_sum_to_token_total_and_ignore_partitioning(spark, sf01):
