@@ -94,15 +94,15 @@ def late_messages(records: DataFrame, lateness_ms: int = 60_000, block: int = 10
     maxima of whole earlier blocks come from a small per-block table (one row
     per block) with its own running maximum.
     """
-    recs = distinct_records(records).select(
+    base = distinct_records(records).select(
         "topic", "partition", "offset", "timestamp",
         F.unix_micros("timestamp").alias("_us"), floor_div("offset", block).alias("_block"),
     )
     in_block = Window.partitionBy("topic", "partition", "_block").orderBy("offset").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    recs = recs.withColumn("_prev_in_block", F.max("_us").over(in_block))
-    blocks = recs.groupBy("topic", "partition", "_block").agg(F.max("_us").alias("_block_max"))
+    recs = base.withColumn("_prev_in_block", F.max("_us").over(in_block))
+    blocks = base.groupBy("topic", "partition", "_block").agg(F.max("_us").alias("_block_max"))
     before = Window.partitionBy("topic", "partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("topic", "partition", "_block", F.max("_block_max").over(before).alias("_prev_blocks"))
     joined = recs.join(blocks, ["topic", "partition", "_block"])

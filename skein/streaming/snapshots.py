@@ -9,10 +9,10 @@ complete snapshot.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -22,31 +22,32 @@ class SnapshotTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _read_version(self, v: int) -> DataFrame | None:
+    def _versions(self) -> list[int]:
+        """Versions present, from the folder listing alone (no data is read)."""
         try:
-            return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
+            files = self.spark.read.parquet(self.path).inputFiles()
         except AnalysisException:
-            return None
+            return []
+        return sorted({int(m.group(1)) for f in files if (m := re.search(r"/v=(\d+)/", f))})
+
+    def _read_version(self, v: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
 
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
     def apply(self, batch_id: int, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Write snapshot ``batch_id`` as ``merge(previous, batch)`` and return it."""
-        previous = None
-        for v in range(batch_id - 1, -1, -1):
-            previous = self._read_version(v)
-            if previous is not None:
-                break
-        merged = merge(previous if previous is not None else self._empty(), batch)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={batch_id}")
+        """Write snapshot ``batch_id`` as ``merge(previous, batch)`` and return it.
+
+        ``previous`` is the newest snapshot of an earlier batch; a replayed
+        batch ignores its own earlier, possibly partial, snapshot.
+        """
+        earlier = [v for v in self._versions() if v < batch_id]
+        previous = self._read_version(earlier[-1]) if earlier else self._empty()
+        merge(previous, batch).write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+        return self._read_version(batch_id)
 
     def latest(self) -> DataFrame:
         """The newest snapshot; empty when no batch has run."""
-        try:
-            versions = self.spark.read.parquet(self.path).select("v").distinct()
-        except AnalysisException:
-            return self._empty()
-        newest = versions.agg(F.max("v")).first()[0]
-        return self._empty() if newest is None else self.spark.read.schema(self.schema).parquet(f"{self.path}/v={newest}")
+        versions = self._versions()
+        return self._read_version(versions[-1]) if versions else self._empty()
