@@ -25,6 +25,17 @@ def traffic_records(spark: SparkSession, root: str, strict: bool = False) -> Dat
     return T.traffic_records(_log(spark, root), strict=strict)
 
 
+def run_traffic_records(spark: SparkSession, root: str, out: str, quarantine: str, strict: bool = False) -> None:
+    """Write the typed records to ``out`` and the malformed lines to ``quarantine`` (Parquet).
+
+    In strict mode nothing is quarantined: the first malformed line fails the job.
+    """
+    log = _log(spark, root)
+    if not strict:
+        T.traffic_quarantine(log).write.mode("errorifexists").parquet(quarantine)
+    T.traffic_records(log, strict=strict).write.mode("errorifexists").parquet(out)
+
+
 def traffic_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return T.traffic_quarantine(_log(spark, root))
 

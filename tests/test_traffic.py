@@ -104,3 +104,15 @@ QUERIES_WITH_SQL = [
 def test_matches_reference_sql(spark, query, sql, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert normalize(query(spark, root).collect()) == normalize(duck(root).execute(sql).fetchall())
+
+
+def test_command_line_writes_records_and_quarantine(spark, tmp):
+    from skein.__main__ import main
+
+    root = f"{tmp}/tables"
+    log_df(spark, HAND_LOG + ["x"]).write.parquet(f"{root}/flow_log.parquet")
+    main(["traffic-records", "--tables", root, "--out", f"{tmp}/records", "--quarantine", f"{tmp}/bad"])
+    assert spark.read.parquet(f"{tmp}/records").count() == 4
+    assert [r.reason for r in spark.read.parquet(f"{tmp}/bad").collect()] == ["too_few_fields"]
+    with pytest.raises(Exception):
+        traffic.run_traffic_records(spark, root, f"{tmp}/records2", f"{tmp}/bad2", strict=True)
