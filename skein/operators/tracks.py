@@ -46,9 +46,13 @@ RIDE_GAP = 60
 MIN_DURATION = 30
 
 
-def parse_gps(lines: DataFrame) -> DataFrame:
-    """Add ``imei, time, lat, lon, period_key`` and ``reason`` (null when well-formed)."""
-    parsed = lines.select("file_name", "offset", "line", split_fields("line", "\t").alias("_f"))
+def parse_gps(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "offset", "line")) -> DataFrame:
+    """``keep`` columns plus ``imei, time, lat, lon, period_key`` and ``reason`` (null when well-formed).
+
+    Each line is parsed once (:func:`evaluate_once`); only the ``keep``
+    columns travel with the parsed fields, so the scan reads no more.
+    """
+    parsed = lines.select(*keep, split_fields("line", "\t").alias("_f"))
     raw_time = field("_f", 1)
     time, lat, lon = strict_long(raw_time), strict_long(field("_f", 2)), strict_long(field("_f", 3))
     reason = (
@@ -57,9 +61,7 @@ def parse_gps(lines: DataFrame) -> DataFrame:
         .when(F.length(raw_time) < 9, F.lit(SHORT_TIME))
     )
     return evaluate_once(parsed.select(
-        "file_name",
-        "offset",
-        "line",
+        *keep,
         field("_f", 0).alias("imei"),
         time.alias("time"),
         lat.alias("lat"),
@@ -69,9 +71,9 @@ def parse_gps(lines: DataFrame) -> DataFrame:
     ))
 
 
-def gps_points(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Well-formed points: ``file_name, offset, imei, time, lat, lon, period_key``."""
-    parsed = parse_gps(lines)
+def gps_points(lines: DataFrame, strict: bool = False, keep: tuple[str, ...] = ("file_name", "offset")) -> DataFrame:
+    """Well-formed points: ``keep`` columns, then ``imei, time, lat, lon, period_key``."""
+    parsed = parse_gps(lines, tuple(dict.fromkeys((*keep, "file_name", "offset") if strict else keep)))
     if strict:
         # The check sits in a filter, so column pruning can never drop it.
         parsed = parsed.where(
@@ -81,7 +83,7 @@ def gps_points(lines: DataFrame, strict: bool = False) -> DataFrame:
         )
     else:
         parsed = parsed.where(F.col("reason").isNull())
-    return parsed.select("file_name", "offset", "imei", "time", "lat", "lon", "period_key")
+    return parsed.select(*keep, "imei", "time", "lat", "lon", "period_key")
 
 
 def gps_malformed_lines(lines: DataFrame) -> DataFrame:

@@ -35,10 +35,14 @@ TOO_FEW_FIELDS = "too_few_fields"
 BAD_COUNTER = "bad_counter"
 
 
-def parse_flow(lines: DataFrame) -> DataFrame:
-    """Add ``phone, up_flow, down_flow, record_ms`` and ``reason`` (null when well-formed)."""
+def parse_flow(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "offset", "line")) -> DataFrame:
+    """``keep`` columns plus ``phone, up_flow, down_flow, record_ms`` and ``reason`` (null when well-formed).
+
+    Each line is parsed once (:func:`evaluate_once`); only the ``keep``
+    columns travel with the parsed fields, so the scan reads no more.
+    """
     f = split_fields("line", "\t")
-    parsed = lines.select("file_name", "offset", "line", f.alias("_f"))
+    parsed = lines.select(*keep, f.alias("_f"))
     up = strict_long(field("_f", -3))
     down = strict_long(field("_f", -2))
     reason = (
@@ -46,9 +50,7 @@ def parse_flow(lines: DataFrame) -> DataFrame:
         .when(up.isNull() | down.isNull(), F.lit(BAD_COUNTER))
     )
     return evaluate_once(parsed.select(
-        "file_name",
-        "offset",
-        "line",
+        *keep,
         field("_f", 1).alias("phone"),
         up.alias("up_flow"),
         down.alias("down_flow"),
@@ -66,16 +68,17 @@ def _fail_on_malformed(parsed: DataFrame) -> DataFrame:
     )
 
 
-def traffic_records(lines: DataFrame, strict: bool = False, with_time: bool = False) -> DataFrame:
-    """Well-formed records: ``file_name, offset, phone, up_flow, down_flow, sum_flow``.
+def traffic_records(lines: DataFrame, strict: bool = False, with_time: bool = False,
+                    keep: tuple[str, ...] = ("file_name", "offset")) -> DataFrame:
+    """Well-formed records: ``keep`` columns, then ``phone, up_flow, down_flow, sum_flow``.
 
     ``strict`` makes the job fail on the first malformed line instead of
     skipping it.  ``with_time`` keeps the parsed record time ``record_ms``.
     """
-    parsed = parse_flow(lines)
+    needed = tuple(dict.fromkeys((*keep, "file_name", "offset") if strict else keep))
+    parsed = parse_flow(lines, needed)
     parsed = _fail_on_malformed(parsed) if strict else parsed.where(F.col("reason").isNull())
-    cols = ["file_name", "offset", "phone", "up_flow", "down_flow",
-            checked_add("up_flow", "down_flow").alias("sum_flow")]
+    cols = [*keep, "phone", "up_flow", "down_flow", checked_add("up_flow", "down_flow").alias("sum_flow")]
     if with_time:
         cols.append("record_ms")
     return parsed.select(*cols)

@@ -25,8 +25,8 @@ def _cases(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "watch_cases")
 
 
-def _points(spark: SparkSession, root: str) -> DataFrame:
-    return K.gps_points(_log(spark, root))
+def _points(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    return K.gps_points(_log(spark, root), keep=keep)
 
 
 def gps_points(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
@@ -55,7 +55,7 @@ def run_proximity_points(spark: SparkSession, root: str, out: str, quarantine: s
     log = _log(spark, root)
     if quarantine and not strict:
         K.gps_malformed_lines(log).write.mode("errorifexists").parquet(quarantine)
-    near = K.proximity_points(K.gps_points(log, strict=strict))
+    near = K.proximity_points(K.gps_points(log, strict=strict, keep=()))
     write_tsv(near, ["imei", "score", "time", "score_plus_time"], out, order_by=["imei"])
 
 
@@ -76,7 +76,7 @@ def conflicting_fixes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_gps_points(spark: SparkSession, root: str) -> DataFrame:
-    return K.late_gps_points(_points(spark, root))
+    return K.late_gps_points(_points(spark, root, keep=("file_name", "offset")))
 
 
 def grid_density(spark: SparkSession, root: str, cell: int = 1000) -> DataFrame:
@@ -88,7 +88,7 @@ def approx_daily_devices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _search(spark: SparkSession, root: str) -> C.CompanionSearch:
-    return C.CompanionSearch(_points(spark, root), _cases(spark, root))
+    return C.CompanionSearch(_points(spark, root, keep=("file_name", "offset")), _cases(spark, root))
 
 
 def target_ride_periods(spark: SparkSession, root: str) -> DataFrame:

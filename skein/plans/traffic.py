@@ -41,7 +41,7 @@ def traffic_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def traffic_totals(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    return T.traffic_totals(T.traffic_records(_log(spark, root), strict=strict))
+    return T.traffic_totals(T.traffic_records(_log(spark, root), strict=strict, keep=()))
 
 
 def run_traffic_totals(spark: SparkSession, root: str, out: str, quarantine: str | None = None,
@@ -53,12 +53,12 @@ def run_traffic_totals(spark: SparkSession, root: str, out: str, quarantine: str
     log = _log(spark, root)
     if quarantine and not strict:
         T.traffic_quarantine(log).write.mode("errorifexists").parquet(quarantine)
-    totals = T.traffic_totals(T.traffic_records(log, strict=strict))
+    totals = T.traffic_totals(T.traffic_records(log, strict=strict, keep=()))
     write_tsv(totals, ["phone", "up_flow", "down_flow", "sum_flow"], out, order_by=["phone"])
 
 
 def traffic_daily_totals(spark: SparkSession, root: str) -> DataFrame:
-    return T.traffic_daily_totals(T.traffic_records(_log(spark, root), with_time=True))
+    return T.traffic_daily_totals(T.traffic_records(_log(spark, root), with_time=True, keep=()))
 
 
 def top_traffic_phones(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -66,7 +66,7 @@ def top_traffic_phones(spark: SparkSession, root: str, k: int = 10) -> DataFrame
 
 
 def traffic_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
-    return T.traffic_hourly_profile(T.traffic_records(_log(spark, root), with_time=True))
+    return T.traffic_hourly_profile(T.traffic_records(_log(spark, root), with_time=True, keep=()))
 
 
 def late_traffic_records(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +78,7 @@ def approx_traffic_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_phones(spark: SparkSession, root: str) -> DataFrame:
-    return T.approx_daily_phones(T.traffic_records(_log(spark, root), with_time=True))
+    return T.approx_daily_phones(T.traffic_records(_log(spark, root), with_time=True, keep=()))
 
 
 def _merge_totals(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def merge_traffic_batch(store: BatchStore, batch_id: str, lines: DataFrame) -> b
     if store.has(batch_id):
         return False
     T.traffic_quarantine(lines).write.mode("overwrite").parquet(f"{store.path}/_quarantine/batch={batch_id}")
-    totals = T.traffic_totals(T.traffic_records(lines)).withColumn("last_batch", F.lit(batch_id))
+    totals = T.traffic_totals(T.traffic_records(lines, keep=())).withColumn("last_batch", F.lit(batch_id))
     return store.merge(batch_id, totals, _merge_totals)
 
 
@@ -129,7 +129,7 @@ def traffic_totals_upsert(spark: SparkSession, root: str, store_path: str | None
             .partitionBy("batch").parquet(f"{path}/_quarantine")
         )
         (
-            T.totals(T.traffic_records(fresh).withColumn("batch", _batch_of()), "phone", "batch")
+            T.totals(T.traffic_records(fresh, keep=("file_name",)).withColumn("batch", _batch_of()), "phone", "batch")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch").parquet(f"{path}/_incoming")
         )
@@ -144,4 +144,4 @@ def traffic_totals_upsert(spark: SparkSession, root: str, store_path: str | None
 
 def subscriber_usage_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """Subscribers grouped into ``k`` usage segments by volume and time of day."""
-    return T.subscriber_usage_clusters(T.traffic_records(_log(spark, root), with_time=True), k)
+    return T.subscriber_usage_clusters(T.traffic_records(_log(spark, root), with_time=True, keep=()), k)

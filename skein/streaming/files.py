@@ -62,7 +62,7 @@ def start_traffic_totals(log_lines: DataFrame, table: str, quarantine: str, chec
 
     Returns the two queries: the totals and the quarantine appender.
     """
-    totals = T.traffic_totals(T.traffic_records(log_lines))
+    totals = T.traffic_totals(T.traffic_records(log_lines, keep=()))
     q_totals = _start(totals, table, TOTALS_SCHEMA, ["phone"], f"{checkpoint}/totals", trigger, available_now)
     bad = T.traffic_quarantine(log_lines).writeStream.format("parquet").option("path", quarantine).option(
         "checkpointLocation", f"{checkpoint}/quarantine"
@@ -88,7 +88,7 @@ def latest_positions(points: DataFrame) -> DataFrame:
 def start_latest_positions(gps_lines: DataFrame, table: str, checkpoint: str, trigger: str = "10 seconds",
                            available_now: bool = False) -> StreamingQuery:
     """Each device's latest position from a stream of tracker lines, upserted into ``table``."""
-    return _start(latest_positions(K.gps_points(gps_lines)), table, POSITIONS_SCHEMA, ["imei"], checkpoint,
+    return _start(latest_positions(K.gps_points(gps_lines, keep=())), table, POSITIONS_SCHEMA, ["imei"], checkpoint,
                   trigger, available_now)
 
 
