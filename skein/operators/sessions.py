@@ -44,13 +44,15 @@ def sessionize(
     bucket: int,
     weight: str | None = None,
     position: tuple[str, str] | None = None,
+    ends: bool = False,
 ) -> DataFrame:
     """Sessions of ``points`` per ``keys``: ``keys..., start_time, end_time, n_points[, path_length]``.
 
     ``points`` must hold one row per (keys, time).  ``n_points`` sums
     ``weight`` (1 per row when not given).  With ``position=(lat, lon)`` the
     result also has ``path_length``, the summed Euclidean distance between
-    consecutive positions of a session.
+    consecutive positions of a session, and with ``ends`` the first and last
+    positions ``first_lat, first_lon, last_lat, last_lon``.
     """
     t = F.col(time)
     w = F.col(weight) if weight else F.lit(1)
@@ -101,4 +103,13 @@ def sessionize(
     ]
     if position:
         out.append(F.sum("_path").alias("path_length"))
-    return stitched.groupBy(*keys, "_sid").agg(*out).drop("_sid")
+    if position and ends:
+        out += [F.min_by("_first", "_start").alias("_f"), F.max_by("_last", "_end").alias("_l")]
+    result = stitched.groupBy(*keys, "_sid").agg(*out).drop("_sid")
+    if position and ends:
+        result = result.select(
+            "*",
+            F.col("_f._lat").alias("first_lat"), F.col("_f._lon").alias("first_lon"),
+            F.col("_l._lat").alias("last_lat"), F.col("_l._lon").alias("last_lon"),
+        ).drop("_f", "_l")
+    return result

@@ -15,7 +15,7 @@ from overloading one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.fields import (
@@ -136,6 +136,36 @@ def _plausible(points: DataFrame) -> DataFrame:
     return points.where(F.col("time").between(FIRST_PLAUSIBLE_TIME, LAST_PLAUSIBLE_TIME))
 
 
+def device_stops(points: DataFrame, gap: int = RIDE_GAP, bucket: int = 3600) -> DataFrame:
+    """Stops between consecutive trips of each device.
+
+    Trips are split as in :func:`device_trips` (one position per time, a gap
+    over ``gap`` ends a trip) without the duration filter.  Each stop runs
+    from the last time of one trip to the first time of the next: ``imei,
+    stop_start, stop_end, duration, lat, lon`` (the last position before the
+    stop) and ``moved``, the distance between that position and the first one
+    after it.  A device has at most one stop per gap in its reports, so the
+    per-device window runs over trips, never over points.
+    """
+    trips = sessionize(positions(points), ["imei"], "time", gap, bucket, position=("lat", "lon"), ends=True)
+    w = Window.partitionBy("imei").orderBy("start_time")
+    nxt = trips.select(
+        "imei",
+        F.col("end_time").alias("stop_start"),
+        F.col("last_lat").alias("lat"),
+        F.col("last_lon").alias("lon"),
+        F.lead("start_time").over(w).alias("stop_end"),
+        F.lead("first_lat").over(w).alias("_next_lat"),
+        F.lead("first_lon").over(w).alias("_next_lon"),
+    ).where(F.col("stop_end").isNotNull())
+    moved = F.hypot(F.col("_next_lat").cast("double") - F.col("lat").cast("double"),
+                    F.col("_next_lon").cast("double") - F.col("lon").cast("double"))
+    return nxt.select(
+        "imei", "stop_start", "stop_end", (F.col("stop_end") - F.col("stop_start")).alias("duration"),
+        "lat", "lon", moved.alias("moved"),
+    )
+
+
 def device_daily_summary(points: DataFrame) -> DataFrame:
     """Per device and UTC day: fix count, first and last time, bounding box."""
     return (
@@ -293,3 +323,28 @@ LATEST_DEVICE_POSITIONS_SQL = f"""
         FROM ({GPS_POINTS_SQL}))
     WHERE rn = 1
 """
+
+DEVICE_STOPS_SQL = f"""
+    WITH pos AS (
+        SELECT imei, time, lat, lon FROM (
+            SELECT imei, time, lat, lon, row_number() OVER (PARTITION BY imei, time ORDER BY lat, lon) AS rn
+            FROM ({GPS_POINTS_SQL})) WHERE rn = 1
+    ), b AS (
+        SELECT *, CASE WHEN lag(time) OVER w IS NULL OR time - lag(time) OVER w > 60 THEN 1 ELSE 0 END AS brk
+        FROM pos WINDOW w AS (PARTITION BY imei ORDER BY time)
+    ), s AS (
+        SELECT *, sum(brk) OVER (PARTITION BY imei ORDER BY time ROWS UNBOUNDED PRECEDING) AS sid FROM b
+    ), trips AS (
+        SELECT imei, min(time) AS start_time, max(time) AS end_time,
+               arg_min(lat, time) AS first_lat, arg_min(lon, time) AS first_lon,
+               arg_max(lat, time) AS last_lat, arg_max(lon, time) AS last_lon
+        FROM s GROUP BY imei, sid
+    ), n AS (
+        SELECT imei, end_time AS stop_start, last_lat AS lat, last_lon AS lon,
+               lead(start_time) OVER w AS stop_end, lead(first_lat) OVER w AS nlat, lead(first_lon) OVER w AS nlon
+        FROM trips WINDOW w AS (PARTITION BY imei ORDER BY start_time)
+    )
+    SELECT imei, stop_start, stop_end, stop_end - stop_start AS duration, lat, lon,
+           sqrt(power(CAST(nlat AS DOUBLE) - lat, 2) + power(CAST(nlon AS DOUBLE) - lon, 2)) AS moved
+    FROM n WHERE stop_end IS NOT NULL
+"""

@@ -67,6 +67,10 @@ def device_trips(spark: SparkSession, root: str) -> DataFrame:
     return K.device_trips(_points(spark, root))
 
 
+def device_stops(spark: SparkSession, root: str) -> DataFrame:
+    return K.device_stops(_points(spark, root))
+
+
 def device_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return K.device_daily_summary(_points(spark, root))
 

@@ -175,6 +175,7 @@ QUERIES_WITH_SQL = [
     (tracks.grid_density, K.GRID_DENSITY_SQL),
     (tracks.late_gps_points, K.LATE_GPS_POINTS_SQL),
     (tracks.device_trips, K.DEVICE_TRIPS_SQL),
+    (tracks.device_stops, K.DEVICE_STOPS_SQL),
     (tracks.target_ride_periods, C.TARGET_RIDE_PERIODS_SQL),
     (tracks.points_in_target_rides, C.POINTS_IN_TARGET_RIDES_SQL),
     (tracks.points_near_target, C.POINTS_NEAR_TARGET_SQL),
@@ -200,3 +201,9 @@ def test_companion_job_writes_its_tables(spark, sf01, tmp):
             for r in spark.read.parquet(f"{out}/segments/{f}").collect()]
     assert keys == sorted(keys)
     assert spark.read.parquet(f"{out}/quarantine").count() == tracks.gps_malformed_lines(spark, sf01).count()
+
+
+def test_stops_between_trips(spark):
+    rows = [("X", 0, 0, 0), ("X", 10, 3, 4), ("X", 100, 6, 8), ("X", 110, 6, 9), ("X", 500, 9, 12), ("Y", 5, 1, 1)]
+    got = sorted(tuple(r) for r in K.device_stops(points_df(spark, rows), bucket=50).collect())
+    assert got == [("X", 10, 100, 90, 3, 4, 5.0), ("X", 110, 500, 390, 6, 9, math.hypot(3, 3))]
