@@ -42,3 +42,34 @@ def test_path_parts(spark):
     df = spark.createDataFrame([("a/b/c.txt",), ("x",), ("docs/p00/2026-03-02/n.txt",)], "p string")
     got = df.select(parent_dir("p"), base_name("p"), date_folder("p")).collect()
     assert [tuple(r) for r in got] == [("a/b", "c.txt", None), ("", "x", None), ("docs/p00/2026-03-02", "n.txt", "2026-03-02")]
+
+
+def jvm_split(s: str, sep: str) -> list[str]:
+    """String.split with a one-character separator: trailing empty pieces removed, "" stays [""]."""
+    if s == "":
+        return [""]
+    parts = s.split(sep)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_split_matches_jvm_rule_on_every_short_string(spark):
+    from itertools import product
+
+    strings = ["".join(p) for n in range(6) for p in product("a \t", repeat=n)]
+    assert len(strings) == 364
+    df = spark.createDataFrame([(s,) for s in strings], "v string")
+    got = df.select("v", split_fields("v", " ").alias("sp"), split_fields("v", "\t").alias("tab")).collect()
+    for r in got:
+        assert r.sp == jvm_split(r.v, " "), repr(r.v)
+        assert r.tab == jvm_split(r.v, "\t"), repr(r.v)
+
+
+def test_totals_do_not_depend_on_partitioning(spark, sf01):
+    from skein.operators import traffic as T
+
+    log = spark.read.parquet(f"{sf01}/flow_log.parquet")
+    one = {tuple(r) for r in T.traffic_totals(T.traffic_records(log, keep=())).collect()}
+    many = {tuple(r) for r in T.traffic_totals(T.traffic_records(log.repartition(11), keep=())).collect()}
+    assert one == many
