@@ -51,12 +51,16 @@ def proximity_points(spark: SparkSession, root: str) -> DataFrame:
 
 def run_proximity_points(spark: SparkSession, root: str, out: str, quarantine: str | None = None,
                          strict: bool = False) -> None:
-    """Write ``imei<TAB>score<TAB>time<TAB>score+time`` lines grouped and ordered by imei."""
+    """Write ``imei<TAB>score<TAB>time<TAB>score+time`` lines grouped and ordered by imei.
+
+    Time breaks ties, so the range partitioning of the sort can split a
+    device id shared by many units over several tasks.
+    """
     log = _log(spark, root)
     if quarantine and not strict:
         K.gps_malformed_lines(log).write.mode("errorifexists").parquet(quarantine)
     near = K.proximity_points(K.gps_points(log, strict=strict, keep=()))
-    write_tsv(near, ["imei", "score", "time", "score_plus_time"], out, order_by=["imei"])
+    write_tsv(near, ["imei", "score", "time", "score_plus_time"], out, order_by=["imei", "time", "score"])
 
 
 def proximity_devices(spark: SparkSession, root: str) -> DataFrame:

@@ -63,8 +63,8 @@ def test_export_round_trip_keeps_every_line_in_order(spark, tables, tmp):
     expected = [(p, l) for p, _, l in LINES if p in {"root/a.txt", "root/btxt", "root/sub/e.txt", "root/_h.txt", "root/.h.txt", "root/copy.txt"}]
     assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
     folder = [d for d in os.listdir(dest) if d.startswith("source=") and "a.txt" in d and "_h" not in d][0]
-    part = [f for f in os.listdir(f"{dest}/{folder}") if f.startswith("part-")][0]
-    assert open(f"{dest}/{folder}/{part}", encoding="utf-8").read() == "﻿x y\n\n  \n"
+    parts = sorted(f for f in os.listdir(f"{dest}/{folder}") if f.startswith("part-"))
+    assert "".join(open(f"{dest}/{folder}/{p}", encoding="utf-8").read() for p in parts) == "﻿x y\n\n  \n"
     with pytest.raises(Exception):
         text.dataset_export(spark, tables, dest)
 
@@ -117,3 +117,14 @@ def test_line_scan_of_a_real_folder(spark, tmp):
     assert flat == ["", "four", "last", "one two", "three"]
     deep = sorted(r.line for r in FS.read_lines(spark, folder, recursive=True).collect())
     assert "hidden deeper" in deep
+
+
+def test_export_keeps_order_of_a_file_split_over_tasks(spark, tmp):
+    rows = [("big.txt", i * 10, f"line {i}") for i in range(3000)] + [("small.txt", 0, "s")]
+    ingested = spark.createDataFrame(rows, "path string, offset bigint, line string").repartition(7)
+    dest = f"{tmp}/export"
+    FS.export_text(ingested, dest)
+    folder = [d for d in os.listdir(dest) if "big" in d][0]
+    parts = sorted(f for f in os.listdir(f"{dest}/{folder}") if f.startswith("part-"))
+    text = "".join(open(f"{dest}/{folder}/{p}", encoding="utf-8").read() for p in parts)
+    assert text == "".join(f"line {i}\n" for i in range(3000))

@@ -207,3 +207,12 @@ def test_stops_between_trips(spark):
     rows = [("X", 0, 0, 0), ("X", 10, 3, 4), ("X", 100, 6, 8), ("X", 110, 6, 9), ("X", 500, 9, 12), ("Y", 5, 1, 1)]
     got = sorted(tuple(r) for r in K.device_stops(points_df(spark, rows), bucket=50).collect())
     assert got == [("X", 10, 100, 90, 3, 4, 5.0), ("X", 110, 500, 390, 6, 9, math.hypot(3, 3))]
+
+
+def test_proximity_sink_orders_by_device(spark, tmp):
+    root = f"{tmp}/tables"
+    gps_df(spark, HAND).write.parquet(f"{root}/gps_log.parquet")
+    tracks.run_proximity_points(spark, root, f"{tmp}/out", quarantine=f"{tmp}/bad")
+    text = "".join(open(f"{tmp}/out/{f}").read() for f in sorted(os.listdir(f"{tmp}/out")) if f.startswith("part-"))
+    assert text == "A\t100\t1555400000\t1555400100\nB\t-35000000\t1555400000\t1520400000\nB\t0\t1555400020\t1555400020\n"
+    assert spark.read.parquet(f"{tmp}/bad").count() == 4
