@@ -30,6 +30,12 @@ class SnapshotTable:
             return []
         return sorted({int(m.group(1)) for f in files if (m := re.search(r"/v=(\d+)/", f))})
 
+    def _existing(self, v: int) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
+        except AnalysisException:
+            return None
+
     def _read_version(self, v: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
 
@@ -42,8 +48,11 @@ class SnapshotTable:
         ``previous`` is the newest snapshot of an earlier batch; a replayed
         batch ignores its own earlier, possibly partial, snapshot.
         """
-        earlier = [v for v in self._versions() if v < batch_id]
-        previous = self._read_version(earlier[-1]) if earlier else self._empty()
+        previous = self._existing(batch_id - 1) if batch_id > 0 else None
+        if previous is None:
+            # Batch ids are normally consecutive; list the versions only when one is missing.
+            earlier = [v for v in self._versions() if v < batch_id]
+            previous = self._read_version(earlier[-1]) if earlier else self._empty()
         merge(previous, batch).write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
         return self._read_version(batch_id)
 
