@@ -201,8 +201,16 @@ def subscriber_usage_clusters(records: DataFrame, k: int = 4, seed: int = 7) ->
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    profiles = usage_profiles(records).withColumn("_log_up", F.log1p(F.greatest(F.col("up_flow"), F.lit(0)).cast("double"))) \
+    from skein.session import checkpoint_root
+
+    checkpoint_root(records.sparkSession)
+    # Fitting makes several passes; the per-phone profiles are computed from the log once.
+    profiles = (
+        usage_profiles(records)
+        .withColumn("_log_up", F.log1p(F.greatest(F.col("up_flow"), F.lit(0)).cast("double")))
         .withColumn("_log_down", F.log1p(F.greatest(F.col("down_flow"), F.lit(0)).cast("double")))
+        .checkpoint()
+    )
     features = ["_log_up", "_log_down", "share_0_6", "share_6_12", "share_12_18", "share_18_24"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_raw"),
