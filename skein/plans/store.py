@@ -39,6 +39,7 @@ class BatchStore:
         return dict(self._merged)
 
     def version(self) -> int:
+        """The newest version number; 0 before the first merge."""
         return max(self._merged.values(), default=0)
 
     def read(self) -> DataFrame:

@@ -60,46 +60,57 @@ def word_count_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """One row per token occurrence with its line and position, the exploded form that word counts aggregate."""
     return W.line_tokens(_lines(spark, root))
 
 
 def word_count_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each word in each file: per-document term frequencies."""
     return W.word_count_per_file(_lines(spark, root))
 
 
 def word_file_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """For each word, the files containing it and its total occurrences: document frequency for search and weighting."""
     return W.word_file_frequency(W.word_count_per_file(_lines(spark, root)))
 
 
 def word_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Inverted index: each word with the sorted list of files containing it."""
     return W.word_postings(W.word_count_per_file(_lines(spark, root)))
 
 
 def top_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent words, ranked by count, ties by the word's bytes."""
     return W.top_words(W.word_count(_lines(spark, root)), k)
 
 
 def corpus_totals(spark: SparkSession, root: str) -> DataFrame:
+    """One row summarizing the text set: files, lines, tokens, distinct words and empty lines."""
     return W.corpus_totals(_lines(spark, root))
 
 
 def bigram_count(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each ordered pair of adjacent tokens within a line."""
     return W.bigram_count(_lines(spark, root))
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Line texts held by two or more rows, such as boilerplate and copied content, with row and file counts."""
     return W.repeated_lines(_lines(spark, root))
 
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
+    """A sketch estimate of the number of distinct words, without an exact distinct count."""
     return W.approx_distinct_words(_lines(spark, root))
 
 
 def approx_frequent_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words making up at least 0.1% of all tokens, with estimated counts, from bounded summaries."""
     return W.approx_frequent_words(_lines(spark, root))
 
 
 def _merge_word_counts(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row per token occurrence with its line and position, the exploded form that word counts aggregate."""
     both = current.select("word", "n", "last_batch").unionByName(batch.select("word", "n", "last_batch"))
     return both.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"), F.max("last_batch").alias("last_batch"))
 
@@ -154,10 +165,12 @@ def text_scan(spark: SparkSession, root: str, folder: str | None = None) -> Data
 
 
 def file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every entry under the text root with its base name, parent folder, size and kind."""
     return FS.file_manifest(_entries(spark, root))
 
 
 def file_selection(spark: SparkSession, root: str, pattern: str = FS.DEFAULT_PATTERN, negate: bool = False) -> DataFrame:
+    """Files whose whole path matches ``pattern`` (or, with ``negate``, does not), with their sizes."""
     return FS.select_files(_entries(spark, root), pattern, negate)
 
 
@@ -176,8 +189,10 @@ def dataset_export(spark: SparkSession, root: str, dest: str | None = None) -> D
 
 
 def directory_usage(spark: SparkSession, root: str) -> DataFrame:
+    """For each folder: files below it at any depth, their total size and latest change."""
     return FS.directory_usage(_entries(spark, root))
 
 
 def duplicate_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files whose content equals another file's, with the first path of each group of copies."""
     return FS.duplicate_files(_lines(spark, root), _entries(spark, root))

@@ -30,10 +30,12 @@ def _points(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataF
 
 
 def gps_points(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Typed points of the well-formed tracker lines, with their period key."""
     return K.gps_points(_log(spark, root), strict=strict)
 
 
 def gps_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Tracker lines that cannot be read, with the reason for each."""
     return K.gps_malformed_lines(_log(spark, root))
 
 
@@ -46,6 +48,7 @@ def run_gps_points(spark: SparkSession, root: str, out: str, quarantine: str, st
 
 
 def proximity_points(spark: SparkSession, root: str) -> DataFrame:
+    """Points whose signed proximity score to a target fixed at (0, 0) is at most 100."""
     return K.proximity_points(_points(spark, root))
 
 
@@ -64,34 +67,42 @@ def run_proximity_points(spark: SparkSession, root: str, out: str, quarantine: s
 
 
 def proximity_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Devices with at least one point passing the proximity filter."""
     return K.proximity_devices(K.proximity_points(_points(spark, root)))
 
 
 def device_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's trips, split at reporting gaps over 60 s, of at least 30 s, with their path length."""
     return K.device_trips(_points(spark, root))
 
 
 def device_stops(spark: SparkSession, root: str) -> DataFrame:
+    """The stops between consecutive trips of each device, with where and how long."""
     return K.device_stops(_points(spark, root))
 
 
 def device_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and UTC day: number of fixes, first and last time and bounding box."""
     return K.device_daily_summary(_points(spark, root))
 
 
 def conflicting_fixes(spark: SparkSession, root: str) -> DataFrame:
+    """Device and time pairs reported with more than one position."""
     return K.conflicting_fixes(_points(spark, root))
 
 
 def late_gps_points(spark: SparkSession, root: str) -> DataFrame:
+    """Points found in an upload file of a later day than the day they were recorded."""
     return K.late_gps_points(_points(spark, root, keep=("file_name", "offset")))
 
 
 def grid_density(spark: SparkSession, root: str, cell: int = 1000) -> DataFrame:
+    """Point and device counts per square grid cell of side ``cell``, for heat maps."""
     return K.grid_density(_points(spark, root), cell)
 
 
 def approx_daily_devices(spark: SparkSession, root: str) -> DataFrame:
+    """A sketch estimate of the distinct reporting devices per UTC day."""
     return K.approx_daily_devices(_points(spark, root))
 
 
@@ -100,22 +111,27 @@ def _search(spark: SparkSession, root: str) -> C.CompanionSearch:
 
 
 def target_ride_periods(spark: SparkSession, root: str) -> DataFrame:
+    """For each watch case, the target's ride periods per day, cut at gaps over 60 s."""
     return _search(spark, root).periods.select("case_id", "day_key", "start_time", "end_time", "n_points")
 
 
 def points_in_target_rides(spark: SparkSession, root: str) -> DataFrame:
+    """Other devices' points inside one of the target's ride periods, once per case."""
     return _search(spark, root).candidates
 
 
 def points_near_target(spark: SparkSession, root: str) -> DataFrame:
+    """Points inside the target's rides within 100 units of the target at the same second."""
     return _search(spark, root).near
 
 
 def co_travel_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Segments of at least 30 s of each device's points near the target, per case."""
     return _search(spark, root).segments
 
 
 def companion_devices(spark: SparkSession, root: str) -> DataFrame:
+    """One row per case and device that travelled with the target, with time spent together."""
     return _search(spark, root).companions
 
 
@@ -137,14 +153,17 @@ def run_companion_devices(spark: SparkSession, root: str, out: str) -> DataFrame
 
 
 def co_travel_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Device pairs reported close together at the same second at least three times."""
     return G.co_travel_pairs(_points(spark, root))
 
 
 def convoy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Convoys: connected components of the co-travel pair graph."""
     checkpoint_root(spark)
     return G.convoy_groups(G.co_travel_pairs(_points(spark, root)))
 
 
 def multi_hop_companions(spark: SparkSession, root: str) -> DataFrame:
+    """For each case, devices linked to the target through chains of co-travel, with the hops."""
     checkpoint_root(spark)
     return G.multi_hop_companions(G.co_travel_pairs(_points(spark, root)), _cases(spark, root))

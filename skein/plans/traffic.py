@@ -22,6 +22,7 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def traffic_records(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Typed upload and download byte counts of the well-formed traffic lines."""
     return T.traffic_records(_log(spark, root), strict=strict)
 
 
@@ -37,10 +38,12 @@ def run_traffic_records(spark: SparkSession, root: str, out: str, quarantine: st
 
 
 def traffic_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic lines that cannot be read, with the reason for each."""
     return T.traffic_quarantine(_log(spark, root))
 
 
 def traffic_totals(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Upload, download and combined bytes per phone over the whole log."""
     return T.traffic_totals(T.traffic_records(_log(spark, root), strict=strict, keep=()))
 
 
@@ -58,26 +61,32 @@ def run_traffic_totals(spark: SparkSession, root: str, out: str, quarantine: str
 
 
 def traffic_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Upload, download and combined bytes per phone and UTC day of the record time."""
     return T.traffic_daily_totals(T.traffic_records(_log(spark, root), with_time=True, keep=()))
 
 
 def top_traffic_phones(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` phones with the most combined traffic, ranked."""
     return T.top_traffic_phones(traffic_totals(spark, root), k)
 
 
 def traffic_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Records and bytes by UTC hour of day across the whole log, for capacity planning."""
     return T.traffic_hourly_profile(T.traffic_records(_log(spark, root), with_time=True, keep=()))
 
 
 def late_traffic_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records delivered in a file of a later day than their own."""
     return T.late_traffic_records(T.traffic_records(_log(spark, root), with_time=True))
 
 
 def approx_traffic_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentiles of per-phone total traffic."""
     return T.approx_traffic_quantiles(traffic_totals(spark, root))
 
 
 def approx_daily_phones(spark: SparkSession, root: str) -> DataFrame:
+    """A sketch estimate of the distinct active phones per UTC day."""
     return T.approx_daily_phones(T.traffic_records(_log(spark, root), with_time=True, keep=()))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -94,6 +94,7 @@ def read_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_running_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest running counts: ``value, n``."""
     return SnapshotTable(spark, folder, RUNNING_SCHEMA).latest()
 
 
@@ -168,6 +169,7 @@ def start_landing(records: DataFrame, table: str, checkpoint: str, trigger: str
 
 
 def read_landed(spark: SparkSession, table: str) -> DataFrame:
+    """The landed records: ``topic, partition, offset, key, value, timestamp``."""
     return spark.read.schema(LANDED_SCHEMA).parquet(table).drop("batch_id")
 
 
