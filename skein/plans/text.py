@@ -110,7 +110,7 @@ def approx_frequent_words(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _merge_word_counts(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """One row per token occurrence with its line and position, the exploded form that word counts aggregate."""
+    """Add a batch's counts to the stored ones; ``last_batch`` becomes the latest batch holding the word."""
     both = current.select("word", "n", "last_batch").unionByName(batch.select("word", "n", "last_batch"))
     return both.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"), F.max("last_batch").alias("last_batch"))
 
