@@ -9,6 +9,9 @@ leaves an unrecorded version that the next run writes again.
 
 The ledger holds one small row per merged batch; it is read once when the
 store is opened and then kept up to date in memory by the single writer.
+Ledger rows may be written for several merges at once (:meth:`commit`):
+version numbers follow the ledger, so versions written after the last
+recorded one are simply recomputed, identically, by the next run.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ class BatchStore:
         except AnalysisException:
             rows = []
         self._merged = {r.batch_id: r.version for r in rows}
+        self._unrecorded: list[tuple[str, int]] = []
 
     @property
     def _ledger(self) -> str:
@@ -52,14 +56,26 @@ class BatchStore:
     def has(self, batch_id: str) -> bool:
         return batch_id in self._merged
 
-    def merge(self, batch_id: str, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
-        """Merge ``batch`` as a new version ``combine(current, batch)`` unless ``batch_id`` is already merged."""
+    def merge(self, batch_id: str, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
+              commit: bool = True) -> bool:
+        """Merge ``batch`` as a new version ``combine(current, batch)`` unless ``batch_id`` is already merged.
+
+        With ``commit`` false the ledger row waits for :meth:`commit`.
+        """
         if self.has(batch_id):
             return False
         v = self.version() + 1
         combine(self.read(), batch).write.mode("overwrite").parquet(f"{self.path}/v={v}")
-        self.spark.createDataFrame([(batch_id, v)], "batch_id string, version bigint").write.mode("append").parquet(
-            self._ledger
-        )
         self._merged[batch_id] = v
+        self._unrecorded.append((batch_id, v))
+        if commit:
+            self.commit()
         return True
+
+    def commit(self) -> None:
+        """Record the merged batches not yet in the ledger, in one write."""
+        if self._unrecorded:
+            self.spark.createDataFrame(self._unrecorded, "batch_id string, version bigint").write.mode("append").parquet(
+                self._ledger
+            )
+            self._unrecorded = []

@@ -147,7 +147,8 @@ def word_count_incremental(spark: SparkSession, root: str, store_path: str | Non
         incoming = spark.read.schema("word string, n bigint, batch string").parquet(f"{path}/_incoming")
         for b in pending:
             counts = incoming.where(F.col("batch") == F.lit(b)).select("word", "n", F.col("batch").alias("last_batch"))
-            store.merge(b, counts, _merge_word_counts)
+            store.merge(b, counts, _merge_word_counts, commit=False)
+        store.commit()
     return store.read()
 
 

@@ -147,7 +147,8 @@ def traffic_totals_upsert(spark: SparkSession, root: str, store_path: str | None
         ).parquet(f"{path}/_incoming")
         for b in pending:
             sums = incoming.where(F.col("batch") == F.lit(b)).withColumnRenamed("batch", "last_batch")
-            store.merge(b, sums, _merge_totals)
+            store.merge(b, sums, _merge_totals, commit=False)
+        store.commit()
     return store.read()
 
 

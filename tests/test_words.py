@@ -156,3 +156,23 @@ def test_tuple_sink_writes_every_word(spark, sf01, tmp):
                for line in open(os.path.join(out, f), encoding="utf-8").read().split("\n")[:-1]]
     expected = [r.tuple_line for r in text.word_count_tuples(spark, sf01).collect()]
     assert sorted(written) == sorted(expected)
+
+
+def test_unrecorded_versions_are_recomputed_identically(spark, tmp):
+    from skein.plans.store import BatchStore
+
+    schema = "word string, n bigint, last_batch string"
+    path = f"{tmp}/store"
+    first = BatchStore(spark, path, schema)
+    first.merge("d1", lines_counts(spark, ["a b"], "d1"), text._merge_word_counts)
+    first.merge("d2", lines_counts(spark, ["a"], "d2"), text._merge_word_counts, commit=False)
+    # A new run that never saw d2 recorded merges it again into the same version.
+    second = BatchStore(spark, path, schema)
+    assert not second.has("d2") and second.has("d1")
+    second.merge("d2", lines_counts(spark, ["a"], "d2"), text._merge_word_counts)
+    assert {r.word: r.n for r in second.read().collect()} == {"a": 2, "b": 1}
+    assert BatchStore(spark, path, schema).version() == 2
+
+
+def lines_counts(spark, lines, batch):
+    return W.word_count(lines_df(spark, lines)).withColumn("last_batch", F.lit(batch))
