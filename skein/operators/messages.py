@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.fields import floor_div
 from skein.operators.sessions import sessionize
-from skein.operators.sketches import frequent_items
+from skein.operators.sketches import distinct_counts, frequent_items
 from skein.operators.words import DISTINCT_RSD
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -169,11 +169,8 @@ def message_heavy_hitters(records: DataFrame, share: float = 0.01) -> DataFrame:
 
 def approx_hourly_senders(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """``hour_start, n_senders_est``: HyperLogLog++ estimate of distinct keys per UTC hour."""
-    return (
-        records.where(F.col("key").isNotNull())
-        .groupBy(hour_start().alias("hour_start"))
-        .agg(F.approx_count_distinct("key", rsd).cast("double").alias("n_senders_est"))
-    )
+    keyed = records.where(F.col("key").isNotNull()).withColumn("hour_start", hour_start())
+    return distinct_counts(keyed, ["hour_start"], "key", rsd, "n_senders_est")
 
 
 # Reference SQL for DuckDB over the landed table ``topic_messages``.

@@ -83,3 +83,32 @@ def frequent_items(items: DataFrame, item: str, share: float, rel_error: float =
         .where(F.col("c") + width >= F.lit(share) * F.col("_n"))
         .select(F.col("item").alias(item), (F.col("c") + width / 2).cast("double").alias(out))
     )
+
+
+#: Estimates below this many distinct items are replaced by exact counts.
+EXACT_BELOW = 1000
+
+
+def distinct_counts(rows: DataFrame, keys: list[str], item: str, rsd: float, out: str,
+                    exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Distinct ``item`` values per ``keys``: a HyperLogLog++ estimate, exact for small groups.
+
+    The sketch (relative standard error ``rsd``) is folded per task and only
+    sketches are shuffled.  At a few dozen items a single register collision
+    is already several percent, so groups estimated below ``exact_below`` are
+    counted exactly in a second pass restricted to those groups; that pass
+    handles at most about ``exact_below`` distinct items per small group, and
+    there is one row per group in the restriction.
+    """
+    est = rows.groupBy(*keys).agg(F.approx_count_distinct(item, rsd).alias("_est"))
+    small = est.where(F.col("_est") < F.lit(exact_below)).select(*keys)
+    exact = (
+        rows.join(small, keys, "left_semi")
+        .select(*keys, item)
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    return est.join(exact, keys, "left").select(
+        *keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out)
+    )

@@ -30,6 +30,7 @@ from skein.functions.fields import (
     strict_long,
 )
 from skein.operators.sessions import sessionize
+from skein.operators.sketches import distinct_counts
 from skein.operators.words import DISTINCT_RSD
 
 TOO_FEW_FIELDS = "too_few_fields"
@@ -225,12 +226,7 @@ def grid_density(points: DataFrame, cell: int = 1000) -> DataFrame:
 
 def approx_daily_devices(points: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """``day, n_devices_est``: a HyperLogLog++ estimate of distinct devices per UTC day."""
-    return (
-        _plausible(points)
-        .withColumn("day", epoch_day("time"))
-        .groupBy("day")
-        .agg(F.approx_count_distinct("imei", rsd).cast("double").alias("n_devices_est"))
-    )
+    return distinct_counts(_plausible(points).withColumn("day", epoch_day("time")), ["day"], "imei", rsd, "n_devices_est")
 
 
 # Reference SQL for DuckDB over the raw tracker table ``gps_log``.

@@ -29,6 +29,7 @@ from skein.functions.fields import (
     split_fields,
     strict_long,
 )
+from skein.operators.sketches import distinct_counts
 from skein.operators.words import DISTINCT_RSD, top_k
 
 TOO_FEW_FIELDS = "too_few_fields"
@@ -158,12 +159,7 @@ def approx_traffic_quantiles(phone_totals: DataFrame, qs: tuple[float, ...] = (0
 
 def approx_daily_phones(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """``day, n_phones_est``: a HyperLogLog++ estimate of the distinct phones per UTC day."""
-    return (
-        _timed(records)
-        .withColumn("day", record_day())
-        .groupBy("day")
-        .agg(F.approx_count_distinct("phone", rsd).cast("double").alias("n_phones_est"))
-    )
+    return distinct_counts(_timed(records).withColumn("day", record_day()), ["day"], "phone", rsd, "n_phones_est")
 
 
 def usage_profiles(records: DataFrame) -> DataFrame:

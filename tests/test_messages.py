@@ -85,3 +85,13 @@ QUERIES_WITH_SQL = [
 def test_matches_reference_sql(spark, query, sql, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert normalize(query(spark, root).collect()) == normalize(duck(root).execute(sql).fetchall())
+
+
+def test_hourly_sender_estimates(spark, sf01):
+    from pyspark.sql import functions as F
+
+    recs = spark.read.parquet(f"{sf01}/topic_messages.parquet").where(F.col("key").isNotNull())
+    exact = {r.h: r.n for r in recs.groupBy(M.hour_start().alias("h")).agg(F.countDistinct("key").alias("n")).collect()}
+    est = {r.hour_start: r.n_senders_est for r in M.approx_hourly_senders(recs).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[h] - exact[h]) <= 0.02 * exact[h] for h in exact)

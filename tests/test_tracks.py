@@ -216,3 +216,36 @@ def test_proximity_sink_orders_by_device(spark, tmp):
     text = "".join(open(f"{tmp}/out/{f}").read() for f in sorted(os.listdir(f"{tmp}/out")) if f.startswith("part-"))
     assert text == "A\t100\t1555400000\t1555400100\nB\t-35000000\t1555400000\t1520400000\nB\t0\t1555400020\t1555400020\n"
     assert spark.read.parquet(f"{tmp}/bad").count() == 4
+
+
+def test_daily_device_estimates(spark, sf01):
+    from pyspark.sql import functions as F
+
+    pts = K.gps_points(spark.read.parquet(f"{sf01}/gps_log.parquet"), keep=())
+    exact = {r.day: r.n for r in pts.where(F.col("time").between(K.FIRST_PLAUSIBLE_TIME, K.LAST_PLAUSIBLE_TIME))
+             .groupBy(F.to_date(F.timestamp_seconds("time")).alias("day")).agg(F.countDistinct("imei").alias("n")).collect()}
+    est = {r.day: r.n_devices_est for r in K.approx_daily_devices(pts).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[d] - exact[d]) <= 0.02 * exact[d] for d in exact)
+
+
+def test_convoys_and_hops_on_real_tracks(spark, sf01):
+    pairs = tracks.co_travel_pairs(spark, sf01)
+    edges = [(r.imei_a, r.imei_b) for r in pairs.collect()]
+    adj, comp = components(edges)
+    got = {r.imei: (r.group_id, r.group_size) for r in tracks.convoy_groups(spark, sf01).collect()}
+    assert got == comp
+    expected = {}
+    for case in spark.read.parquet(f"{sf01}/watch_cases.parquet").collect():
+        if case.imei not in adj:
+            continue
+        dist, todo = {case.imei: 0}, deque([case.imei])
+        while todo:
+            v = todo.popleft()
+            for w in adj[v]:
+                if w not in dist:
+                    dist[w] = dist[v] + 1
+                    todo.append(w)
+        expected.update({(case.case_id, v): d for v, d in dist.items() if d > 0})
+    got_hops = {(r.case_id, r.imei): r.hops for r in tracks.multi_hop_companions(spark, sf01).collect()}
+    assert got_hops == expected
