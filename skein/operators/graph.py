@@ -11,7 +11,8 @@ produced exactly once and a join key holds one cell at one second.
 Convoys are connected components found by iterated minimum-label
 propagation with shortcutting; multi-hop companions are a breadth-first
 search from each case's target.  Both loop on the driver over distributed
-rounds (one per hop), cutting the lineage with ``checkpoint()`` every round.
+rounds (one per hop), cutting the lineage every round with a table written
+once to the checkpoint folder (:func:`skein.session.materialize`).
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.fields import floor_div
 from skein.operators.tracks import positions
+from skein.session import materialize
 
 #: Largest distance, in coordinate units, between devices travelling together.
 CO_TRAVEL_DIST = 100
@@ -87,9 +89,10 @@ def convoy_groups(pairs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     device takes the smallest label among itself and its neighbours, then
     jumps to its label's label; rounds stop when no label changes.
     """
-    edges = _undirected(pairs).checkpoint()
-    labels = edges.groupBy(F.col("src").alias("v")).agg(F.least(F.min("dst"), F.min("src")).alias("label"))
-    labels = labels.checkpoint()
+    edges = materialize(_undirected(pairs), "convoy_groups")
+    labels = materialize(
+        edges.groupBy(F.col("src").alias("v")).agg(F.least(F.min("dst"), F.min("src")).alias("label")), "convoy_groups"
+    )
     for _ in range(max_rounds):
         spread = (
             edges.join(labels.withColumnRenamed("v", "dst"), "dst")
@@ -98,10 +101,11 @@ def convoy_groups(pairs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         )
         merged = labels.join(spread, "v").select("v", F.least("label", "_n").alias("label"))
         hop = merged.select(F.col("v").alias("_l"), F.col("label").alias("_ll"))
-        jumped = (
-            merged.join(hop, merged["label"] == hop["_l"], "left")
-            .select("v", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-            .checkpoint()
+        jumped = materialize(
+            merged.join(hop, merged["label"] == hop["_l"], "left").select(
+                "v", F.least("label", F.coalesce("_ll", "label")).alias("label")
+            ),
+            "convoy_groups",
         )
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "v").where(F.col("label") != F.col("_old"))
         labels = jumped
@@ -120,21 +124,21 @@ def multi_hop_companions(pairs: DataFrame, cases: DataFrame, max_hops: int = 10_
     edge from the newest frontier and drops devices the case has already
     reached, so ``hops`` is the length of a shortest chain.
     """
-    edges = _undirected(pairs).checkpoint()
+    edges = materialize(_undirected(pairs), "multi_hop_companions")
     frontier = cases.select("case_id", F.col("imei").alias("node")).distinct()
-    reached = frontier.withColumn("hops", F.lit(0)).checkpoint()
+    reached = materialize(frontier.withColumn("hops", F.lit(0)), "multi_hop_companions")
     frontier = reached.select("case_id", "node")
     for hop in range(1, max_hops + 1):
-        step = (
+        step = materialize(
             frontier.join(edges, frontier["node"] == edges["src"])
             .select("case_id", F.col("dst").alias("node"))
             .distinct()
-            .join(reached.select("case_id", "node"), ["case_id", "node"], "left_anti")
-            .checkpoint()
+            .join(reached.select("case_id", "node"), ["case_id", "node"], "left_anti"),
+            "multi_hop_companions",
         )
         if step.isEmpty():
             break
-        reached = reached.unionByName(step.withColumn("hops", F.lit(hop))).checkpoint()
+        reached = materialize(reached.unionByName(step.withColumn("hops", F.lit(hop))), "multi_hop_companions")
         frontier = step
     return reached.where(F.col("hops") > 0).select("case_id", F.col("node").alias("imei"), F.col("hops").cast("int"))
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from skein.functions.fields import floor_div
 from skein.operators.sessions import sessionize
 from skein.operators.sketches import distinct_counts, frequent_items
-from skein.operators.words import DISTINCT_RSD
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -167,10 +166,10 @@ def message_heavy_hitters(records: DataFrame, share: float = 0.01) -> DataFrame:
     return frequent_items(values, "value", share)
 
 
-def approx_hourly_senders(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """``hour_start, n_senders_est``: HyperLogLog++ estimate of distinct keys per UTC hour."""
+def approx_hourly_senders(records: DataFrame) -> DataFrame:
+    """``hour_start, n_senders_est``: HyperLogLog estimate of distinct keys per UTC hour."""
     keyed = records.where(F.col("key").isNotNull()).withColumn("hour_start", hour_start())
-    return distinct_counts(keyed, ["hour_start"], "key", rsd, "n_senders_est")
+    return distinct_counts(keyed, ["hour_start"], "key", "n_senders_est")
 
 
 # Reference SQL for DuckDB over the landed table ``topic_messages``.

@@ -85,30 +85,21 @@ def frequent_items(items: DataFrame, item: str, share: float, rel_error: float =
     )
 
 
-#: Estimates below this many distinct items are replaced by exact counts.
-EXACT_BELOW = 1000
+#: Register-count exponent of the distinct-count sketches: 2**17 registers,
+#: a relative standard error of about 0.29%.
+SKETCH_LG_K = 17
 
 
-def distinct_counts(rows: DataFrame, keys: list[str], item: str, rsd: float, out: str,
-                    exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct ``item`` values per ``keys``: a HyperLogLog++ estimate, exact for small groups.
+def distinct_counts(rows: DataFrame, keys: list[str], item: str, out: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Distinct ``item`` values per ``keys``, estimated with HyperLogLog sketches.
 
-    The sketch (relative standard error ``rsd``) is folded per task and only
-    sketches are shuffled.  At a few dozen items a single register collision
-    is already several percent, so groups estimated below ``exact_below`` are
-    counted exactly in a second pass restricted to those groups; that pass
-    handles at most about ``exact_below`` distinct items per small group, and
-    there is one row per group in the restriction.
+    Spark's DataSketches HLL aggregate folds each task's items into a compact
+    binary sketch and only sketches are shuffled and merged, so memory and
+    network per group stay fixed whatever the number of items.  Small groups
+    stay in the sketch's list mode, which counts them exactly up to rare
+    26-bit hash collisions; large ones get a relative standard error of
+    ``1.04 / sqrt(2**lg_k)``.
     """
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct(item, rsd).alias("_est"))
-    small = est.where(F.col("_est") < F.lit(exact_below)).select(*keys)
-    exact = (
-        rows.join(small, keys, "left_semi")
-        .select(*keys, item)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out)
+    return rows.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(item, lg_k)).cast("double").alias(out)
     )

@@ -31,7 +31,6 @@ from skein.functions.fields import (
 )
 from skein.operators.sessions import sessionize
 from skein.operators.sketches import distinct_counts
-from skein.operators.words import DISTINCT_RSD
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
@@ -224,9 +223,9 @@ def grid_density(points: DataFrame, cell: int = 1000) -> DataFrame:
     )
 
 
-def approx_daily_devices(points: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """``day, n_devices_est``: a HyperLogLog++ estimate of distinct devices per UTC day."""
-    return distinct_counts(_plausible(points).withColumn("day", epoch_day("time")), ["day"], "imei", rsd, "n_devices_est")
+def approx_daily_devices(points: DataFrame) -> DataFrame:
+    """``day, n_devices_est``: a HyperLogLog estimate of distinct devices per UTC day."""
+    return distinct_counts(_plausible(points).withColumn("day", epoch_day("time")), ["day"], "imei", "n_devices_est")
 
 
 # Reference SQL for DuckDB over the raw tracker table ``gps_log``.

@@ -30,7 +30,7 @@ from skein.functions.fields import (
     strict_long,
 )
 from skein.operators.sketches import distinct_counts
-from skein.operators.words import DISTINCT_RSD, top_k
+from skein.operators.words import top_k
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_COUNTER = "bad_counter"
@@ -157,9 +157,9 @@ def approx_traffic_quantiles(phone_totals: DataFrame, qs: tuple[float, ...] = (0
     ).select(F.col("z.q").cast("double").alias("q"), F.col("z.value").cast("bigint").alias("value"))
 
 
-def approx_daily_phones(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """``day, n_phones_est``: a HyperLogLog++ estimate of the distinct phones per UTC day."""
-    return distinct_counts(_timed(records).withColumn("day", record_day()), ["day"], "phone", rsd, "n_phones_est")
+def approx_daily_phones(records: DataFrame) -> DataFrame:
+    """``day, n_phones_est``: a HyperLogLog estimate of the distinct phones per UTC day."""
+    return distinct_counts(_timed(records).withColumn("day", record_day()), ["day"], "phone", "n_phones_est")
 
 
 def usage_profiles(records: DataFrame) -> DataFrame:
@@ -197,15 +197,14 @@ def subscriber_usage_clusters(records: DataFrame, k: int = 4, seed: int = 7) ->
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    from skein.session import checkpoint_root
+    from skein.session import materialize
 
-    checkpoint_root(records.sparkSession)
     # Fitting makes several passes; the per-phone profiles are computed from the log once.
-    profiles = (
+    profiles = materialize(
         usage_profiles(records)
         .withColumn("_log_up", F.log1p(F.greatest(F.col("up_flow"), F.lit(0)).cast("double")))
-        .withColumn("_log_down", F.log1p(F.greatest(F.col("down_flow"), F.lit(0)).cast("double")))
-        .checkpoint()
+        .withColumn("_log_down", F.log1p(F.greatest(F.col("down_flow"), F.lit(0)).cast("double"))),
+        "usage_profiles",
     )
     features = ["_log_up", "_log_down", "share_0_6", "share_6_12", "share_12_18", "share_18_24"]
     pipeline = Pipeline(stages=[

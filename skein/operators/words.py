@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 from skein.functions.fields import split_fields
 from skein.operators.sketches import distinct_counts, frequent_items
 
-#: Relative standard error of the distinct-count sketches.
-DISTINCT_RSD = 0.005
-
-
 def tokens(line: Column | str = "line") -> Column:
     """The tokens of a line: split on ``' '``, trailing empties dropped."""
     return split_fields(line, " ")
@@ -143,14 +139,13 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """``n_words_est``: a HyperLogLog++ estimate of the distinct tokens (exact when under a thousand).
+def approx_distinct_words(lines: DataFrame) -> DataFrame:
+    """``n_words_est``: a HyperLogLog estimate of the distinct tokens.
 
     Each task folds its tokens into a fixed-size sketch; only sketches are
     shuffled, so the cost does not grow with the vocabulary.
     """
-    words = _words(lines).withColumn("_all", F.lit(0))
-    return distinct_counts(words, ["_all"], "word", rsd, "n_words_est").select("n_words_est")
+    return distinct_counts(_words(lines), [], "word", "n_words_est")
 
 
 def approx_frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:

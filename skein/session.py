@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "skein", shuffle_partitions: int | None = None) -> SparkSession:
@@ -55,3 +55,16 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table below the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only
+    once (an unpersisted ``checkpoint()`` runs it twice), and the table sits
+    on the shared storage named by ``spark.checkpoint.dir``, so it survives
+    the loss of any executor.
+    """
+    path = f"{scratch_dir(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
