@@ -82,18 +82,19 @@ def _undirected(pairs: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def convoy_groups(pairs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def convoy_groups(pairs: DataFrame) -> DataFrame:
     """Connected components of the pair graph: ``imei, group_id, group_size``.
 
     ``group_id`` is the smallest imei of the component.  Every round each
     device takes the smallest label among itself and its neighbours, then
-    jumps to its label's label; rounds stop when no label changes.
+    jumps to its label's label; rounds stop when no label changes, which
+    happens after at most as many rounds as the longest shortest path.
     """
     edges = materialize(_undirected(pairs), "convoy_groups")
     labels = materialize(
         edges.groupBy(F.col("src").alias("v")).agg(F.least(F.min("dst"), F.min("src")).alias("label")), "convoy_groups"
     )
-    for _ in range(max_rounds):
+    while True:
         spread = (
             edges.join(labels.withColumnRenamed("v", "dst"), "dst")
             .groupBy(F.col("src").alias("v"))
@@ -111,24 +112,26 @@ def convoy_groups(pairs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         labels = jumped
         if changed.isEmpty():
             break
-    else:
-        raise RuntimeError("convoy labels did not settle")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("v").alias("imei"), F.col("label").alias("group_id"), "group_size")
 
 
-def multi_hop_companions(pairs: DataFrame, cases: DataFrame, max_hops: int = 10_000) -> DataFrame:
+def multi_hop_companions(pairs: DataFrame, cases: DataFrame) -> DataFrame:
     """Devices reachable from each case's target through co-travel: ``case_id, imei, hops``.
 
     A breadth-first search for all cases at once: each round follows one
     edge from the newest frontier and drops devices the case has already
-    reached, so ``hops`` is the length of a shortest chain.
+    reached, so ``hops`` is the length of a shortest chain.  The search
+    stops when a round reaches no new device.
     """
     edges = materialize(_undirected(pairs), "multi_hop_companions")
-    frontier = cases.select("case_id", F.col("imei").alias("node")).distinct()
-    reached = materialize(frontier.withColumn("hops", F.lit(0)), "multi_hop_companions")
-    frontier = reached.select("case_id", "node")
-    for hop in range(1, max_hops + 1):
+    frontier = materialize(cases.select("case_id", F.col("imei").alias("node")).distinct(), "multi_hop_companions")
+    # Every round's frontier is stored once; the reached set is their union.
+    levels = [frontier.withColumn("hops", F.lit(0))]
+    hop = 0
+    while True:
+        hop += 1
+        reached = _union(levels)
         step = materialize(
             frontier.join(edges, frontier["node"] == edges["src"])
             .select("case_id", F.col("dst").alias("node"))
@@ -138,11 +141,19 @@ def multi_hop_companions(pairs: DataFrame, cases: DataFrame, max_hops: int = 10_
         )
         if step.isEmpty():
             break
-        reached = materialize(reached.unionByName(step.withColumn("hops", F.lit(hop))), "multi_hop_companions")
+        levels.append(step.withColumn("hops", F.lit(hop)))
         frontier = step
+    reached = _union(levels)
     return reached.where(F.col("hops") > 0).select("case_id", F.col("node").alias("imei"), F.col("hops").cast("int"))
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def _pairs_sql() -> str:
     from skein.operators.tracks import GPS_POINTS_SQL
 
