@@ -134,6 +134,7 @@ def word_count_incremental(spark: SparkSession, root: str, store_path: str | Non
     store = BatchStore(spark, path, "word string, n bigint, last_batch string")
     # Files outside any date folder form one batch of their own.
     lines = _lines(spark, root).withColumn("batch", F.coalesce(date_folder("file_name"), F.lit("")))
+    # One row per delivery day: the batch list is bounded by the calendar, not the data.
     batch_ids = [r[0] for r in lines.select("batch").distinct().collect()]
     pending = sorted(b for b in batch_ids if not store.has(b))
     if pending:

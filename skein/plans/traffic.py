@@ -128,6 +128,7 @@ def traffic_totals_upsert(spark: SparkSession, root: str, store_path: str | None
     path = store_path or scratch_dir(spark, "traffic_totals_upsert")
     store = BatchStore(spark, path, "phone string, up_flow bigint, down_flow bigint, sum_flow bigint, last_batch string")
     log = _log(spark, root)
+    # One row per delivery day: the batch list is bounded by the calendar, not the data.
     batch_ids = [r[0] for r in log.select(_batch_of().alias("b")).distinct().collect()]
     pending = sorted(b for b in batch_ids if not store.has(b))
     if pending:
