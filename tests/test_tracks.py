@@ -4,6 +4,8 @@ import random
 from collections import defaultdict, deque
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sqlcheck import duck, normalize
 from skein.operators import comovement as C
@@ -249,3 +251,19 @@ def test_convoys_and_hops_on_real_tracks(spark, sf01):
         expected.update({(case.case_id, v): d for v, d in dist.items() if d > 0})
     got_hops = {(r.case_id, r.imei): r.hops for r in tracks.multi_hop_companions(spark, sf01).collect()}
     assert got_hops == expected
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3"]), st.integers(-400, 400)), min_size=1, max_size=60),
+    gap=st.integers(1, 90),
+    bucket=st.integers(1, 200),
+)
+def test_sessionize_property(spark, rows, gap, bucket):
+    rows = sorted(set(rows))
+    by_key = defaultdict(list)
+    for k, t in rows:
+        by_key[k].append(t)
+    expected = {(k, s, e, n) for k, ts in by_key.items() for s, e, n in brute_sessions(ts, gap)}
+    df = spark.createDataFrame(rows, "k string, t bigint")
+    assert {tuple(r) for r in sessionize(df, ["k"], "t", gap, bucket=bucket).collect()} == expected
