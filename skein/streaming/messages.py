@@ -16,7 +16,7 @@ query checkpoint records offsets and committed batches, so a stop and restart
 neither loses nor repeats records.
 
 :func:`start_landing` appends each new record to a stored table once,
-dropping replays by (topic, partition, offset).
+dropping replays by (topic, partition, offset) with streaming deduplication.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from skein.operators import messages as M
 from skein.session import scratch_dir
@@ -126,51 +125,33 @@ def message_running_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Landing -----------------------------------------------------------------
 
-LANDED_SCHEMA = "topic string, partition int, offset bigint, key string, value string, timestamp timestamp, batch_id bigint"
-
-
-def landing_batch(table: str):
-    """The ``foreachBatch`` function that appends a batch's new records to ``table``."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = M.distinct_records(batch.select(*M.RECORD_ID, "key", "value", "timestamp")).persist()
-        try:
-            # Offset ranges per topic partition: one row per partition, a bounded list.
-            ranges = fresh.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-            if not ranges:
-                return
-            try:
-                landed = spark.read.schema(LANDED_SCHEMA).parquet(table).where(F.col("batch_id") != F.lit(batch_id))
-                near = F.lit(False)
-                for r in ranges:
-                    near = near | (
-                        (F.col("topic") == F.lit(r["topic"])) & (F.col("partition") == F.lit(r["partition"]))
-                        & F.col("offset").between(r["lo"], r["hi"])
-                    )
-                seen = landed.where(near).select(*M.RECORD_ID)
-                fresh_only = fresh.join(seen, M.RECORD_ID, "left_anti")
-            except AnalysisException:
-                # Nothing landed yet.
-                fresh_only = fresh
-            fresh_only.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-        finally:
-            fresh.unpersist()
-
-    return run
+LANDED_SCHEMA = "topic string, partition int, offset bigint, key string, value string, timestamp timestamp"
 
 
 def start_landing(records: DataFrame, table: str, checkpoint: str, trigger: str | None = BATCH_INTERVAL,
                   available_now: bool = False) -> StreamingQuery:
-    """Start landing ``records`` into ``table`` exactly once per (topic, partition, offset)."""
-    writer = records.writeStream.foreachBatch(landing_batch(table)).option("checkpointLocation", checkpoint)
+    """Start landing ``records`` into the Parquet table ``table`` once per (topic, partition, offset).
+
+    Streaming deduplication keeps the ids already landed in the checkpointed
+    state store, so a replayed record is dropped whenever it comes back, and
+    each micro-batch costs work in proportion to its own size.  There is no
+    watermark: late records are kept however old they are.  The file sink
+    commits each batch exactly once through its metadata log, so a stop and
+    restart neither loses nor repeats a row.  For very many ids, run the
+    session with the RocksDB state store provider.
+    """
+    landed = records.select(*M.RECORD_ID, "key", "value", "timestamp").dropDuplicates(M.RECORD_ID)
+    writer = (
+        landed.writeStream.format("parquet").outputMode("append")
+        .option("path", table).option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 
 
 def read_landed(spark: SparkSession, table: str) -> DataFrame:
     """The landed records: ``topic, partition, offset, key, value, timestamp``."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(table).drop("batch_id")
+    return spark.read.schema(LANDED_SCHEMA).parquet(table)
 
 
 def message_landing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
