@@ -2,8 +2,10 @@
 
 Each job is a streaming aggregation whose state lives in Spark's state
 store under the query checkpoint; every micro-batch emits the keys it
-changed (update mode) and upserts them into a stored snapshot table keyed
-like the aggregate.  A restart resumes from the checkpoint: files already
+changed (update mode) and appends them to a stored table keyed like the
+aggregate (:class:`skein.streaming.snapshots.UpdateLog`: per-batch updates,
+periodic snapshots, newest row per key on read), so a batch costs work in
+proportion to what it changed.  A restart resumes from the checkpoint: files already
 taken are not read again and counts are not lost.
 
 * :func:`start_word_count` keeps word counts over line files,
@@ -23,7 +25,7 @@ from skein.operators import traffic as T
 from skein.operators import tracks as K
 from skein.operators import words as W
 from skein.session import scratch_dir
-from skein.streaming.snapshots import SnapshotTable
+from skein.streaming.snapshots import UpdateLog
 from skein.streaming.sources import table_as_stream
 
 WORDS_SCHEMA = "word string, n bigint"
@@ -31,25 +33,23 @@ TOTALS_SCHEMA = "phone string, up_flow bigint, down_flow bigint, sum_flow bigint
 POSITIONS_SCHEMA = "imei string, time bigint, lat bigint, lon bigint"
 
 
-def _upsert(keys: list[str]):
-    def merge(previous: DataFrame, updates: DataFrame) -> DataFrame:
-        return previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-
-    return merge
-
-
 def _start(result: DataFrame, table: str, schema: str, keys: list[str], checkpoint: str,
            trigger: str, available_now: bool) -> StreamingQuery:
     cols = [c.split()[0] for c in schema.split(",")]
 
     def run(updates: DataFrame, batch_id: int) -> None:
-        SnapshotTable(updates.sparkSession, table, schema).apply(batch_id, updates.select(*cols), _upsert(keys))
+        UpdateLog(updates.sparkSession, table, schema, keys).apply(batch_id, updates.select(*cols))
 
     writer = result.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 
 
+def read_table(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
+    """The current rows of a stored table written by one of these jobs."""
+    return UpdateLog(spark, table, schema, keys).read()
+
+
 def start_word_count(lines: DataFrame, table: str, checkpoint: str, trigger: str = "10 seconds",
                      available_now: bool = False) -> StreamingQuery:
     """Running word counts of a stream of ``line`` rows, stored in ``table``."""
@@ -97,7 +97,7 @@ def word_count_stream(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or scratch_dir(spark, "word_count_stream")
     start_word_count(table_as_stream(spark, root, "corpus_lines"), f"{out}/words", f"{out}/checkpoint",
                      available_now=True).awaitTermination()
-    return SnapshotTable(spark, f"{out}/words", WORDS_SCHEMA).latest()
+    return read_table(spark, f"{out}/words", WORDS_SCHEMA, ["word"])
 
 
 def traffic_totals_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ def traffic_totals_stream(spark: SparkSession, root: str, out: str | None = None
     for q in start_traffic_totals(table_as_stream(spark, root, "flow_log"), f"{out}/totals", f"{out}/quarantine",
                                   f"{out}/checkpoint", available_now=True):
         q.awaitTermination()
-    return SnapshotTable(spark, f"{out}/totals", TOTALS_SCHEMA).latest()
+    return read_table(spark, f"{out}/totals", TOTALS_SCHEMA, ["phone"])
 
 
 def latest_device_positions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -114,4 +114,4 @@ def latest_device_positions(spark: SparkSession, root: str, out: str | None = No
     out = out or scratch_dir(spark, "latest_device_positions")
     start_latest_positions(table_as_stream(spark, root, "gps_log"), f"{out}/positions", f"{out}/checkpoint",
                            available_now=True).awaitTermination()
-    return SnapshotTable(spark, f"{out}/positions", POSITIONS_SCHEMA).latest()
+    return read_table(spark, f"{out}/positions", POSITIONS_SCHEMA, ["imei"])

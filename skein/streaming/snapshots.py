@@ -60,3 +60,54 @@ class SnapshotTable:
         """The newest snapshot; empty when no batch has run."""
         versions = self._versions()
         return self._read_version(versions[-1]) if versions else self._empty()
+
+
+class UpdateLog:
+    """A keyed table stored as per-batch updates plus periodic snapshots (merge on read).
+
+    Micro-batch ``b`` writes only the rows it changed to ``updates/batch_id=<b>``
+    (overwritten if the batch runs again), so a batch costs work in
+    proportion to its changes, not to the table.  Every ``compact_every``
+    batches the current table is written to ``snapshots/v=<b>``.  Reading
+    takes the newest snapshot and, per key, the row of the latest batch
+    after it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], compact_every: int = 100):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+        self.compact_every = compact_every
+        self._snapshots = SnapshotTable(spark, f"{self.path}/snapshots", schema)
+
+    def apply(self, batch_id: int, updates: DataFrame) -> None:
+        """Record ``updates`` (the new rows of the keys this batch changed) for ``batch_id``."""
+        updates.write.mode("overwrite").parquet(f"{self.path}/updates/batch_id={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            # Built from an earlier snapshot: one left by a failed attempt of this batch may be stale.
+            compacted = self.read(upto=batch_id, snapshot_before=batch_id)
+            compacted.write.mode("overwrite").parquet(f"{self.path}/snapshots/v={batch_id}")
+
+    def read(self, upto: int | None = None, snapshot_before: int | None = None) -> DataFrame:
+        """The table as of batch ``upto`` (default: the latest batch)."""
+        from pyspark.sql import functions as F
+
+        versions = [
+            v for v in self._snapshots._versions()
+            if (upto is None or v <= upto) and (snapshot_before is None or v < snapshot_before)
+        ]
+        base_version = versions[-1] if versions else -1
+        cols = [c.split()[0] for c in self.schema.split(",")]
+        try:
+            updates = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(f"{self.path}/updates")
+        except AnalysisException:
+            updates = self.spark.createDataFrame([], f"{self.schema}, batch_id bigint")
+        updates = updates.where(F.col("batch_id") > F.lit(base_version))
+        if upto is not None:
+            updates = updates.where(F.col("batch_id") <= F.lit(upto))
+        base = self._snapshots._read_version(base_version) if versions else self.spark.createDataFrame([], self.schema)
+        rows = base.withColumn("batch_id", F.lit(base_version).cast("bigint")).unionByName(updates)
+        others = [c for c in cols if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_row"))
+        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in others])

@@ -10,7 +10,7 @@ from skein.operators import tracks as K
 from skein.operators import traffic as T
 from skein.operators import words as W
 from skein.streaming import event_time, files as streams, messages as S
-from skein.streaming.snapshots import SnapshotTable
+from skein.streaming.snapshots import SnapshotTable, UpdateLog
 from skein.streaming.sources import table_stream, topic_options
 
 UTC = dt.timezone.utc
@@ -78,7 +78,7 @@ def test_word_counts_resume_from_checkpoint(spark, tmp):
     run()
     add_file(spark, watch, [("f2", 0, " b")], schema)
     run()
-    got = {r.word: r.n for r in SnapshotTable(spark, f"{out}/words", streams.WORDS_SCHEMA).latest().collect()}
+    got = {r.word: r.n for r in streams.read_table(spark, f"{out}/words", streams.WORDS_SCHEMA, ["word"]).collect()}
     assert got == {"a": 2, "b": 2, "": 2}
 
 
@@ -94,7 +94,7 @@ def test_latest_position_ignores_late_files(spark, tmp):
     run()
     add_file(spark, watch, [("g0", 0, "X\t1555400000\t1\t1"), ("g0", 1, "Y\t1555400000\t-1\t-2")], schema)
     run()
-    got = {r.imei: (r.time, r.lat, r.lon) for r in SnapshotTable(spark, f"{out}/pos", streams.POSITIONS_SCHEMA).latest().collect()}
+    got = {r.imei: (r.time, r.lat, r.lon) for r in streams.read_table(spark, f"{out}/pos", streams.POSITIONS_SCHEMA, ["imei"]).collect()}
     assert got == {"X": (1555400100, 4, 9), "Y": (1555400000, -1, -2)}
 
 
@@ -128,3 +128,15 @@ def test_topic_options():
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_streamed_tables_match_reference_sql(spark, sf01, query, sql):
     assert normalize(query(spark, sf01).collect()) == normalize(duck(sf01).execute(sql).fetchall())
+
+
+def test_update_log_compaction_keeps_newest_rows(spark, tmp):
+    log = UpdateLog(spark, f"{tmp}/t", "k string, v bigint", ["k"], compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)], [("a", 9)]]
+    for i, rows in enumerate(batches):
+        log.apply(i, spark.createDataFrame(rows, "k string, v bigint"))
+    assert {r.k: r.v for r in log.read().collect()} == {"a": 9, "b": 7, "c": 5}
+    assert {r.k: r.v for r in log.read(upto=2).collect()} == {"a": 2, "b": 1, "c": 5}
+    # The newest batch runs again after a failure, this time with other rows.
+    log.apply(4, spark.createDataFrame([("a", 10)], "k string, v bigint"))
+    assert {r.k: r.v for r in log.read().collect()} == {"a": 10, "b": 7, "c": 5}
