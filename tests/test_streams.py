@@ -140,3 +140,15 @@ def test_update_log_compaction_keeps_newest_rows(spark, tmp):
     # The newest batch runs again after a failure, this time with other rows.
     log.apply(4, spark.createDataFrame([("a", 10)], "k string, v bigint"))
     assert {r.k: r.v for r in log.read().collect()} == {"a": 10, "b": 7, "c": 5}
+
+
+def test_processing_time_counts_stop_gracefully(spark, tmp):
+    watch, out = f"{tmp}/watch", f"{tmp}/out"
+    add_file(spark, watch, [rec(0, "a", 0), rec(1, "b", 3)], REC_SCHEMA)
+    schema = spark.read.parquet(watch).schema
+    query = S.start_message_counts(table_stream(spark, watch, schema), f"{out}/results", f"{out}/ckpt",
+                                   trigger="1 second", show_rows=0)
+    S.stop_gracefully(query)
+    assert not query.isActive
+    got = {r.value: r.n for r in S.read_running_counts(spark, f"{out}/results/running_counts").collect()}
+    assert got == {"a": 1, "b": 1}
