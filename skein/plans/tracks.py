@@ -7,7 +7,6 @@ returns a DataFrame; jobs named ``run_*`` also write their results.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skein.operators import comovement as C
 from skein.operators import graph as G

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from skein.functions.fields import base_name, date_folder, floor_div, parent_dir, split_fields, strict_long
 
