@@ -47,6 +47,11 @@ def test_three_counts_survive_a_restart(spark, tmp):
     assert batch == {(10, "a"): 2, (10, "b c"): 1, (20, "a"): 1, (30, "d"): 1, (40, "d"): 1, (40, "a"): 1}
     sliding = S.read_window_counts(spark, f"{out}/results/sliding_counts")
     assert sliding.agg(F.sum("n")).first()[0] == 3 * 7
+    # The running count of a value is the sum of its per-window counts.
+    per_value = {}
+    for (_, value), n in batch.items():
+        per_value[value] = per_value.get(value, 0) + n
+    assert per_value == final
 
 
 def test_landing_drops_replays_across_restarts(spark, tmp):
