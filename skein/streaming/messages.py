@@ -7,9 +7,9 @@ once, kept in memory and fed to three outputs:
 * ``sliding_counts``: counts per value in thirty-second windows every ten,
 * ``running_counts``: the cumulative count of every value seen so far.
 
-The windowed outputs are append-only logs of per-batch counts stored in
-``batch_id=<n>`` folders; a window whose records arrive over several batches
-has several rows there, summed on read (:func:`read_window_counts`).  The
+The windowed outputs are logs of per-batch counts (a window whose records
+arrive over several batches has several rows), summed on read
+(:func:`read_window_counts`) and compacted every 100 batches.  The
 running counts are a snapshot table rewritten every batch and reported in
 full, idle values included.  Each output is overwritten by batch id, and the
 query checkpoint records offsets and committed batches, so a stop and restart
@@ -27,15 +27,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skein.operators import messages as M
 from skein.session import scratch_dir
-from skein.streaming.snapshots import SnapshotTable
+from skein.streaming.snapshots import SnapshotTable, UpdateLog
 from skein.streaming.sources import table_as_stream
 
 BATCH_INTERVAL = "10 seconds"
 RUNNING_SCHEMA = "value string, n bigint"
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, value string, n bigint"
+WINDOW_KEYS = ["window_start", "window_end", "value"]
+
+
+def _window_log(spark: SparkSession, folder: str) -> UpdateLog:
+    # Per-batch partial counts, summed on read and compacted every 100 batches.
+    return UpdateLog(spark, folder, WINDOW_SCHEMA, WINDOW_KEYS, additive=True)
 
 
 def _merge_running(previous: DataFrame, batch: DataFrame) -> DataFrame:
@@ -51,13 +56,13 @@ def message_counts_batch(out: str, show_rows: int = 10):
         spark = batch.sparkSession
         batch = batch.select("value", "timestamp").persist()
         try:
-            _write_batch(M.batch_counts(batch), f"{out}/batch_counts", batch_id)
-            _write_batch(M.sliding_counts(batch), f"{out}/sliding_counts", batch_id)
+            _window_log(spark, f"{out}/batch_counts").apply(batch_id, M.batch_counts(batch))
+            _window_log(spark, f"{out}/sliding_counts").apply(batch_id, M.sliding_counts(batch))
             running = SnapshotTable(spark, f"{out}/running_counts", RUNNING_SCHEMA).apply(batch_id, batch, _merge_running)
             if show_rows:
                 # The first rows of each output for this batch, as a console report.
                 for name in ("batch_counts", "sliding_counts"):
-                    spark.read.parquet(f"{out}/{name}/batch_id={batch_id}").show(show_rows, truncate=False)
+                    spark.read.parquet(f"{out}/{name}/updates/batch_id={batch_id}").show(show_rows, truncate=False)
                 running.show(show_rows, truncate=False)
         finally:
             batch.unpersist()
@@ -86,10 +91,7 @@ def stop_gracefully(*queries: StreamingQuery) -> None:
 
 def read_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of a windowed-count log: ``window_start, window_end, value, n``."""
-    deltas = spark.read.schema(
-        "window_start timestamp, window_end timestamp, value string, n bigint, batch_id bigint"
-    ).parquet(folder)
-    return deltas.groupBy("window_start", "window_end", "value").agg(F.sum("n").cast("bigint").alias("n"))
+    return _window_log(spark, folder).read()
 
 
 def read_running_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,15 +70,18 @@ class UpdateLog:
     proportion to its changes, not to the table.  Every ``compact_every``
     batches the current table is written to ``snapshots/v=<b>``.  Reading
     takes the newest snapshot and, per key, the row of the latest batch
-    after it.
+    after it; with ``additive`` the rows of a key are summed instead (for
+    counts that arrive in parts).
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], compact_every: int = 100):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str], compact_every: int = 100,
+                 additive: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = keys
         self.compact_every = compact_every
+        self.additive = additive
         self._snapshots = SnapshotTable(spark, f"{self.path}/snapshots", schema)
 
     def apply(self, batch_id: int, updates: DataFrame) -> None:
@@ -109,5 +112,8 @@ class UpdateLog:
         base = self._snapshots._read_version(base_version) if versions else self.spark.createDataFrame([], self.schema)
         rows = base.withColumn("batch_id", F.lit(base_version).cast("bigint")).unionByName(updates)
         others = [c for c in cols if c not in self.keys]
+        if self.additive:
+            types = dict(f.split() for f in (c.strip() for c in self.schema.split(",")))
+            return rows.groupBy(*self.keys).agg(*[F.sum(c).cast(types[c]).alias(c) for c in others]).select(*cols)
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_row"))
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in others])

@@ -156,3 +156,10 @@ def test_processing_time_counts_stop_gracefully(spark, tmp):
     assert not query.isActive
     got = {r.value: r.n for r in S.read_running_counts(spark, f"{out}/results/running_counts").collect()}
     assert got == {"a": 1, "b": 1}
+
+
+def test_additive_log_sums_parts_across_compaction(spark, tmp):
+    log = UpdateLog(spark, f"{tmp}/w", "k string, n bigint", ["k"], compact_every=2, additive=True)
+    for i, rows in enumerate([[("a", 1), (None, 2)], [("a", 3)], [("b", 1), (None, 1)], [("a", 1)]]):
+        log.apply(i, spark.createDataFrame(rows, "k string, n bigint"))
+    assert {r.k: r.n for r in log.read().collect()} == {"a": 5, "b": 1, None: 3}
