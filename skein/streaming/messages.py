@@ -32,8 +32,6 @@ from skein.streaming.sources import table_as_stream
 
 BATCH_INTERVAL = "10 seconds"
 RUNNING_SCHEMA = "value string, n bigint"
-
-
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, value string, n bigint"
 WINDOW_KEYS = ["window_start", "window_end", "value"]
 
