@@ -267,3 +267,13 @@ def test_sessionize_property(spark, rows, gap, bucket):
     expected = {(k, s, e, n) for k, ts in by_key.items() for s, e, n in brute_sessions(ts, gap)}
     df = spark.createDataFrame(rows, "k string, t bigint")
     assert {tuple(r) for r in sessionize(df, ["k"], "t", gap, bucket=bucket).collect()} == expected
+
+
+def test_millisecond_devices_are_split_as_given(spark):
+    # Made-up device reporting epoch milliseconds every 10 s: each gap is 10000 units, over the 60-unit limit.
+    ms = [("M", 1555400000000 + 10000 * i, 5, 5) for i in range(5)]
+    secs = [("S", 1555400000 + 10 * i, 5, 5 + i) for i in range(5)]
+    got = {r.imei: (r.start_time, r.end_time, r.n_points) for r in K.device_trips(points_df(spark, ms + secs)).collect()}
+    assert got == {"S": (1555400000, 1555400040, 5)}
+    daily = {r.imei for r in K.device_daily_summary(points_df(spark, ms + secs)).collect()}
+    assert daily == {"S"}
