@@ -116,3 +116,14 @@ def test_command_line_writes_records_and_quarantine(spark, tmp):
     assert [r.reason for r in spark.read.parquet(f"{tmp}/bad").collect()] == ["too_few_fields"]
     with pytest.raises(Exception):
         traffic.run_traffic_records(spark, root, f"{tmp}/records2", f"{tmp}/bad2", strict=True)
+
+
+def test_phone_forms_stay_distinct_and_long_lines_count_from_the_end(spark):
+    lines = [
+        "1\t13800000001\t10.0.0.1\t5\t6\t200",
+        "2\t+8613800000001\t10.0.0.1\t7\t8\t200",
+        # Made-up nine-field line: host, category and a junk field before the counters.
+        "3\t13800000001\t10.0.0.1\thost\tcat\tjunkjunk\t1\t2\t200",
+    ]
+    got = {r.phone: (r.up_flow, r.down_flow) for r in T.traffic_totals(T.traffic_records(log_df(spark, lines))).collect()}
+    assert got == {"13800000001": (6, 8), "+8613800000001": (7, 8)}
