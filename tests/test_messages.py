@@ -95,3 +95,10 @@ def test_hourly_sender_estimates(spark, sf01):
     est = {r.hour_start: r.n_senders_est for r in M.approx_hourly_senders(recs).collect()}
     assert est.keys() == exact.keys()
     assert all(abs(est[h] - exact[h]) <= 0.02 * exact[h] for h in exact)
+
+
+def test_hourly_top_breaks_ties_by_bytes_and_skips_nulls(spark):
+    rows = [("t", 0, i, "k", v, 10 + i) for i, v in enumerate(["b", "a", "B", "b", "a", None, None, None])]
+    rows += [("t", 0, 100, "k", "solo", 3700), ("t", 0, 100, "k", "solo", 3700)]
+    got = [(int(r.hour_start.timestamp()), r.rank, r.value, r.n) for r in M.hourly_top_messages(records(spark, rows)).collect()]
+    assert sorted(got) == [(0, 1, "a", 2), (0, 2, "b", 2), (0, 3, "B", 1), (3600, 1, "solo", 1)]
