@@ -128,3 +128,11 @@ def test_export_keeps_order_of_a_file_split_over_tasks(spark, tmp):
     parts = sorted(f for f in os.listdir(f"{dest}/{folder}") if f.startswith("part-"))
     text = "".join(open(f"{dest}/{folder}/{p}", encoding="utf-8").read() for p in parts)
     assert text == "".join(f"line {i}\n" for i in range(3000))
+
+
+def test_negate_partitions_the_files(spark, sf01):
+    chosen = {r.path for r in text.file_selection(spark, sf01).collect()}
+    rest = {r.path for r in text.file_selection(spark, sf01, negate=True).collect()}
+    files = {r.path for r in spark.read.parquet(f"{sf01}/file_entries.parquet").where("not is_dir").collect()}
+    assert chosen | rest == files and not chosen & rest
+    assert {r.path for r in text.file_selection(spark, sf01, pattern=r".*\.csv").collect()} <= rest
