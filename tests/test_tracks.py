@@ -277,3 +277,10 @@ def test_millisecond_devices_are_split_as_given(spark):
     assert got == {"S": (1555400000, 1555400040, 5)}
     daily = {r.imei for r in K.device_daily_summary(points_df(spark, ms + secs)).collect()}
     assert daily == {"S"}
+
+
+def test_points_and_quarantine_partition_the_log(spark, sf01):
+    log = spark.read.parquet(f"{sf01}/gps_log.parquet")
+    good = {(r.file_name, r.offset) for r in K.gps_points(log).collect()}
+    bad = {(r.file_name, r.offset) for r in K.gps_malformed_lines(log).collect()}
+    assert not good & bad and good | bad == {(r.file_name, r.offset) for r in log.collect()}

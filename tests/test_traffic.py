@@ -127,3 +127,10 @@ def test_phone_forms_stay_distinct_and_long_lines_count_from_the_end(spark):
     ]
     got = {r.phone: (r.up_flow, r.down_flow) for r in T.traffic_totals(T.traffic_records(log_df(spark, lines))).collect()}
     assert got == {"13800000001": (6, 8), "+8613800000001": (7, 8)}
+
+
+def test_records_and_quarantine_partition_the_log(spark, sf01):
+    log = spark.read.parquet(f"{sf01}/flow_log.parquet")
+    good = {(r.file_name, r.offset) for r in T.traffic_records(log).collect()}
+    bad = {(r.file_name, r.offset) for r in T.traffic_quarantine(log).collect()}
+    assert not good & bad and good | bad == {(r.file_name, r.offset) for r in log.collect()}
