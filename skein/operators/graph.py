@@ -82,38 +82,45 @@ def _undirected(pairs: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def convoy_groups(pairs: DataFrame) -> DataFrame:
-    """Connected components of the pair graph: ``imei, group_id, group_size``.
-
-    ``group_id`` is the smallest imei of the component.  Every round each
-    device takes the smallest label among itself and its neighbours, then
-    jumps to its label's label; rounds stop when no label changes, which
-    happens after at most as many rounds as the longest shortest path.
+def connected_components(edges: DataFrame, job: str) -> DataFrame:
+    """Connected components of ``src, dst`` links: ``node, label``, the smallest node of its component.
+
+    Nodes are values of any ordered type; links hold both ways.  Every round
+    each node takes the smallest label among itself and its neighbours, then
+    its label's own label; rounds stop when no label changes.  Labels are read
+    back as a stored table in every join, so adaptive execution can split the
+    links of a node that has very many.
     """
-    edges = materialize(_undirected(pairs), "convoy_groups")
-    labels = materialize(
-        edges.groupBy(F.col("src").alias("v")).agg(F.least(F.min("dst"), F.min("src")).alias("label")), "convoy_groups"
-    )
+    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    edges = materialize(edges.select("src", "dst").unionByName(back).distinct(), job)
+    labels = materialize(edges.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.min("src")).alias("label")), job)
     while True:
         spread = (
-            edges.join(labels.withColumnRenamed("v", "dst"), "dst")
-            .groupBy(F.col("src").alias("v"))
-            .agg(F.min("label").alias("_n"))
+            edges.join(labels.withColumnRenamed("node", "dst"), "dst")
+            .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("_near"))
         )
-        merged = labels.join(spread, "v").select("v", F.least("label", "_n").alias("label"))
-        hop = merged.select(F.col("v").alias("_l"), F.col("label").alias("_ll"))
-        jumped = materialize(
-            merged.join(hop, merged["label"] == hop["_l"], "left").select(
-                "v", F.least("label", F.coalesce("_ll", "label")).alias("label")
-            ),
-            "convoy_groups",
+        nearest = labels.join(spread, "node").select("node", F.col("label").alias("_old"), F.least("label", "_near").alias("_new"))
+        hop = labels.select(F.col("node").alias("_new"), F.col("label").alias("_hop"))
+        moved = materialize(
+            nearest.join(hop, "_new", "left")
+            .select("node", F.least("_new", "_hop").alias("label"), (F.least("_new", "_hop") != F.col("_old")).alias("_changed")),
+            job,
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "v").where(F.col("label") != F.col("_old"))
-        labels = jumped
-        if changed.isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(F.col("v").alias("imei"), F.col("label").alias("group_id"), "group_size")
+        labels = moved.select("node", "label")
+        if moved.where("_changed").isEmpty():
+            return labels
+
+
+def convoy_groups(pairs: DataFrame) -> DataFrame:
+    """Connected components of the pair graph: ``imei, group_id, group_size``.
+
+    ``group_id`` is the smallest imei of the component.  Sizes are stored
+    before they join the members, so the members of a giant convoy can be
+    split over tasks.
+    """
+    labels = connected_components(pairs.select(F.col("imei_a").alias("src"), F.col("imei_b").alias("dst")), "convoy_groups")
+    sizes = materialize(labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")), "convoy_groups")
+    return labels.join(sizes, "label").select(F.col("node").alias("imei"), F.col("label").alias("group_id"), "group_size")
 
 
 def multi_hop_companions(pairs: DataFrame, cases: DataFrame) -> DataFrame:
@@ -131,7 +138,8 @@ def multi_hop_companions(pairs: DataFrame, cases: DataFrame) -> DataFrame:
     hop = 0
     while True:
         hop += 1
-        reached = _union(levels)
+        # Links hold both ways, so a neighbour of the newest level lies in it, one level back or beyond.
+        reached = _union(levels[-2:])
         step = materialize(
             frontier.join(edges, frontier["node"] == edges["src"])
             .select("case_id", F.col("dst").alias("node"))
