@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.groups import by_meeting, linked_roots, matrix, sorted_groups, with_meetings
@@ -69,8 +69,12 @@ def _prefix_keys(signature: np.ndarray, depth: int) -> np.ndarray:
     return key
 
 
+def _row() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n_shingles, node, sketch, shallow, deep``; only the first two for documents without words."""
+    """``doc_id, row, n_shingles, node, sketch, shallow, deep``; only the first three for documents without words."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,12 +91,12 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
                         for column, key in zip(keys, found):
                             column[i] = key[j]
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].slice(words.row, len(sets)), pa.array(map(len, sets), pa.int64()), pa.array(node, pa.int64()),
+                    *(batch[c].slice(words.row, len(sets)) for c in ("doc_id", "row")), pa.array(map(len, sets), pa.int64()), pa.array(node, pa.int64()),
                     pa.array(sketch, pa.binary()), *(pa.array(k, pa.list_(pa.int64())) for k in keys),
-                ], names=["doc_id", "n_shingles", "node", "sketch", "shallow", "deep"])
+                ], names=["doc_id", "row", "n_shingles", "node", "sketch", "shallow", "deep"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        profile, "doc_id long, n_shingles long, node long, sketch binary, shallow array<long>, deep array<long>"
+    return docs.select(F.col("doc_id").cast("long"), _row().alias("row"), "text").mapInArrow(
+        profile, "doc_id long, row long, n_shingles long, node long, sketch binary, shallow array<long>, deep array<long>"
     )
 
 
@@ -177,7 +181,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     Words are runs of anything but ASCII white space, with A-Z in lower case.
     Returns one row per document: ``doc_id, n_shingles, component_id`` (the
     smallest ``doc_id`` reachable over links), ``kept`` (whether that is its
-    own) and ``node`` (a digest of its set).
+    own), ``group`` (a number of the component) and ``row`` (a hash of
+    ``doc_id`` and text).
 
     A null, empty or blank text has no shingles and is linked with nothing.
     Rows that repeat a ``doc_id`` are documents of their own; a null ``doc_id``
@@ -192,16 +197,31 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     clusters = connected_components(_candidate_links(classes, similarity), "near_duplicates")
     links = _confirmed_links(docs, classes, clusters, size, similarity)
     return profiles.join(components_of(classes, links, "near_duplicates"), "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "node"
+        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.col("label").alias("group"), "row",
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
 
 
 def components_of(classes: DataFrame, links: DataFrame, job: str) -> DataFrame:
-    """``node, component_id``: the smallest ``first`` among the classes linked with each."""
+    """``node, label, component_id``: the smallest ``first`` among the classes linked with each, which share a label."""
     labels = connected_components(links, job)
     labelled = classes.select("node", "first").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = materialize(labelled.groupBy("label").agg(F.min("first").alias("component_id")), job)
-    return materialize(labelled.join(smallest, "label").select("node", "component_id"), job)
+    return materialize(labelled.join(smallest, "label").select("node", "label", "component_id"), job)
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns: the one with the smallest ``doc_id``.
+
+    Documents without words are no duplicates and all stay.  Of rows that are
+    equal in ``doc_id`` and text, one stays.
+    """
+    found = near_duplicates(docs, size, similarity).where("group is not null")
+    smallest = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    chosen = materialize(found.groupBy("group").agg(F.min(smallest).alias("_first")).select(F.col("_first.row").alias("_row")), "near_duplicates")
+    blank = ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    kept = docs.where(~blank).withColumn("_row", _row()).join(chosen, "_row").dropDuplicates(["_row"])
+    return kept.drop("_row").unionByName(docs.where(blank))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

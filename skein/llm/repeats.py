@@ -159,57 +159,60 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove words inside passages of ``window`` or more words that a document with a smaller ``doc_id`` holds too.
 
     Words are runs of anything but ASCII white space.  Passages are judged on
-    the given texts, not on what is left of them.  Returns ``doc_id, text``
-    (without the removed words and the white space behind them), ``n_words``
-    and ``n_removed``; other columns are ignored.
+    the given texts, not on what is left of them.  Returns all rows and columns
+    of ``docs`` with ``text`` lacking the removed words and the white space
+    behind them, and ``n_words`` and ``n_removed``, which replace columns of
+    these names.
 
     A null text stays null, and one shorter than ``window`` words stays as it
     is.  Rows that repeat a ``doc_id`` never remove each other's words; rows
     with a null ``doc_id`` stay as they are.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    profiles = materialize(_profiles(docs.where("doc_id is not null"), window), "repeats")
+    docs = docs.drop("n_words", "n_removed")
+    others = docs.columns
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    profiles = materialize(_profiles(texts, window), "repeats")
     copies = materialize(profiles.groupBy("text_hash").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("_n")), "repeats")
     firsts = profiles.join(copies, "text_hash").where("doc_id = first").select("doc_id", "text_hash", "symbols")
-    windows = materialize(_shared_windows(docs, firsts, window), "repeats")
+    windows = materialize(_shared_windows(texts, firsts, window), "repeats")
     earliest = materialize(
         windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("_last")).where("first < _last").drop("_last"), "repeats"
     )
-    repeated = windows.join(earliest, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_list("window").alias("windows"))
+    repeated = windows.join(earliest, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_list("window").alias("_windows"))
     copied = (
         profiles.select("doc_id", "text_hash").join(copies.where("_n > 1"), "text_hash").where("doc_id > first")
-        .groupBy("doc_id").agg(F.collect_set("text_hash").alias("copied"))
+        .groupBy("doc_id").agg(F.collect_set("text_hash").alias("_copied"))
     )
+    marks = materialize(repeated.join(copied, "doc_id", "full"), "repeats").withColumnRenamed("doc_id", "_id")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_slices(batch["text"]):
                 rows = batch.slice(words.row, len(words))
                 n_removed = np.zeros(len(words), dtype=np.int64)
-                texts = rows["text"].to_pylist()
+                left = rows["text"].to_pylist()
                 digest = signed(sequence_hashes(words.hashes, words.first[:-1], words.first[1:]))
                 for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
                     gone = np.zeros(b - a, dtype=bool)
-                    if b - a >= window and rows["copied"][i].is_valid and digest[i] in rows["copied"][i].as_py():
+                    if b - a >= window and rows["_copied"][i].is_valid and digest[i] in rows["_copied"][i].as_py():
                         gone[:] = True
-                    elif b - a >= window and rows["windows"][i].is_valid:
-                        start = np.arange(a, b - window + 1)
-                        hashes = signed(sequence_hashes(words.hashes[a:b], start - a, start - a + window))
-                        hit = np.isin(hashes, rows["windows"][i].values.to_numpy())
-                        edge = np.zeros(b - a + 1, dtype=np.int64)
-                        edge[:-window] += hit
-                        edge[window:] -= hit
-                        gone = np.cumsum(edge[:-1]) > 0
+                    elif b - a >= window and rows["_windows"][i].is_valid:
+                        start = np.arange(b - a - window + 1)
+                        hashes = signed(sequence_hashes(words.hashes[a:b], start, start + window))
+                        change = np.zeros(b - a + 1, dtype=np.int64)
+                        hit = np.isin(hashes, rows["_windows"][i].values.to_numpy())
+                        change[: len(hit)] += hit
+                        change[window:] -= hit
+                        gone = np.cumsum(change[:-1]) > 0
                     n_removed[i] = gone.sum()
                     if n_removed[i]:
-                        texts[i] = _without(words, i, a + np.flatnonzero(gone))
-                yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], pa.array(texts, pa.string()), pa.array(np.diff(words.first)), pa.array(n_removed)],
-                    names=["doc_id", "text", "n_words", "n_removed"],
-                )
+                        left[i] = _without(words, i, a + np.flatnonzero(gone))
+                columns = [pa.array(left, pa.string()) if c == "text" else rows[c] for c in others]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(words.first)), pa.array(n_removed)], names=names)
 
-    marked = docs.join(repeated, "doc_id", "left").join(copied, "doc_id", "left")
-    return marked.select("doc_id", "text", "windows", "copied").mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long")
+    names = [*others, "n_words", "n_removed"]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", n_words long, n_removed long"
+    return docs.join(marks, docs["doc_id"] == marks["_id"], "left").drop("_id").mapInArrow(remove, schema)
 
 
 def _without(words: Words, doc: int, gone: np.ndarray) -> str:
