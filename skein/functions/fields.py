@@ -100,8 +100,10 @@ def _or_fail(value: Column, message: str) -> Column:
 
 
 def checked_sum(c: Column | str) -> Column:
-    """Sum of non-null bigints that raises on 64-bit overflow, whatever the ANSI setting."""
-    return _or_fail(F.try_sum(_col(c)), "sum beyond signed 64 bits")
+    """Sum of bigints that raises if the total lies beyond 64 bits, whatever the order of rows and the ANSI setting."""
+    total = F.sum(_col(c).cast("decimal(19,0)"))
+    fits = total.between(F.lit(-(2**63)), F.lit(2**63 - 1))
+    return F.when(~fits, F.raise_error(F.lit("sum beyond signed 64 bits"))).otherwise(total.try_cast("bigint"))
 
 
 def checked_add(a: Column | str, b: Column | str) -> Column:

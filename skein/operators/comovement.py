@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from skein.functions.fields import floor_div
 from skein.operators.sessions import sessionize
 from skein.operators.tracks import MIN_DURATION, RIDE_GAP, positions
+from skein.session import materialize
 
 #: Seconds after midnight UTC at which a ride day starts.
 DAY_CUTOVER = 10800
@@ -107,7 +108,7 @@ def near_target(candidates: DataFrame, targets: DataFrame, max_dist: int = NEAR_
     joined = candidates.join(track, ["case_id", "time"])
     dlat = F.try_subtract(F.col("lat"), F.col("target_lat"))
     dlon = F.try_subtract(F.col("lon"), F.col("target_lon"))
-    close = (F.abs(dlat) <= F.lit(max_dist)) & (F.abs(dlon) <= F.lit(max_dist))
+    close = dlat.between(-max_dist, max_dist) & dlon.between(-max_dist, max_dist)
     return (
         joined.where(F.coalesce(close, F.lit(False)))
         .withColumn("dist2", dlat * dlat + dlon * dlon)
@@ -139,13 +140,14 @@ def companion_devices(segments: DataFrame) -> DataFrame:
 class CompanionSearch:
     """The stages of one companion search over parsed points and watch cases.
 
-    Each stage is a lazily built DataFrame; the target points are shared by
-    the ride periods and the position match.
+    The target points and their ride periods are stored first: Spark then
+    knows their size and, where they are small, joins them to the point log
+    without shuffling it.  The later stages are lazily built DataFrames.
     """
 
     def __init__(self, points: DataFrame, cases: DataFrame):
-        self.targets = case_target_points(points, cases)
-        self.periods = ride_periods(self.targets)
+        self.targets = materialize(case_target_points(points, cases), "companion_search")
+        self.periods = materialize(ride_periods(self.targets), "companion_search")
         self.candidates = points_in_rides(points, self.periods)
         self.near = near_target(self.candidates, self.targets)
         self.segments = co_travel_segments(self.near)

@@ -60,7 +60,7 @@ def co_travel_pairs(points: DataFrame, max_dist: int = CO_TRAVEL_DIST, min_share
     joined = probe.join(build, ["time", "_klat", "_klon"])
     dlat = F.try_subtract(F.col("_alat"), F.col("_blat"))
     dlon = F.try_subtract(F.col("_alon"), F.col("_blon"))
-    close = (F.abs(dlat) <= F.lit(max_dist)) & (F.abs(dlon) <= F.lit(max_dist))
+    close = dlat.between(-max_dist, max_dist) & dlon.between(-max_dist, max_dist)
     once = (F.col("_a") != F.col("_b")) & (~F.col("_same") | (F.col("_a") < F.col("_b")))
     hits = (
         joined.where(once & F.coalesce(close, F.lit(False)))

@@ -159,7 +159,7 @@ def hourly_top_messages(records: DataFrame, k: int = 3) -> DataFrame:
 def message_heavy_hitters(records: DataFrame, share: float = 0.01) -> DataFrame:
     """Values carried by at least ``share`` of the distinct non-null records: ``value, n_est``.
 
-    Replays are removed first; the counts then come from bounded Misra-Gries
+    Replays are removed first; the counts then come from bounded
     summaries (:mod:`skein.operators.sketches`).
     """
     values = distinct_records(records).where(F.col("value").isNotNull()).select("value")

@@ -1,87 +1,44 @@
-"""Frequent items in one bounded-memory pass (Misra-Gries summaries).
-
-Each task keeps at most ``k`` counters.  Items arrive in Arrow batches; a
-batch's exact counts are added to the counters, and whenever more than
-``k`` remain, the ``(k+1)``-th largest counter is subtracted from all and
-the non-positive ones are dropped.  This is the mergeable summary of Misra
-and Gries (as analysed by Agarwal et al., 2012): a counter undercounts its
-item by at most ``N_task / (k + 1)``, and any item not kept occurs at most
-that often.  Summaries of all tasks are summed by one ``groupBy``, so the
-merged undercount is at most ``N / (k + 1)`` for the whole input.
-
-With ``k + 1 >= 1 / (share * rel_error)`` an item's true count ``n`` lies in
-``[c, c + w]`` with ``w <= share * rel_error * N``; reporting items whose
-upper bound reaches ``share * N`` returns every item with ``n >= share * N``
-and none below ``share * (1 - rel_error) * N``, and the midpoint estimate
-``c + w / 2`` is within ``rel_error / (2 * (1 - rel_error))`` of ``n``.
-Memory per task is ``k`` counters plus a buffer of up to ``k`` batch
-counts, whatever the input size, and only ``k`` rows per task are shuffled.
-"""
+"""Frequent items and distinct counts from mergeable sketches of bounded size."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY_SCHEMA = "item string, c long, is_total boolean"
+#: Groups of tasks whose frequent-item sketches are merged first, so that no task merges all of them.
+MERGE_GROUPS = 32
 
 
 def capacity(share: float, rel_error: float) -> int:
-    """Counters per task for reporting items of at least ``share`` with relative error ``rel_error``."""
-    return math.ceil(1.0 / (share * rel_error))
-
-
-def _summarize(k: int):
-    # Everything the tasks run is defined in here, so it is shipped with the
-    # task and the workers need no copy of this package.
-    def reduce(counters: pd.Series) -> pd.Series:
-        # Keep at most k counters: subtract the (k+1)-th largest and drop what is left at zero or below.
-        if len(counters) <= k:
-            return counters
-        cut = counters.nlargest(k + 1).iloc[-1]
-        return counters[counters > cut] - cut
+    """Items that a sketch tracks to report those of at least ``share`` with relative error ``rel_error``.
 
-    def run(batches):
-        counters = pd.Series(dtype="int64")
-        pending: list[pd.Series] = []
-        buffered = 0
-        total = 0
-        for pdf in batches:
-            counts = pdf["item"].value_counts()
-            total += len(pdf)
-            pending.append(counts)
-            buffered += len(counts)
-            if buffered > k:
-                counters = reduce(pd.concat([counters, *pending]).groupby(level=0).sum())
-                pending, buffered = [], 0
-        if pending:
-            counters = reduce(pd.concat([counters, *pending]).groupby(level=0).sum())
-        yield pd.DataFrame({"item": counters.index.astype(object), "c": counters.to_numpy(dtype="int64"), "is_total": False})
-        yield pd.DataFrame({"item": [None], "c": [total], "is_total": [True]})
-
-    return run
+    A frequent-items sketch with ``m`` counters is off by at most ``3.5 / m``
+    of all rows, and tracks as many items as three quarters of its counters.
+    """
+    return math.ceil(0.75 * 3.5 / (share * rel_error))
 
 
 def frequent_items(items: DataFrame, item: str, share: float, rel_error: float = 0.02,
                    out: str = "n_est") -> DataFrame:
     """Items of column ``item`` (non-null) making up at least ``share`` of the rows: ``item, out``.
 
-    ``out`` estimates each count within ``rel_error``, relative.
+    ``out`` estimates each count within ``rel_error``, relative.  One pass
+    counts the rows and fills the sketches.
     """
-    k = capacity(share, rel_error)
-    summaries = items.select(F.col(item).cast("string").alias("item")).mapInPandas(_summarize(k), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("is_total", "item").agg(F.sum("c").alias("c"))
-    total = merged.where(F.col("is_total")).select(F.col("c").alias("_n"))
-    width = F.col("_n") / F.lit(k + 1)
-    # ``total`` is a single row, so the product with it adds one column.
-    return (
-        merged.where(~F.col("is_total"))
-        .crossJoin(F.broadcast(total))
-        .where(F.col("c") + width >= F.lit(share) * F.col("_n"))
-        .select(F.col("item").alias(item), (F.col("c") + width / 2).cast("double").alias(out))
+    tracked = capacity(share, rel_error)
+    sketches = items.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("_group")).agg(
+        F.call_function("approx_top_k_accumulate", F.col(item).cast("string"), F.lit(tracked)).alias("_sketch"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    merged = sketches.agg(
+        F.call_function("approx_top_k_combine", "_sketch", F.lit(tracked)).alias("_sketch"), F.sum("_n").alias("_n")
+    )
+    most = math.ceil(1 / (share * (1 - rel_error)))
+    found = merged.where("_n > 0").select("_n", F.inline(F.call_function("approx_top_k_estimate", "_sketch", F.lit(most))))
+    return found.where(F.col("count") >= F.lit(share) * F.col("_n")).select(
+        F.col("item").alias(item), F.col("count").cast("double").alias(out)
     )
 
 
@@ -98,8 +55,10 @@ def distinct_counts(rows: DataFrame, keys: list[str], item: str, out: str, lg_k:
     network per group stay fixed whatever the number of items.  Small groups
     stay in the sketch's list mode, which counts them exactly up to rare
     26-bit hash collisions; large ones get a relative standard error of
-    ``1.04 / sqrt(2**lg_k)``.
+    ``1.04 / sqrt(2**lg_k)``.  Nulls are not counted.
     """
+    # The sketch skips empty strings, so every item gets a character in front.
+    marked = F.concat(F.lit("."), F.col(item).cast("string"))
     return rows.groupBy(*keys).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(item, lg_k)).cast("double").alias(out)
+        F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_k)).cast("double").alias(out)
     )

@@ -127,13 +127,10 @@ def device_trips(points: DataFrame, gap: int = RIDE_GAP, min_duration: int = MIN
 
     A trip ends at a reporting gap over ``gap``; trips shorter than
     ``min_duration`` are dropped.  Times are used as given, whatever their unit.
-    ``path_length`` is in coordinate units, rounded to 0.001.
+    ``path_length`` is the sum of distances in coordinate units.
     """
     trips = sessionize(positions(points), ["imei"], "time", gap, bucket, position=("lat", "lon"))
-    # Rounded to a thousandth of a coordinate unit, so the summation order cannot show.
-    return trips.where(F.col("end_time") - F.col("start_time") >= F.lit(min_duration)).withColumn(
-        "path_length", F.round("path_length", 3)
-    )
+    return trips.where(F.col("end_time") - F.col("start_time") >= F.lit(min_duration))
 
 
 def _plausible(points: DataFrame) -> DataFrame:
@@ -206,7 +203,7 @@ def late_gps_points(points: DataFrame) -> DataFrame:
         "imei",
         "time",
         epoch_day("time").alias("point_day"),
-        F.to_date(date_folder("file_name")).alias("file_day"),
+        date_folder("file_name").try_cast("date").alias("file_day"),
     )
     return dated.withColumn("days_late", F.datediff("file_day", "point_day")).where(F.col("days_late") >= 1)
 
@@ -312,7 +309,7 @@ DEVICE_TRIPS_SQL = f"""
         SELECT *, sum(brk) OVER (PARTITION BY imei ORDER BY time ROWS UNBOUNDED PRECEDING) AS sid FROM b
     )
     SELECT imei, min(time) AS start_time, max(time) AS end_time, CAST(count(*) AS BIGINT) AS n_points,
-           round(coalesce(sum(CASE WHEN brk = 1 THEN 0 ELSE step END), 0), 3) AS path_length
+           coalesce(sum(CASE WHEN brk = 1 THEN 0 ELSE step END), 0) AS path_length
     FROM s GROUP BY imei, sid HAVING max(time) - min(time) >= 30
 """
 

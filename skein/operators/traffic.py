@@ -133,7 +133,7 @@ def late_traffic_records(records: DataFrame) -> DataFrame:
         "offset",
         "phone",
         record_day().alias("record_day"),
-        F.to_date(date_folder("file_name")).alias("file_day"),
+        date_folder("file_name").try_cast("date").alias("file_day"),
     )
     return dated.withColumn("days_late", F.datediff("file_day", "record_day")).where(F.col("days_late") >= 1)
 

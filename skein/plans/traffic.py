@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.functions.fields import date_folder
+from skein.functions.fields import checked_add, checked_sum, date_folder
 from skein.operators import traffic as T
 from skein.plans.store import BatchStore
 from skein.session import scratch_dir
@@ -93,9 +93,9 @@ def approx_daily_phones(spark: SparkSession, root: str) -> DataFrame:
 def _merge_totals(current: DataFrame, batch: DataFrame) -> DataFrame:
     cols = ["phone", "up_flow", "down_flow", "last_batch"]
     both = current.select(*cols).unionByName(batch.select(*cols))
-    merged = T.totals(both, "phone")
-    last = both.groupBy("phone").agg(F.max("last_batch").alias("last_batch"))
-    return merged.join(last, "phone").select("phone", "up_flow", "down_flow", "sum_flow", "last_batch")
+    return both.groupBy("phone").agg(
+        checked_sum("up_flow").alias("up_flow"), checked_sum("down_flow").alias("down_flow"), F.max("last_batch").alias("last_batch")
+    ).select("phone", "up_flow", "down_flow", checked_add("up_flow", "down_flow").alias("sum_flow"), "last_batch")
 
 
 def _batch_of(file_name: str = "file_name"):
@@ -103,18 +103,6 @@ def _batch_of(file_name: str = "file_name"):
     return F.coalesce(date_folder(file_name), F.lit(""))
 
 
-def merge_traffic_batch(store: BatchStore, batch_id: str, lines: DataFrame) -> bool:
-    """Merge one delivery batch of log lines into ``store``; its malformed lines go to the store's quarantine.
-
-    A batch already merged is a no-op.
-    """
-    if store.has(batch_id):
-        return False
-    T.traffic_quarantine(lines).write.mode("overwrite").parquet(f"{store.path}/_quarantine/batch={batch_id}")
-    totals = T.traffic_totals(T.traffic_records(lines, keep=())).withColumn("last_batch", F.lit(batch_id))
-    return store.merge(batch_id, totals, _merge_totals)
-
-
 def traffic_totals_upsert(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Stored per-phone totals kept current by merging each delivery day's files once.
 

@@ -56,6 +56,7 @@ def table_stream(spark: SparkSession, folder: str, schema, glob: str | None = No
 
 
 def table_as_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table ``<root>/<name>.parquet`` streamed from its folder."""
+    """A stored table ``<root>/<name>.parquet`` as a stream, whether it is one file or a folder of part files."""
     schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    return table_stream(spark, root, schema, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
+    # A file stream takes a single file only through a pattern; this one matches the table's own path alone.
+    return table_stream(spark, f"{root.rstrip('/')}/{name}.parque[t]", schema, max_files_per_trigger=max_files_per_trigger)

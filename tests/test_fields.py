@@ -72,3 +72,17 @@ def test_totals_do_not_depend_on_partitioning(spark, sf01):
     one = {tuple(r) for r in T.traffic_totals(T.traffic_records(log, keep=())).collect()}
     many = {tuple(r) for r in T.traffic_totals(T.traffic_records(log.repartition(11), keep=())).collect()}
     assert one == many
+
+
+def test_totals_fail_only_beyond_64_bits_in_any_order(spark):
+    import itertools
+
+    import pytest
+    from pyspark.sql import functions as F
+    from skein.functions.fields import checked_sum
+
+    for values in itertools.permutations([2**63 - 1, 1, -1]):
+        rows = spark.createDataFrame([(v,) for v in values], "v long").coalesce(1)
+        assert rows.agg(checked_sum("v")).first()[0] == 2**63 - 1
+    with pytest.raises(Exception, match="beyond signed 64 bits"):
+        spark.range(2).select(F.lit(2**63 - 1).alias("v")).agg(checked_sum("v")).collect()

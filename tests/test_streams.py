@@ -163,3 +163,13 @@ def test_additive_log_sums_parts_across_compaction(spark, tmp):
     for i, rows in enumerate([[("a", 1), (None, 2)], [("a", 3)], [("b", 1), (None, 1)], [("a", 1)]]):
         log.apply(i, spark.createDataFrame(rows, "k string, n bigint"))
     assert {r.k: r.n for r in log.read().collect()} == {"a": 5, "b": 1, None: 3}
+
+
+def test_tables_stored_as_folders_stream_like_single_files(spark, sf01, tmp):
+    from skein.streaming import files as watched
+
+    for name in ("corpus_lines", "gps_log"):
+        spark.read.parquet(f"{sf01}/{name}.parquet").repartition(3).write.parquet(f"{tmp}/{name}.parquet")
+    for job in (watched.word_count_stream, watched.latest_device_positions):
+        one, many = job(spark, sf01), job(spark, tmp)
+        assert one.count() > 0 and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()

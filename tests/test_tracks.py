@@ -284,3 +284,16 @@ def test_points_and_quarantine_partition_the_log(spark, sf01):
     good = {(r.file_name, r.offset) for r in K.gps_points(log).collect()}
     bad = {(r.file_name, r.offset) for r in K.gps_malformed_lines(log).collect()}
     assert not good & bad and good | bad == {(r.file_name, r.offset) for r in log.collect()}
+
+
+def test_extreme_coordinates_are_no_companions(spark):
+    from skein.operators import comovement
+
+    candidates = spark.createDataFrame([(1, "f", 0, "a", 5, -(2**63), 0), (1, "f", 1, "b", 5, 60, 80)], "case_id long, file_name string, offset long, imei string, time long, lat long, lon long")
+    targets = spark.createDataFrame([(1, "t", 5, 0, 0)], "case_id long, target_imei string, time long, lat long, lon long")
+    assert [(r.imei, r.dist2) for r in comovement.near_target(candidates, targets).collect()] == [("b", 10000)]
+
+
+def test_points_of_impossible_date_folders_are_not_late(spark):
+    points = spark.createDataFrame([("gps/2026-02-30/a.log", 0, "a", 1772500000), ("gps/2026-03-20/a.log", 1, "a", 1772500000)], "file_name string, offset long, imei string, time long")
+    assert [r.offset for r in K.late_gps_points(points).collect()] == [1]

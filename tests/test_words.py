@@ -133,17 +133,17 @@ def test_word_count_sink_is_ordered_and_refuses_existing(spark, sf01, tmp):
         text.run_word_count(spark, sf01, out)
 
 
-def test_misra_gries_bounds_with_small_capacity(spark):
+def test_frequent_items_keep_their_bounds_in_small_sketches(spark):
     from skein.operators.sketches import capacity, frequent_items
 
     # Skewed made-up items: a few heavy ones over a long tail, spread over several tasks.
-    rows = [("hot",)] * 3000 + [("warm",)] * 400 + [("mild",)] * 120 + [(f"t{i}",) for i in range(6000)]
+    rows = [("hot",)] * 3000 + [("warm",)] * 400 + [("mild",)] * 120 + [("",)] * 200 + [(f"t{i}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "w string").repartition(5)
     total = len(rows)
     share, rel = 0.01, 0.2
-    assert capacity(share, rel) == 500
+    assert capacity(share, rel) < 2000
     got = {r.w: r.n_est for r in frequent_items(df, "w", share, rel_error=rel).collect()}
-    exact = {"hot": 3000, "warm": 400, "mild": 120}
+    exact = {"hot": 3000, "warm": 400, "mild": 120, "": 200}
     assert set(got) >= {w for w, n in exact.items() if n >= share * total}
     assert all(exact.get(w, 1) >= share * (1 - rel) * total for w in got)
     assert all(abs(got[w] - exact[w]) <= rel * exact[w] for w in got)
@@ -176,3 +176,10 @@ def test_unrecorded_versions_are_recomputed_identically(spark, tmp):
 
 def lines_counts(spark, lines, batch):
     return W.word_count(lines_df(spark, lines)).withColumn("last_batch", F.lit(batch))
+
+
+def test_distinct_estimates_count_the_empty_string(spark):
+    from skein.operators.sketches import distinct_counts
+
+    rows = spark.createDataFrame([("a", ""), ("b", ""), ("b", "x"), ("c", None)], "k string, v string")
+    assert {(r.k, r.n) for r in distinct_counts(rows, ["k"], "v", "n").collect()} == {("a", 1.0), ("b", 2.0), ("c", 0.0)}
