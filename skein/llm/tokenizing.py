@@ -14,7 +14,7 @@ import unicodedata
 import regex
 
 #: Pieces whose ids one task remembers before it starts afresh.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 
 # The split patterns of the two public vocabularies.  ``\s`` is written out as
 # the White_Space property, which is what it means to the tokenizer libraries.
