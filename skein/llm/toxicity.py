@@ -15,6 +15,7 @@ logistic function fitted on the same documents.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,9 +42,10 @@ MODEL_FEATURES = 50_000
 #: Labelled toxic documents that must hold a beginning before it counts.
 LEAST_DOCUMENTS = 3
 
-_SPACED = regex.compile(r"(?<!\S)\p{L}(?:[ .\-_*]{1,2}[\p{L}\d@$!|+]){2,}(?!\S)")
+_SPACED = re.compile(r"(?<!\S)[^\W\d_][ .\-_*]{1,2}[\w@$!|+](?:[ .\-_*]{1,2}[\w@$!|+])+(?!\S)")
 _SEPARATOR = regex.compile(r"[ .\-_*]")
 _EDGES = regex.compile(r"^[^\p{L}\d@$!|]+|[^\p{L}\d@$]+$")
+_TRIPLED = re.compile(r"(.)\1\1")
 _DISGUISED = regex.compile(r"[^\p{L}\p{M}'’]|(.)\1\1|^[^\p{L}]")
 
 
@@ -64,7 +66,7 @@ class CharacterModel:
             after: dict[tuple[int, int, str], tuple[float, str]] = {}
             for (a, b, last), (score, word) in best.items():
                 options = [((b, letter_class(c), c), score + cost + float(self.log[a, b, letter_class(c)]), word + c) for c, cost in readings]
-                if not character.isalpha():
+                if not character.isalnum():
                     options.append(((a, b, last), score + DROPPED, word))
                 elif character == last:
                     options.append(((a, b, last), score + REPEATED, word))
@@ -76,14 +78,17 @@ class CharacterModel:
 
 
 def plain_words(text: str, characters: CharacterModel) -> Iterator[str]:
-    """The words of a lower-case text in plain spelling; ordinary words as they are, without signs at their ends."""
-    for word in text.split():
+    """The different words of a lower-case text in plain spelling; ordinary words as they are, without signs at their ends."""
+    for word in set(text.split()):
         yield plain_word(word, characters)
     for spaced in _SPACED.findall(text):
         yield characters.restore(_SEPARATOR.sub("", spaced)[:64])
 
 
 def plain_word(word: str, characters: CharacterModel) -> str:
+    core = word.strip(".,;:?")
+    if core.isalpha() and not _TRIPLED.search(core):
+        return core
     core = _EDGES.sub("", word)
     # Tokens of over 40 characters are links, keys and the like, not disguised words.
     return characters.restore(core) if core and len(core) <= 40 and _DISGUISED.search(core) else core
@@ -91,7 +96,7 @@ def plain_word(word: str, characters: CharacterModel) -> str:
 
 def beginnings(word: str) -> list[str]:
     """What a word is looked up by: its beginnings of three to eight letters, and itself with an end mark."""
-    return [word[:n] for n in range(3, min(8, len(word)) + 1)] + ([word + "$"] if len(word) > 1 else [])
+    return [word[:n] for n in range(3, min(8, len(word)) + 1)] + ([word + "$"] if len(word) > 2 else [])
 
 
 class ToxicityModel:
@@ -99,24 +104,28 @@ class ToxicityModel:
 
     def __init__(self, characters: CharacterModel, weights: dict[str, float]):
         self.characters, self.weights = characters, weights
+        self.starts = {b[:3] for b in weights}
         self.logistic = np.array([0.0, 1.0, 0.0])
         self.seen: dict[str, tuple[float, str]] = {}
 
     def _word(self, word: str) -> tuple[float, str]:
         plain = plain_word(word, self.characters)
+        if plain[:3] not in self.starts:
+            return 0.0, ""
         return max(((self.weights.get(b, 0.0), b) for b in beginnings(plain)), default=(0.0, ""))
 
     def evidence(self, text: str | None) -> tuple[float, float]:
         """The weight of the strongest word beginning in a text, and the sum of the next four different ones."""
-        words = (text or "").lower().split()
-        new = set(words).difference(self.seen)
+        text = (text or "").lower()
+        words = set(text.split())
+        new = words.difference(self.seen)
         if new:
             if len(self.seen) > REMEMBERED_PIECES:
                 self.seen.clear()
-                new = set(words)
+                new = words
             self.seen.update((w, self._word(w)) for w in new)
         found = {b: w for w, b in map(self.seen.__getitem__, words) if w > 0}
-        for spaced in _SPACED.findall((text or "").lower()):
+        for spaced in _SPACED.findall(text):
             weight, beginning = self._word(self.characters.restore(_SEPARATOR.sub("", spaced)[:64]))
             found |= {beginning: weight} if weight > 0 else {}
         strongest = sorted(found.values(), reverse=True)[:5]
