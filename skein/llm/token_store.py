@@ -118,17 +118,16 @@ def decode_block(
     return out[first - begin :]
 
 
-def _blocks(rows: Iterator[pa.RecordBatch], table: FrequencyTable) -> Iterator[pa.RecordBatch]:
+def _blocks(rows: Iterator[pa.RecordBatch], table: FrequencyTable, kind: np.dtype) -> Iterator[pa.RecordBatch]:
     part, block, before = TaskContext.get().partitionId(), 0, 0
     docs: list[int | None] = []
     parts: list[bytes] = []
 
     def closed() -> pa.RecordBatch:
         nonlocal block, before
-        data = b"".join(parts)
-        coded = encode_block(np.frombuffer(data, dtype="<u4"), table)
-        row = (part, block, before, list(docs), [len(p) // 4 for p in parts], *coded, zlib.crc32(data))
-        block, before = block + 1, before + len(data) // 4
+        ids = np.frombuffer(b"".join(parts), dtype=kind).astype("<u4")
+        row = (part, block, before, list(docs), [len(p) // kind.itemsize for p in parts], *encode_block(ids, table), zlib.crc32(ids.tobytes()))
+        block, before = block + 1, before + len(ids)
         docs.clear()
         parts.clear()
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, BLOCK_SCHEMA)], schema=BLOCK_SCHEMA)
@@ -138,7 +137,7 @@ def _blocks(rows: Iterator[pa.RecordBatch], table: FrequencyTable) -> Iterator[p
         for doc_id, ids in zip(batch["doc_id"], batch["ids"]):
             docs.append(doc_id.as_py())
             parts.append(ids.as_py())
-            size += len(parts[-1]) // 4
+            size += len(parts[-1]) // kind.itemsize
             if size >= BLOCK_TOKENS:
                 yield closed()
                 size = 0
@@ -155,20 +154,22 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     alone; other columns are ignored; an empty table gives an empty store.
     """
     spark = docs.sparkSession
+    # Two bytes an id on the way to the store, where the vocabulary allows it.
+    kind = np.dtype("<u2" if max(Encoder(tokenizer, lower_case_words=False).size, end_id + 1) <= 1 << 16 else "<u4")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = Encoder(tokenizer, lower_case_words=False), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 some = batch.slice(start, 512)
-                ids = pa.array([encoder.encode(t.as_py()) + end for t in some["text"]], pa.binary())
+                ids = pa.array([np.frombuffer(encoder.encode(t.as_py()) + end, dtype="<u4").astype(kind).tobytes() for t in some["text"]], pa.binary())
                 yield pa.RecordBatch.from_arrays([some["doc_id"], ids], names=["doc_id", "ids"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, dtype=np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids.as_py(), dtype="<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(ids.as_py(), dtype=kind), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         seen = np.flatnonzero(total)
@@ -188,7 +189,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         .repartitionByRange(parts, "doc_id", "_row").sortWithinPartitions("doc_id", "_row")
     )
     ordered.select("doc_id", "ids").mapInArrow(
-        lambda rows: _blocks(rows, table.value),
+        lambda rows: _blocks(rows, table.value, kind),
         "part long, block long, before long, doc_ids array<long>, doc_tokens array<long>, states binary, words binary,"
         " checkpoints binary, crc32 long",
     ).write.parquet(f"{path}/blocks")

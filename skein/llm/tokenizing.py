@@ -14,7 +14,7 @@ import unicodedata
 import regex
 
 #: Pieces whose ids one task remembers before it starts afresh.
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 300_000
 
 # The split patterns of the two public vocabularies.  ``\s`` is written out as
 # the White_Space property, which is what it means to the tokenizer libraries.
@@ -54,6 +54,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self.size = self._tokenizer.get_vocab_size()
         self._merge = self._tokenizer.model.tokenize
         self._normalize = _normalized if lower_case_words else None
         self._split = regex.compile(WORD_PATTERN if lower_case_words else BYTE_LEVEL_PATTERN).findall
