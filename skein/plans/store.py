@@ -1,81 +1,80 @@
 """A keyed table kept current by merging batches, each batch at most once.
 
-The table lives in a folder as numbered versions, ``v=<n>``, plus a ledger of
-merged batches, ``_batches``.  Merging batch ``b`` reads the latest version,
-combines it with the batch in one distributed job, writes version ``n + 1``
-and only then records ``b`` in the ledger.  A batch already in the ledger is
-skipped, so re-running a batch changes nothing, and a job stopped halfway
-leaves an unrecorded version that the next run writes again.
+Merging writes only the rows of the new batches, into a folder of their own,
+and then records the batches in a ledger.  Reading combines the recorded rows
+by key, so a merge costs what its batches cost, not what the table does.  Every
+``compact_every`` merges the combined table is stored too, and later reads
+start from it.
 
-The ledger holds one small row per merged batch; it is read once when the
-store is opened and then kept up to date in memory by the single writer.
-Ledger rows may be written for several merges at once (:meth:`commit`):
-version numbers follow the ledger, so versions written after the last
-recorded one are simply recomputed, identically, by the next run.
+Batches in the ledger are never merged again.  A job stopped before it reached
+the ledger leaves a folder that no reader looks at; the next run writes its
+batches anew.  There is one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
 class BatchStore:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    """``combine`` turns rows of several batches into one row for each key."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, combine: Callable[[DataFrame], DataFrame],
+                 compact_every: int = 30):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.combine = combine
+        self.compact_every = compact_every
         try:
-            rows = spark.read.parquet(self._ledger).collect()
+            rows = spark.read.parquet(f"{self.path}/ledger").collect()
         except AnalysisException:
             rows = []
-        self._merged = {r.batch_id: r.version for r in rows}
-        self._unrecorded: list[tuple[str, int]] = []
-
-    @property
-    def _ledger(self) -> str:
-        return f"{self.path}/_batches"
+        # One small row per batch; a row without a batch is a compacted table.
+        self._entries = [(r.position, r.batch_id, r.folder) for r in rows]
 
-    def merged_batches(self) -> dict[str, int]:
-        """Merged batch ids and the version each produced."""
-        return dict(self._merged)
+    def has(self, batch_id: str) -> bool:
+        return any(b == batch_id for _, b, _ in self._entries)
 
-    def version(self) -> int:
-        """The newest version number; 0 before the first merge."""
-        return max(self._merged.values(), default=0)
+    def _current(self) -> dict[int, str]:
+        """Folders by position: the newest compacted table and all rows after it."""
+        start = max((p for p, b, _ in self._entries if b is None), default=0)
+        return {p: f for p, _, f in self._entries if p >= start}
 
     def read(self) -> DataFrame:
-        """The latest version; empty before the first merge."""
-        v = self.version()
-        if v == 0:
+        """One row for each key over all merged batches."""
+        folders = [f"{self.path}/{f}" for f in self._current().values()]
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
+        return self.combine(self.spark.read.schema(self.schema).parquet(*folders))
 
-    def has(self, batch_id: str) -> bool:
-        return batch_id in self._merged
-
-    def merge(self, batch_id: str, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
-              commit: bool = True) -> bool:
-        """Merge ``batch`` as a new version ``combine(current, batch)`` unless ``batch_id`` is already merged.
-
-        With ``commit`` false the ledger row waits for :meth:`commit`.
-        """
-        if self.has(batch_id):
+    def merge(self, batch_ids: list[str], rows: DataFrame) -> bool:
+        """Add ``rows``, which hold exactly the batches ``batch_ids``; does nothing if all are merged already."""
+        known = [b for b in batch_ids if self.has(b)]
+        if len(known) == len(batch_ids):
             return False
-        v = self.version() + 1
-        combine(self.read(), batch).write.mode("overwrite").parquet(f"{self.path}/v={v}")
-        self._merged[batch_id] = v
-        self._unrecorded.append((batch_id, v))
-        if commit:
-            self.commit()
+        if known:
+            raise ValueError(f"batches merged before: {known}")
+        self.record(batch_ids, self.write(rows))
+        if len(self._current()) > self.compact_every:
+            self.record([None], self.write(self.read()))
         return True
 
-    def commit(self) -> None:
-        """Record the merged batches not yet in the ledger, in one write."""
-        if self._unrecorded:
-            self.spark.createDataFrame(self._unrecorded, "batch_id string, version bigint").write.mode("append").parquet(
-                self._ledger
-            )
-            self._unrecorded = []
+    def write(self, rows: DataFrame) -> str:
+        """Store ``rows`` in a new folder, which counts once it is recorded."""
+        folder = f"rows/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return folder
+
+    def record(self, batch_ids: list[str | None], folder: str) -> None:
+        """Enter the batches that ``folder`` holds in the ledger."""
+        position = 1 + max((p for p, _, _ in self._entries), default=0)
+        entries = [(position, b, folder) for b in batch_ids]
+        new = self.spark.createDataFrame(entries, "position bigint, batch_id string, folder string")
+        new.coalesce(1).write.mode("append").parquet(f"{self.path}/ledger")
+        self._entries += entries

@@ -109,47 +109,34 @@ def approx_frequent_words(spark: SparkSession, root: str) -> DataFrame:
     return W.approx_frequent_words(_lines(spark, root))
 
 
-def _merge_word_counts(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add a batch's counts to the stored ones; ``last_batch`` becomes the latest batch holding the word."""
-    both = current.select("word", "n", "last_batch").unionByName(batch.select("word", "n", "last_batch"))
-    return both.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"), F.max("last_batch").alias("last_batch"))
+COUNTS_SCHEMA = "word string, n bigint, last_batch string"
+
+
+def merge_word_counts(rows: DataFrame) -> DataFrame:
+    """Sum the counts that batches hold for each word; ``last_batch`` becomes the latest batch holding it."""
+    return rows.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"), F.max("last_batch").alias("last_batch"))
 
 
 def merge_word_batch(store: BatchStore, batch_id: str, batch_lines: DataFrame) -> bool:
     """Add the word counts of one batch of files to ``store``; a merged batch is a no-op."""
-    counts = W.word_count(batch_lines).withColumn("last_batch", F.lit(batch_id))
-    return store.merge(batch_id, counts, _merge_word_counts)
+    return store.merge([batch_id], W.word_count(batch_lines).withColumn("last_batch", F.lit(batch_id)))
 
 
 def word_count_incremental(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Keep a stored word count current, one delivery-date batch of files at a time.
 
-    Batches are the files grouped by their date folder.  The batches not yet
-    in the store are counted in one pass, per batch and word, into
-    ``<store>/_incoming`` (partitioned by batch); each is then upserted in
-    date order as its own version, reading only its own partition.  Batches
-    already merged are skipped.  Output ``word, n, last_batch``.
+    Batches are the files grouped by their date folder.  Those not yet in the
+    store are counted in one pass, per batch and word; files of merged batches
+    are not counted again.  Output ``word, n, last_batch``.
     """
-    path = store_path or scratch_dir(spark, "word_count_incremental")
-    store = BatchStore(spark, path, "word string, n bigint, last_batch string")
+    store = BatchStore(spark, store_path or scratch_dir(spark, "word_count_incremental"), COUNTS_SCHEMA, merge_word_counts)
     # Files outside any date folder form one batch of their own.
-    lines = _lines(spark, root).withColumn("batch", F.coalesce(date_folder("file_name"), F.lit("")))
+    lines = _lines(spark, root).withColumn("last_batch", F.coalesce(date_folder("file_name"), F.lit("")))
     # One row per delivery day: the batch list is bounded by the calendar, not the data.
-    batch_ids = [r[0] for r in lines.select("batch").distinct().collect()]
-    pending = sorted(b for b in batch_ids if not store.has(b))
+    pending = sorted(r[0] for r in lines.select("last_batch").distinct().collect() if not store.has(r[0]))
     if pending:
-        (
-            lines.where(F.col("batch").isin(pending))
-            .select("batch", F.explode(W.tokens("line")).alias("word"))
-            .groupBy("batch", "word").agg(F.count(F.lit(1)).alias("n"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch").parquet(f"{path}/_incoming")
-        )
-        incoming = spark.read.schema("word string, n bigint, batch string").parquet(f"{path}/_incoming")
-        for b in pending:
-            counts = incoming.where(F.col("batch") == F.lit(b)).select("word", "n", F.col("batch").alias("last_batch"))
-            store.merge(b, counts, _merge_word_counts, commit=False)
-        store.commit()
+        words = lines.where(F.col("last_batch").isin(pending)).select("last_batch", F.explode(W.tokens("line")).alias("word"))
+        store.merge(pending, words.groupBy("word", "last_batch").agg(F.count(F.lit(1)).alias("n")))
     return store.read()
 
 

@@ -90,12 +90,13 @@ def approx_daily_phones(spark: SparkSession, root: str) -> DataFrame:
     return T.approx_daily_phones(T.traffic_records(_log(spark, root), with_time=True, keep=()))
 
 
-def _merge_totals(current: DataFrame, batch: DataFrame) -> DataFrame:
-    cols = ["phone", "up_flow", "down_flow", "last_batch"]
-    both = current.select(*cols).unionByName(batch.select(*cols))
-    return both.groupBy("phone").agg(
+STORED_TOTALS_SCHEMA = "phone string, up_flow bigint, down_flow bigint, last_batch string"
+
+
+def _merge_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("phone").agg(
         checked_sum("up_flow").alias("up_flow"), checked_sum("down_flow").alias("down_flow"), F.max("last_batch").alias("last_batch")
-    ).select("phone", "up_flow", "down_flow", checked_add("up_flow", "down_flow").alias("sum_flow"), "last_batch")
+    )
 
 
 def _batch_of(file_name: str = "file_name"):
@@ -106,39 +107,25 @@ def _batch_of(file_name: str = "file_name"):
 def traffic_totals_upsert(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Stored per-phone totals kept current by merging each delivery day's files once.
 
-    Batches are the log files grouped by their date folder.  The batches not
-    yet in the store are parsed in one pass: malformed lines go to
-    ``<store>/_quarantine`` and per-phone sums to ``<store>/_incoming``, both
-    partitioned by batch.  Each batch is then upserted in date order as its
-    own version, reading only its own partition; batches already merged are
-    skipped.  Output ``phone, up_flow, down_flow, sum_flow, last_batch``.
+    Batches are the log files grouped by their date folder.  Of those not yet
+    stored, malformed lines go to the store ``<store_path>/quarantine`` and
+    per-phone sums to the store ``<store_path>/totals``; merged batches are not
+    summed again.  Output ``phone, up_flow, down_flow, sum_flow, last_batch``.
     """
     path = store_path or scratch_dir(spark, "traffic_totals_upsert")
-    store = BatchStore(spark, path, "phone string, up_flow bigint, down_flow bigint, sum_flow bigint, last_batch string")
     log = _log(spark, root)
+    malformed = T.traffic_quarantine(log).withColumn("last_batch", _batch_of())
+    quarantine = BatchStore(spark, f"{path}/quarantine", malformed.schema, lambda rows: rows)
+    totals = BatchStore(spark, f"{path}/totals", STORED_TOTALS_SCHEMA, _merge_totals)
     # One row per delivery day: the batch list is bounded by the calendar, not the data.
-    batch_ids = [r[0] for r in log.select(_batch_of().alias("b")).distinct().collect()]
-    pending = sorted(b for b in batch_ids if not store.has(b))
-    if pending:
-        fresh = log.where(_batch_of().isin(pending))
-        (
-            T.traffic_quarantine(fresh).withColumn("batch", _batch_of())
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch").parquet(f"{path}/_quarantine")
-        )
-        (
-            T.totals(T.traffic_records(fresh, keep=("file_name",)).withColumn("batch", _batch_of()), "phone", "batch")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch").parquet(f"{path}/_incoming")
-        )
-        incoming = spark.read.schema(
-            "phone string, up_flow bigint, down_flow bigint, sum_flow bigint, batch string"
-        ).parquet(f"{path}/_incoming")
-        for b in pending:
-            sums = incoming.where(F.col("batch") == F.lit(b)).withColumnRenamed("batch", "last_batch")
-            store.merge(b, sums, _merge_totals, commit=False)
-        store.commit()
-    return store.read()
+    batches = sorted(r[0] for r in log.select(_batch_of()).distinct().collect())
+    if pending := [b for b in batches if not quarantine.has(b)]:
+        quarantine.merge(pending, malformed.where(F.col("last_batch").isin(pending)))
+    if pending := [b for b in batches if not totals.has(b)]:
+        records = T.traffic_records(log.where(_batch_of().isin(pending)), keep=("file_name",))
+        sums = T.totals(records.withColumn("last_batch", _batch_of()), "phone", "last_batch")
+        totals.merge(pending, sums.select("phone", "up_flow", "down_flow", "last_batch"))
+    return totals.read().select("phone", "up_flow", "down_flow", checked_add("up_flow", "down_flow").alias("sum_flow"), "last_batch")
 
 
 def subscriber_usage_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:

@@ -112,7 +112,7 @@ def test_matches_reference_sql(spark, query, sql, folder):
 def test_incremental_batch_is_merged_once(spark, tmp):
     from skein.plans.store import BatchStore
 
-    store = BatchStore(spark, f"{tmp}/store", "word string, n bigint, last_batch string")
+    store = BatchStore(spark, f"{tmp}/store", text.COUNTS_SCHEMA, text.merge_word_counts)
     first = lines_df(spark, ["a b", "a"])
     assert text.merge_word_batch(store, "2026-03-02", first)
     assert not text.merge_word_batch(store, "2026-03-02", first)
@@ -158,20 +158,33 @@ def test_tuple_sink_writes_every_word(spark, sf01, tmp):
     assert sorted(written) == sorted(expected)
 
 
-def test_unrecorded_versions_are_recomputed_identically(spark, tmp):
+def test_batches_that_missed_the_ledger_are_merged_again(spark, tmp):
     from skein.plans.store import BatchStore
 
-    schema = "word string, n bigint, last_batch string"
-    path = f"{tmp}/store"
-    first = BatchStore(spark, path, schema)
-    first.merge("d1", lines_counts(spark, ["a b"], "d1"), text._merge_word_counts)
-    first.merge("d2", lines_counts(spark, ["a"], "d2"), text._merge_word_counts, commit=False)
-    # A new run that never saw d2 recorded merges it again into the same version.
-    second = BatchStore(spark, path, schema)
+    def opened():
+        return BatchStore(spark, f"{tmp}/store", text.COUNTS_SCHEMA, text.merge_word_counts)
+
+    first = opened()
+    first.merge(["d1"], lines_counts(spark, ["a b"], "d1"))
+    # The run stops after it wrote the rows of d2 and before it recorded them.
+    first.write(lines_counts(spark, ["a"], "d2"))
+    second = opened()
     assert not second.has("d2") and second.has("d1")
-    second.merge("d2", lines_counts(spark, ["a"], "d2"), text._merge_word_counts)
+    assert {r.word: r.n for r in second.read().collect()} == {"a": 1, "b": 1}
+    second.merge(["d2"], lines_counts(spark, ["a"], "d2"))
     assert {r.word: r.n for r in second.read().collect()} == {"a": 2, "b": 1}
-    assert BatchStore(spark, path, schema).version() == 2
+    assert opened().has("d2")
+
+
+def test_compacted_store_keeps_every_batch(spark, tmp):
+    from skein.plans.store import BatchStore
+
+    store = BatchStore(spark, f"{tmp}/store", text.COUNTS_SCHEMA, text.merge_word_counts, compact_every=2)
+    for day in range(1, 6):
+        assert store.merge([f"d{day}"], lines_counts(spark, [f"a w{day}"], f"d{day}"))
+    again = BatchStore(spark, f"{tmp}/store", text.COUNTS_SCHEMA, text.merge_word_counts, compact_every=2)
+    assert {r.word: (r.n, r.last_batch) for r in again.read().collect()} == {"a": (5, "d5")} | {f"w{d}": (1, f"d{d}") for d in range(1, 6)}
+    assert len(again._current()) <= 2 and not again.merge(["d1"], lines_counts(spark, ["a"], "d1"))
 
 
 def lines_counts(spark, lines, batch):
