@@ -7,11 +7,10 @@ once, kept in memory and fed to three outputs:
 * ``sliding_counts``: counts per value in thirty-second windows every ten,
 * ``running_counts``: the cumulative count of every value seen so far.
 
-The windowed outputs are logs of per-batch counts (a window whose records
-arrive over several batches has several rows), summed on read
-(:func:`read_window_counts`) and compacted every 100 batches.  The
-running counts are a snapshot table rewritten every batch and reported in
-full, idle values included.  Each output is overwritten by batch id, and the
+All three are logs of per-batch counts, summed on read
+(:func:`read_window_counts`, :func:`read_running_counts`) and compacted every
+100 batches, so storing a batch costs what the batch holds.  Reports of the
+running counts cover every value, idle ones included.  Each output is overwritten by batch id, and the
 query checkpoint records offsets and committed batches, so a stop and restart
 neither loses nor repeats records.
 
@@ -27,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skein.operators import messages as M
 from skein.session import scratch_dir
-from skein.streaming.snapshots import SnapshotTable, UpdateLog
+from skein.streaming.snapshots import UpdateLog
 from skein.streaming.sources import table_as_stream
 
 BATCH_INTERVAL = "10 seconds"
@@ -41,10 +40,8 @@ def _window_log(spark: SparkSession, folder: str) -> UpdateLog:
     return UpdateLog(spark, folder, WINDOW_SCHEMA, WINDOW_KEYS, additive=True)
 
 
-def _merge_running(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    both = previous.unionByName(M.running_counts(batch))
-    # Null is a value of its own: grouping keeps it as one key.
-    return both.groupBy("value").agg(F.sum("n").cast("bigint").alias("n"))
+def _running_log(spark: SparkSession, folder: str) -> UpdateLog:
+    return UpdateLog(spark, folder, RUNNING_SCHEMA, ["value"], additive=True)
 
 
 def message_counts_batch(out: str, show_rows: int = 10):
@@ -56,12 +53,13 @@ def message_counts_batch(out: str, show_rows: int = 10):
         try:
             _window_log(spark, f"{out}/batch_counts").apply(batch_id, M.batch_counts(batch))
             _window_log(spark, f"{out}/sliding_counts").apply(batch_id, M.sliding_counts(batch))
-            running = SnapshotTable(spark, f"{out}/running_counts", RUNNING_SCHEMA).apply(batch_id, batch, _merge_running)
+            running = _running_log(spark, f"{out}/running_counts")
+            running.apply(batch_id, M.running_counts(batch))
             if show_rows:
                 # The first rows of each output for this batch, as a console report.
                 for name in ("batch_counts", "sliding_counts"):
                     spark.read.parquet(f"{out}/{name}/updates/batch_id={batch_id}").show(show_rows, truncate=False)
-                running.show(show_rows, truncate=False)
+                running.read().show(show_rows, truncate=False)
         finally:
             batch.unpersist()
 
@@ -94,7 +92,7 @@ def read_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_running_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The newest running counts: ``value, n``."""
-    return SnapshotTable(spark, folder, RUNNING_SCHEMA).latest()
+    return _running_log(spark, folder).read()
 
 
 def run_message_counts(spark: SparkSession, root: str, out: str | None = None, show_rows: int = 0) -> str:

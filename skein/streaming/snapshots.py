@@ -1,67 +1,17 @@
-"""A keyed table rewritten once per micro-batch, safe to replay.
+"""A keyed table stored as the updates of each micro-batch, safe to replay.
 
-Micro-batch ``b`` reads snapshot ``v=<b-1>`` (or starts empty), merges the
-batch into it and writes snapshot ``v=<b>``.  A batch that is run again
-after a failure or restart carries the same id and overwrites its own
-snapshot, so every batch takes effect exactly once.  Readers take the newest
-complete snapshot.
+A batch that is run again after a failure or restart carries the same id and
+overwrites its own updates, so every batch takes effect exactly once.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
-class SnapshotTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _versions(self) -> list[int]:
-        """Versions present, from the folder listing alone (no data is read)."""
-        try:
-            files = self.spark.read.parquet(self.path).inputFiles()
-        except AnalysisException:
-            return []
-        return sorted({int(m.group(1)) for f in files if (m := re.search(r"/v=(\d+)/", f))})
-
-    def _existing(self, v: int) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
-        except AnalysisException:
-            return None
-
-    def _read_version(self, v: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
-
-    def apply(self, batch_id: int, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Write snapshot ``batch_id`` as ``merge(previous, batch)`` and return it.
-
-        ``previous`` is the newest snapshot of an earlier batch; a replayed
-        batch ignores its own earlier, possibly partial, snapshot.
-        """
-        previous = self._existing(batch_id - 1) if batch_id > 0 else None
-        if previous is None:
-            # Batch ids are normally consecutive; list the versions only when one is missing.
-            earlier = [v for v in self._versions() if v < batch_id]
-            previous = self._read_version(earlier[-1]) if earlier else self._empty()
-        merge(previous, batch).write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-        return self._read_version(batch_id)
-
-    def latest(self) -> DataFrame:
-        """The newest snapshot; empty when no batch has run."""
-        versions = self._versions()
-        return self._read_version(versions[-1]) if versions else self._empty()
-
-
 class UpdateLog:
     """A keyed table stored as per-batch updates plus periodic snapshots (merge on read).
 
@@ -82,7 +32,14 @@ class UpdateLog:
         self.keys = keys
         self.compact_every = compact_every
         self.additive = additive
-        self._snapshots = SnapshotTable(spark, f"{self.path}/snapshots", schema)
+
+    def _versions(self) -> list[int]:
+        """Snapshots present, from the folder listing alone (no data is read)."""
+        try:
+            files = self.spark.read.parquet(f"{self.path}/snapshots").inputFiles()
+        except AnalysisException:
+            return []
+        return sorted({int(m.group(1)) for f in files if (m := re.search(r"/v=(\d+)/", f))})
 
     def apply(self, batch_id: int, updates: DataFrame) -> None:
         """Record ``updates`` (the new rows of the keys this batch changed) for ``batch_id``."""
@@ -97,7 +54,7 @@ class UpdateLog:
         from pyspark.sql import functions as F
 
         versions = [
-            v for v in self._snapshots._versions()
+            v for v in self._versions()
             if (upto is None or v <= upto) and (snapshot_before is None or v < snapshot_before)
         ]
         base_version = versions[-1] if versions else -1
@@ -109,7 +66,10 @@ class UpdateLog:
         updates = updates.where(F.col("batch_id") > F.lit(base_version))
         if upto is not None:
             updates = updates.where(F.col("batch_id") <= F.lit(upto))
-        base = self._snapshots._read_version(base_version) if versions else self.spark.createDataFrame([], self.schema)
+        if versions:
+            base = self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshots/v={base_version}")
+        else:
+            base = self.spark.createDataFrame([], self.schema)
         rows = base.withColumn("batch_id", F.lit(base_version).cast("bigint")).unionByName(updates)
         others = [c for c in cols if c not in self.keys]
         if self.additive:

@@ -173,3 +173,12 @@ def test_tables_stored_as_folders_stream_like_single_files(spark, sf01, tmp):
     for job in (watched.word_count_stream, watched.latest_device_positions):
         one, many = job(spark, sf01), job(spark, tmp)
         assert one.count() > 0 and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
+
+
+def test_console_report_covers_idle_values(spark, tmp, capsys):
+    report = S.message_counts_batch(f"{tmp}/out", show_rows=10)
+    for batch_id, row in enumerate([rec(0, "idle", 0), rec(1, "busy", 10)]):
+        capsys.readouterr()
+        report(spark.createDataFrame([row], REC_SCHEMA), batch_id)
+    running = capsys.readouterr().out.rsplit("|value", 1)[1]
+    assert "idle" in running and "busy" in running
