@@ -3,9 +3,9 @@
 Lines go down a tree of fixed depth: first by their number of words, then by
 their leading words, where a word with a digit counts as a variable field.
 Lines in one leaf that agree in most of their words are one template.  A
-template that recurs in many documents, between different lines, is
-boilerplate, and its lines are dropped.  Lines that mostly stand between the
-same neighbours come from copies of whole documents and stay.
+template that recurs in many documents is boilerplate, and its lines are
+dropped.  Near copies of one document count once, so what recurs only because
+whole documents were copied stays.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.groups import by_meeting, linked_roots, matrix, sorted_groups, with_meetings
+from skein.llm.near_duplicates import near_duplicates
 from skein.llm.text import mix, sequence_hashes, signed, word_slices
 from skein.operators.graph import connected_components
 from skein.session import materialize
@@ -32,11 +33,11 @@ BLOCK_VARIANTS = 4096
 
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[ord("0") : ord("9") + 1] = True
-_FIELD, _START, _END = np.uint64(1), 2, 3
+_FIELD = np.uint64(1)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """A row for each line with words: ``row, line`` (from 0), ``leaf, sketch`` and the leading words ``before`` and ``after`` it."""
+    """A row for each line with words: ``row, line`` (from 0), ``leaf, sketch``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,19 +54,16 @@ def _lines(docs: DataFrame) -> DataFrame:
                 first = np.flatnonzero(new)
                 length = np.diff(np.append(first, len(doc)))
                 lead = sequence_hashes(hashes, first, first + np.minimum(length, DEPTH))
-                leaf, lead = signed(mix(lead + length.astype(np.uint64))), signed(lead)
+                leaf = signed(mix(lead + length.astype(np.uint64)))
                 place = first[:, None] + (length[:, None] - 1) * np.arange(COMPARED) // (COMPARED - 1)
                 sketch = (hashes[place] >> np.uint64(48)).astype("<u2")
                 doc, line = doc[first], line[first]
-                joined = doc[1:] == doc[:-1]
-                before, after = np.full(len(leaf), _START), np.full(len(leaf), _END)
-                before[1:][joined], after[:-1][joined] = lead[:-1][joined], lead[1:][joined]
                 yield pa.RecordBatch.from_arrays([
                     batch["row"].take(pa.array(doc + words.row)), pa.array(line.astype(np.int32)), pa.array(leaf),
-                    pa.array([s.tobytes() for s in sketch], pa.binary()), pa.array(before), pa.array(after),
-                ], names=["row", "line", "leaf", "sketch", "before", "after"])
+                    pa.array([s.tobytes() for s in sketch], pa.binary()),
+                ], names=["row", "line", "leaf", "sketch"])
 
-    return docs.select("row", "text").mapInArrow(read, "row long, line int, leaf long, sketch binary, before long, after long")
+    return docs.select("row", "text").mapInArrow(read, "row long, line int, leaf long, sketch binary")
 
 
 def _templates(lines: DataFrame, similarity: float) -> DataFrame:
@@ -87,26 +85,27 @@ def _templates(lines: DataFrame, similarity: float) -> DataFrame:
 
 
 def drop_recurring_lines(docs: DataFrame, documents: int = 10, similarity: float = 0.7) -> DataFrame:
-    """Drop lines whose template recurs in at least ``documents`` documents and mostly between different lines.
+    """Drop lines whose template recurs in at least ``documents`` documents that are no near copies of each other.
 
     ``similarity`` is the share of words that lines of one template agree in.
     Returns all rows and columns of ``docs`` with the remaining lines as
     ``text``, and ``n_dropped``, which replaces a column of that name.
 
     A null text stays null; lines without words always stay; a document that
-    holds nothing but boilerplate keeps its row with an empty text.  Rows equal
-    in ``doc_id`` and text count as one document.
+    holds nothing but boilerplate keeps its row with an empty text.
     """
     docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     # Only lines of leaves that several documents reach can recur.
     lines = materialize(_lines(docs.select(F.col("_row").alias("row"), "text")).withColumn("variant", F.xxhash64("leaf", "sketch")), "line_templates")
     busy = materialize(lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= documents).select("leaf"), "line_templates")
     lines = materialize(lines.join(busy, "leaf"), "line_templates")
-    named = lines.join(_templates(lines, similarity), "variant", "left").select(
-        "row", "line", F.coalesce("template", "variant").alias("template"), F.xxhash64("before", "after").alias("between")
+    named = materialize(
+        lines.join(_templates(lines, similarity), "variant", "left").select("row", "line", F.coalesce("template", "variant").alias("template")), "line_templates"
     )
-    used = named.groupBy("template").agg(F.count_distinct("row").alias("_docs"), F.count_distinct("between").alias("_places"))
-    recurring = materialize(used.where((F.col("_docs") >= documents) & (2 * F.col("_places") >= F.col("_docs"))).select("template"), "line_templates")
+    # Word pairs still tell copies after edits that break most longer shingles.
+    copies = near_duplicates(docs.select("doc_id", "text"), size=2).select("row", "group").distinct()
+    used = named.select("row", "template").distinct().join(copies, "row").groupBy("template").agg(F.count_distinct("group").alias("_n"))
+    recurring = materialize(used.where(F.col("_n") >= documents).select("template"), "line_templates")
     dropped = named.join(recurring, "template").groupBy(F.col("row").alias("_row")).agg(F.collect_set("line").alias("_lines"))
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i))
     return (

@@ -137,6 +137,21 @@ def test_recurring_templates_are_dropped(spark):
     assert all(out[i].text == docs[i] and out[i].n_dropped == 0 for i in range(30, len(docs)))
 
 
+def test_notices_of_several_lines_are_dropped_despite_copies(spark):
+    rng = random.Random(10)
+    sentence = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(12))
+    notice = "\n".join(sentence() for _ in range(3))
+    own = [f"{sentence()}\n{sentence()}" for _ in range(12)]
+    copied = [sentence() for _ in range(20)]
+    docs = [f"{text}\n{notice}" for text in own] + ["\n".join([*copied, notice])] * 60
+    # Copies that differ in one line each.
+    edited = [sentence() for _ in range(40)]
+    docs += ["\n".join([*edited[:i], sentence(), *edited[i + 1 :]]) for i in range(40)]
+    out = {r.doc_id // 3: r for r in line_templates.drop_recurring_lines(documents(spark, docs)).collect()}
+    assert all((out[i].text, out[i].n_dropped) == (text, 3) for i, text in enumerate([*own, *["\n".join(copied)] * 60]))
+    assert all(out[i].text == docs[i] for i in range(72, len(docs)))
+
+
 def test_sketches_recover_the_difference_of_versions(spark):
     rng = random.Random(12)
     pairs = [(i, [rng.randrange(1 << 40) for _ in range(rng.choice([0, 1, 5, 200]))]) for i in range(60)]
