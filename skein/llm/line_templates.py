@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm.groups import by_meeting, linked_roots, matrix, sorted_groups, with_meetings
+from skein.llm.groups import by_meeting, linked_roots, sorted_groups, with_meetings
 from skein.llm.near_duplicates import near_duplicates
 from skein.llm.text import mix, sequence_hashes, signed, word_slices
 from skein.operators.graph import connected_components
@@ -26,10 +26,8 @@ from skein.sources.tables import read_table
 
 #: Leading words that lead to a leaf.
 DEPTH = 3
-#: Words of a line that are compared, spread evenly over it.
-COMPARED = 16
-#: Variants of one leaf that one block holds at most.
-BLOCK_VARIANTS = 4096
+#: Sketch bytes of one leaf that one block holds at most, and the least that a variant counts.
+BLOCK_BYTES, VARIANT_BYTES = 1 << 23, 1 << 11
 
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[ord("0") : ord("9") + 1] = True
@@ -37,7 +35,7 @@ _FIELD = np.uint64(1)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """A row for each line with words: ``row, line`` (from 0), ``leaf, sketch``."""
+    """A row for each line with words: ``row, line`` (from 0), ``leaf`` and ``sketch``, four bytes of each word's hash."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,12 +53,12 @@ def _lines(docs: DataFrame) -> DataFrame:
                 length = np.diff(np.append(first, len(doc)))
                 lead = sequence_hashes(hashes, first, first + np.minimum(length, DEPTH))
                 leaf = signed(mix(lead + length.astype(np.uint64)))
-                place = first[:, None] + (length[:, None] - 1) * np.arange(COMPARED) // (COMPARED - 1)
-                sketch = (hashes[place] >> np.uint64(48)).astype("<u2")
+                words_of = (hashes >> np.uint64(32)).astype("<u4").tobytes()
+                sketch = [words_of[4 * a : 4 * b] for a, b in zip(first.tolist(), (first + length).tolist())]
                 doc, line = doc[first], line[first]
                 yield pa.RecordBatch.from_arrays([
                     batch["row"].take(pa.array(doc + words.row)), pa.array(line.astype(np.int32)), pa.array(leaf),
-                    pa.array([s.tobytes() for s in sketch], pa.binary()),
+                    pa.array(sketch, pa.binary()),
                 ], names=["row", "line", "leaf", "sketch"])
 
     return docs.select("row", "text").mapInArrow(read, "row long, line int, leaf long, sketch binary")
@@ -69,12 +67,19 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _templates(lines: DataFrame, similarity: float) -> DataFrame:
     """``variant, template``: variants of a leaf that agree in enough words share a template."""
     variants = materialize(lines.select("leaf", "variant", "sketch").distinct(), "line_templates")
-    met = with_meetings(variants, "leaf", "variant", F.lit(1), BLOCK_VARIANTS, "line_templates").select("variant", "sketch", "meetings")
+    weight = F.greatest(F.length("sketch"), F.lit(VARIANT_BYTES))
+    met = with_meetings(variants, "leaf", "variant", weight, BLOCK_BYTES, "line_templates").select("variant", "sketch", "meetings")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = ({"group": b["group"].to_numpy(), "variant": b["variant"].to_numpy(), "sketch": matrix(b["sketch"], "<u2")} for b in batches if b.num_rows)
-        for group in sorted_groups(chunks):
-            sketch, variant = group["sketch"], group["variant"]
+        def columns(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+            sketches = np.empty(batch.num_rows, dtype=object)
+            sketches[:] = batch["sketch"].to_pylist()
+            return {"group": batch["group"].to_numpy(), "variant": batch["variant"].to_numpy(), "sketch": sketches}
+
+        for group in sorted_groups(columns(b) for b in batches if b.num_rows):
+            # Lines of one leaf have equally many words.
+            variant = group["variant"]
+            sketch = np.frombuffer(b"".join(group["sketch"]), dtype="<u4").reshape(len(variant), -1)
             root = linked_roots(len(sketch), lambda i, others: (sketch[others] == sketch[i]).mean(axis=1) >= similarity)
             other = np.flatnonzero(root != np.arange(len(root)))
             yield pa.RecordBatch.from_arrays([pa.array(variant[other]), pa.array(variant[root[other]])], names=["src", "dst"])

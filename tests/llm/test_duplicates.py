@@ -152,6 +152,14 @@ def test_notices_of_several_lines_are_dropped_despite_copies(spark):
     assert all(out[i].text == docs[i] for i in range(72, len(docs)))
 
 
+def test_lines_are_compared_in_all_words(spark):
+    letters = "abcdefghijklmno"
+    docs = [f"{c * 7}\nwe went to {c * 4} {c * 5}" for c in letters]
+    # Long lines that differ in nearly every second word.
+    docs += [c * 8 + "\n" + " ".join(f"w{chr(97 + k % 26)}{'xy'[k // 26]}" + c * 3 * (k > 2 and k % 2 and k < 31) for k in range(32)) for c in letters]
+    assert all(r.n_dropped == 0 for r in line_templates.drop_recurring_lines(documents(spark, docs)).collect())
+
+
 def test_sketches_recover_the_difference_of_versions(spark):
     rng = random.Random(12)
     pairs = [(i, [rng.randrange(1 << 40) for _ in range(rng.choice([0, 1, 5, 200]))]) for i in range(60)]
