@@ -4,7 +4,8 @@ A disguised word is read as a noisy form of plain letters: digits and signs
 stand for letters that they resemble, letters repeat, and separators split a
 word.  For each such token a Viterbi search over the lattice of possible
 letters finds the most likely plain word under a character trigram model of the
-corpus.  The restored text is then scored.
+corpus.  Letters that stand apart form one run, and a second search places the
+word boundaries in it.  The restored text is then scored.
 
 The score rests on word beginnings: for every beginning of three letters or
 more (and every whole word) the labelled documents tell how much more often
@@ -16,7 +17,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,8 @@ LOOKALIKES = {
 }
 #: Log-probability of a disguise, against none, for a replaced, a repeated and a dropped character.
 REPLACED, REPEATED, DROPPED = -2.0, -1.0, -8.0
+#: How much likelier, as a logarithm, each letter of a known word is than the trigrams say.
+KNOWN = 1.0
 #: Strongest word beginnings that the model keeps.
 MODEL_FEATURES = 50_000
 #: Labelled toxic documents that must hold a beginning before it counts.
@@ -46,6 +50,8 @@ _SPACED = re.compile(r"(?<!\S)[^\W\d_][ .\-_*]{1,2}[\w@$!|+](?:[ .\-_*]{1,2}[\w@
 _SEPARATOR = regex.compile(r"[ .\-_*]")
 _EDGES = regex.compile(r"^[^\p{L}\d@$!|]+|[^\p{L}\d@$]+$")
 _TRIPLED = re.compile(r"(.)\1\1")
+_REPEATS = re.compile(r"(.)\1{2,}")
+_SIGNS = regex.compile(r"[^\p{L}\p{M}\p{N}'’]+")
 _DISGUISED = regex.compile(r"[^\p{L}\p{M}'’]|(.)\1\1|^[^\p{L}]")
 
 
@@ -60,13 +66,14 @@ class CharacterModel:
 
     def restore(self, token: str) -> str:
         """The most likely plain form of a lower-case token."""
-        best: dict[tuple[int, int, str], tuple[float, str]] = {(0, 0, ""): (0.0, "")}
-        for character in token:
+        # Words are chains of (letters before, letter), so that long tokens take linear time.
+        best: dict[tuple[int, int, str], tuple[float, tuple | None]] = {(0, 0, ""): (0.0, None)}
+        for character in _REPEATS.sub(r"\1\1", token):
             readings = [(character, 0.0)] if character.isalpha() else [(c, REPLACED) for c in LOOKALIKES.get(character, "")]
-            after: dict[tuple[int, int, str], tuple[float, str]] = {}
+            after: dict[tuple[int, int, str], tuple[float, tuple | None]] = {}
             for (a, b, last), (score, word) in best.items():
-                options = [((b, letter_class(c), c), score + cost + float(self.log[a, b, letter_class(c)]), word + c) for c, cost in readings]
-                if not character.isalnum():
+                options = [((b, letter_class(c), c), score + cost + float(self.log[a, b, letter_class(c)]), (word, c)) for c, cost in readings]
+                if not readings or not character.isalnum():
                     options.append(((a, b, last), score + DROPPED, word))
                 elif character == last:
                     options.append(((a, b, last), score + REPEATED, word))
@@ -74,24 +81,60 @@ class CharacterModel:
                     if state not in after or value > after[state][0]:
                         after[state] = (value, text)
             best = after
-        return max((score + float(self.log[a, b, 0]), word) for (a, b, _), (score, word) in best.items())[1]
+        word = max(((score + float(self.log[a, b, 0]), word) for (a, b, _), (score, word) in best.items()), key=lambda found: found[0])[1]
+        letters = []
+        while word:
+            word, letter = word
+            letters.append(letter)
+        return "".join(reversed(letters))
+
+    def split(self, letters: str, known: dict[int, set[str]]) -> list[str]:
+        """The most likely words that ``letters`` run together; ``known`` has likely ones by length."""
+        c = [0, 0, *map(letter_class, letters)]
+        n, log = len(letters), self.log
+        # Best score, and start of the last word: with a word's end at each place, and inside a word of one or of more letters.
+        ends = [(0.0, 0)] + [(-math.inf, 0)] * n
+        one = more = (-math.inf, 0)
+        for i in range(n):
+            for length, words in known.items():
+                if letters[i : i + length] in words:
+                    word = [0, 0, *c[i + 2 : i + 2 + length], 0]
+                    score = ends[i][0] + KNOWN * length + sum(float(log[tuple(word[k : k + 3])]) for k in range(length + 1))
+                    ends[i + length] = max(ends[i + length], (score, i))
+            x, y, z = c[i : i + 3]
+            more = max((more[0] + float(log[x, y, z]), more[1]), (one[0] + float(log[0, y, z]), one[1]))
+            one = (ends[i][0] + float(log[0, 0, z]), i)
+            ends[i + 1] = max(ends[i + 1], (more[0] + float(log[y, z, 0]), more[1]), (one[0] + float(log[0, z, 0]), i))
+        out = []
+        while n:
+            out.append(letters[ends[n][1] : n])
+            n = ends[n][1]
+        return out[::-1]
 
 
 def plain_words(text: str, characters: CharacterModel) -> Iterator[str]:
     """The different words of a lower-case text in plain spelling; ordinary words as they are, without signs at their ends."""
-    for word in set(text.split()):
-        yield plain_word(word, characters)
+    for token in set(text.split()):
+        yield from plain_forms(token, characters)
+    yield from spaced_words(text, characters, {})
+
+
+def spaced_words(text: str, characters: CharacterModel, known: dict[int, set[str]]) -> Iterator[str]:
+    """The words of a lower-case text whose letters stand apart."""
     for spaced in _SPACED.findall(text):
-        yield characters.restore(_SEPARATOR.sub("", spaced)[:64])
+        yield from characters.split(characters.restore(_SEPARATOR.sub("", spaced)), known)
 
 
-def plain_word(word: str, characters: CharacterModel) -> str:
-    core = word.strip(".,;:?")
+def plain_forms(token: str, characters: CharacterModel) -> list[str]:
+    """A token in plain spelling; with signs inside, read as one word and as the words between the signs."""
+    core = token.strip(".,;:?")
     if core.isalpha() and not _TRIPLED.search(core):
-        return core
-    core = _EDGES.sub("", word)
-    # Tokens of over 40 characters are links, keys and the like, not disguised words.
-    return characters.restore(core) if core and len(core) <= 40 and _DISGUISED.search(core) else core
+        return [core]
+    core = _EDGES.sub("", token)
+    if not core or not _DISGUISED.search(core):
+        return [core]
+    parts = [p for p in _SIGNS.split(core) if p]
+    return [characters.restore(p) if _DISGUISED.search(p) else p for p in ([core, *parts] if len(parts) > 1 else [core])]
 
 
 def beginnings(word: str) -> list[str]:
@@ -105,14 +148,16 @@ class ToxicityModel:
     def __init__(self, characters: CharacterModel, weights: dict[str, float]):
         self.characters, self.weights = characters, weights
         self.starts = {b[:3] for b in weights}
+        self.known: dict[int, set[str]] = {}
+        for word in (b[:-1] for b in weights if b.endswith("$")):
+            self.known.setdefault(len(word), set()).add(word)
         self.logistic = np.array([0.0, 1.0, 0.0])
-        self.seen: dict[str, tuple[float, str]] = {}
+        self.seen: dict[str, tuple[tuple[str, float], ...]] = {}
 
-    def _word(self, word: str) -> tuple[float, str]:
-        plain = plain_word(word, self.characters)
-        if plain[:3] not in self.starts:
-            return 0.0, ""
-        return max(((self.weights.get(b, 0.0), b) for b in beginnings(plain)), default=(0.0, ""))
+    def _strongest(self, words: Iterable[str]) -> tuple[tuple[str, float], ...]:
+        """The strongest beginning of each plain word that has one, with its weight."""
+        found = (max((self.weights.get(b, 0.0), b) for b in beginnings(w)) for w in words if w[:3] in self.starts)
+        return tuple((b, weight) for weight, b in found if weight > 0)
 
     def evidence(self, text: str | None) -> tuple[float, float]:
         """The weight of the strongest word beginning in a text, and the sum of the next four different ones."""
@@ -123,11 +168,9 @@ class ToxicityModel:
             if len(self.seen) > REMEMBERED_PIECES:
                 self.seen.clear()
                 new = words
-            self.seen.update((w, self._word(w)) for w in new)
-        found = {b: w for w, b in map(self.seen.__getitem__, words) if w > 0}
-        for spaced in _SPACED.findall(text):
-            weight, beginning = self._word(self.characters.restore(_SEPARATOR.sub("", spaced)[:64]))
-            found |= {beginning: weight} if weight > 0 else {}
+            self.seen.update((w, self._strongest(plain_forms(w, self.characters))) for w in new)
+        found = dict(chain.from_iterable(map(self.seen.__getitem__, words)))
+        found.update(self._strongest(spaced_words(text, self.characters, self.known)))
         strongest = sorted(found.values(), reverse=True)[:5]
         return (strongest[0], sum(strongest[1:])) if strongest else (0.0, 0.0)
 

@@ -32,9 +32,11 @@ def test_disguised_insults_score_like_plain_ones(spark):
     rows = [(i, " ".join(rng.choices(plain, k=12) + ([rng.choice(rude)] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.learn_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
-    tests = ["river numbskull", "river numb5ku11", "river nummmbskull", "river b l o c k h e a d", "river bl0ckh3ad", "river garden", "", None]
+    tests = ["river numbskull", "river numb5ku11", "river nummmbskull", "river b l o c k h e a d", "river bl0ckh3ad"]
+    tests += ["river a n u m b s k u l l", "r i v e r b l o c k h e a d", "river,numbskull", "nu" + "m" * 60 + "bskull", " ".join("river" * 20 + "numbskull")]
+    tests += ["river garden", "r i v e r g a r d e n", "", None]
     scored = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string"), model).orderBy("doc_id").collect()
-    assert all(r.score > 0.7 for r in scored[:5]) and all(r.score < 0.3 for r in scored[5:])
+    assert all(r.score > 0.7 for r in scored[:10]) and all(r.score < 0.3 for r in scored[10:])
 
 
 def test_no_labels(spark):
