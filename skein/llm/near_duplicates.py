@@ -2,7 +2,8 @@
 
 Every distinct shingle set gets minhash signatures for several trees.  Two sets
 are candidates when a tree's signatures share a long enough prefix: a shallow
-one where few sets share it, a deeper one in dense regions.  Signature
+one where few sets share it, a deeper one of more trees in dense regions, so
+that a similar pair is found equally surely in both.  Signature
 estimates turn candidates into clusters that surely hold every true link; the
 clusters' full shingle sets then confirm or refute the links exactly.
 
@@ -25,9 +26,9 @@ from skein.operators.graph import connected_components
 from skein.session import materialize
 from skein.sources.tables import read_table
 
-TREES, LEVELS = 12, 6
-#: Signature levels that candidates share: in sparse regions, and in regions of more than DENSE sets.
-SHALLOW, DEEP, DENSE = 3, 5, 2048
+TREES, LEVELS = 22, 5
+#: Trees, and signature levels that candidates share in one of them: in sparse regions, and for sets in regions of more than DENSE sets.
+SHALLOW, DEEP, DENSE = (12, 3), (TREES, LEVELS), 2048
 #: Shingles of full sets that one block of a cluster holds at most.
 BLOCK_SHINGLES = 2_000_000
 
@@ -60,10 +61,10 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.minimum.reduceat((values ^ m) * f, starts) for f, m in zip(_FACTORS, _MASKS)], axis=1)
 
 
-def _prefix_keys(signature: np.ndarray, depth: int) -> np.ndarray:
-    """A 64-bit key of the first ``depth`` levels in each tree."""
-    levels = signature.reshape(len(signature), TREES, LEVELS)[:, :, :depth].astype(np.uint64)
-    key = np.arange(TREES, dtype=np.uint64)[None, :] + np.uint64(depth)
+def _prefix_keys(signature: np.ndarray, trees: int, depth: int) -> np.ndarray:
+    """A 64-bit key of the first ``depth`` levels in each of the first ``trees`` trees."""
+    levels = signature.reshape(len(signature), TREES, LEVELS)[:, :trees, :depth].astype(np.uint64)
+    key = np.arange(trees, dtype=np.uint64)[None, :] + np.uint64(depth)
     for level in range(depth):
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + levels[:, :, level])
     return key
@@ -85,7 +86,7 @@ def _profiles(docs: DataFrame, size: int) -> DataFrame:
                 if len(some):
                     filled = [sets[i] for i in some]
                     signature = signatures(filled)
-                    found = [signed(_prefix_keys(signature, depth)) for depth in (SHALLOW, DEEP)]
+                    found = [signed(_prefix_keys(signature, *shape)) for shape in (SHALLOW, DEEP)]
                     for j, (i, digest) in enumerate(zip(some.tolist(), signed(set_digests(filled)).tolist())):
                         node[i], sketch[i] = digest, signature[j].astype(np.uint8).tobytes()
                         for column, key in zip(keys, found):
@@ -113,9 +114,12 @@ def _edges(node: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
 
 def _candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
     """Links that connect all sets that a tree and their sketches call similar."""
-    entries = classes.select("node", F.explode(F.arrays_zip("shallow", "deep")).alias("_k")).select("node", "_k.*")
-    regions = materialize(entries.groupBy("shallow").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"), "near_duplicates")
-    keyed = entries.join(regions, "shallow").select("node", F.when(F.col("_n") > DENSE, F.col("deep")).otherwise(F.col("shallow")).alias("key"))
+    entries = classes.select("node", F.explode("shallow").alias("key"))
+    regions = materialize(entries.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"), "near_duplicates")
+    # Two sets that share a dense region both bring their deep keys of all trees.
+    crowded = entries.join(regions.where(F.col("_n") > DENSE), "key").select("node").distinct()
+    deep = classes.join(crowded, "node").select("node", F.explode("deep").alias("key"))
+    keyed = entries.join(regions.where(F.col("_n") <= DENSE), "key").select("node", "key").unionByName(deep)
     met = with_meetings(keyed, "key", "node", F.lit(1), DENSE, "near_duplicates").select("node", "meetings")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

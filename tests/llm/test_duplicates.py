@@ -60,6 +60,14 @@ def test_near_duplicate_groups(spark, texts):
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found} == {(i, len(s), label[i], label[i] == i) for i, s in sets.items()}
 
 
+def test_dense_regions_miss_no_more_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "DENSE", 1)
+    # Pairs that share 72 of 90 words: a similarity of exactly 0.8.
+    texts = [" ".join(f"w{pair}x{k if k < 72 else k + 9 * side}" for k in range(81)) for pair in range(1000) for side in (0, 1)]
+    found = near_duplicates.near_duplicates(documents(spark, texts), size=1).where("kept").count()
+    assert found <= 1001  # one miss is likely in 6000 pairs
+
+
 def test_one_document_of_each_group_stays(spark, texts):
     docs = documents(spark, texts)
     kept = near_duplicates.drop_near_duplicates(docs.unionByName(docs))
