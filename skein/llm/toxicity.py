@@ -41,8 +41,6 @@ LOOKALIKES = {
 REPLACED, REPEATED, DROPPED = -2.0, -1.0, -8.0
 #: How much likelier, as a logarithm, each letter of a known word is than the trigrams say.
 KNOWN = 1.0
-#: Strongest word beginnings that the model keeps.
-MODEL_FEATURES = 50_000
 #: Labelled toxic documents that must hold a beginning before it counts.
 LEAST_DOCUMENTS = 3
 
@@ -206,15 +204,15 @@ def _feature_weights(labelled: DataFrame, characters: CharacterModel) -> dict[st
     rates = counted.groupBy("beginning").agg(in_toxic.alias("a"), (F.count(F.lit(1)) - in_toxic).alias("b")).where(F.col("a") >= LEAST_DOCUMENTS)
     # One standard deviation below the logarithm of the ratio of rates.
     weight = F.log((F.col("a") + 0.5) / (n_toxic + 1)) - F.log((F.col("b") + 0.5) / (n - n_toxic + 1)) - F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
-    strongest = rates.select("beginning", weight.alias("weight")).where("weight > 0.5").orderBy(F.desc("weight"), "beginning").limit(MODEL_FEATURES)
-    return {r.beginning: r.weight for r in strongest.collect()}
+    return {r.beginning: r.weight for r in rates.select("beginning", weight.alias("weight")).where("weight > 0.5").toLocalIterator()}
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the texts of ``docs`` and the ``toxic`` marks (0 or 1) of ``labels``.
 
     All texts feed the character model.  The driver receives at most one count
-    per letter trigram and ``MODEL_FEATURES`` word beginnings.  Labels without a
+    per letter trigram, and every word beginning that speaks for toxicity: the
+    model grows with the vocabulary of the toxic documents.  Labels without a
     document, and null marks, are ignored; a document with several labels
     counts as toxic if one says so.
     """

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from skein.llm import languages, toxicity
@@ -39,6 +40,14 @@ def test_disguised_insults_score_like_plain_ones(spark):
     assert all(r.score > 0.7 for r in scored[:10]) and all(r.score < 0.3 for r in scored[10:])
 
 
+def test_model_keeps_every_telling_beginning(spark):
+    rng = random.Random(3)
+    words = {"".join(rng.sample("abcdefghijklmnopqrstuvwxyz", 8)) for _ in range(15000)}
+    docs = spark.createDataFrame([(" ".join(words), 1)] * 5 + [("meadow", 0)] * 5, "text string, toxic int")
+    weights = toxicity._feature_weights(docs, toxicity.CharacterModel(np.zeros(toxicity.TRIGRAMS)))
+    assert set(weights) == {b for w in words for b in toxicity.beginnings(w)} - set(toxicity.beginnings("meadow")) and len(weights) > 50_000
+
+
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id long, text string")
     model = toxicity.learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
