@@ -91,7 +91,7 @@ def _vectors(embeddings: DataFrame) -> DataFrame:
     return embeddings.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(read, "vec_id long, vector binary")
 
 
-def similar_vectors(embeddings: DataFrame, cosine: float = 0.9, recall: float = 0.98) -> DataFrame:
+def similar_vectors(embeddings: DataFrame, cosine: float = 0.9, recall: float = 0.9999) -> DataFrame:
     """Link vectors with a cosine of at least ``cosine`` and group them.
 
     Returns one row per vector: ``vec_id, n_links`` (other vectors linked

@@ -107,7 +107,7 @@ def test_vector_links(spark):
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     linked = [(int(a), int(b)) for a, b in zip(*np.nonzero(np.triu(unit @ unit.T >= 0.9, 1)))]
     n = np.bincount(np.array(linked).ravel(), minlength=len(all_vectors))
-    found = vectors.similar_vectors(table, recall=0.9999).orderBy("vec_id").collect()
+    found = vectors.similar_vectors(table).orderBy("vec_id").collect()
     label = smallest_reachable(range(len(all_vectors)), linked)
     assert [(r.n_links, r.component_id) for r in found] == [(n[i], label[i]) for i in range(len(all_vectors))]
 
