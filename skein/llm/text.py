@@ -77,8 +77,11 @@ class Words:
         return len(self.first) - 1
 
 
-def word_slices(texts: pa.Array, fold_case: bool = False) -> Iterator[Words]:
-    """Split and hash the words of ``texts`` (null: none), slice by slice."""
+def word_slices(texts: pa.Array, fold_case: bool = False, between: np.ndarray = _SPACE) -> Iterator[Words]:
+    """Split and hash the words of ``texts`` (null: none), slice by slice.
+
+    ``between`` tells for each byte whether it lies between words.
+    """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     weights = _FOLDED if fold_case else _BYTE
     bounds = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -88,7 +91,7 @@ def word_slices(texts: pa.Array, fold_case: bool = False) -> Iterator[Words]:
         end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, side="right")) - 1)
         end = min(end, len(texts))
         data, offsets = blob[bounds[row] : bounds[end]], bounds[row : end + 1] - bounds[row]
-        inside = ~_SPACE[data]
+        inside = ~between[data]
         before = np.zeros(len(data), dtype=bool)
         before[1:] = inside[:-1]
         before[offsets[:-1][offsets[:-1] < len(data)]] = False

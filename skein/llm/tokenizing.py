@@ -9,7 +9,10 @@ model only for new ones.
 from __future__ import annotations
 
 import os
+import re
+import sys
 import unicodedata
+from functools import lru_cache
 
 import regex
 
@@ -38,6 +41,20 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(0x100 + i) for i, b in enumerate(other)}
 
 
+@lru_cache(maxsize=1)
+def newer_characters() -> re.Pattern:
+    """Matches characters that Unicode 3.2 lacked or classed otherwise.
+
+    Libraries carry different Unicode versions and may split texts differently
+    at such characters; on all others they agree.
+    """
+    old, points = unicodedata.ucd_3_2_0.category, map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)])
+    changed = [ord(c) for c in points if (kind := old(c)[0]) == "C" and c > "\x9f" or kind != unicodedata.category(c)[0]]
+    ends = [i for i, c in enumerate(changed) if i + 1 == len(changed) or changed[i + 1] != c + 1]
+    begins = [0, *(i + 1 for i in ends[:-1])]
+    return re.compile("[" + "".join(f"{re.escape(chr(changed[a]))}-{re.escape(chr(changed[b]))}" for a, b in zip(begins, ends)) + "]")
+
+
 def _normalized(text: str) -> str:
     # Lower case goes character by character: no final form of sigma.
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
