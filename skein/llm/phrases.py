@@ -7,8 +7,8 @@ memory budget of a group is extended by another word, so that no prefix is too
 large.  Then all suffixes of a group of prefixes meet in one task, which builds
 their subtrees and reads the counts of phrases from the totals of the leaves.
 
-Suffixes end with their piece of text (at a punctuation mark or a line break),
-and equal ones are counted before they are shuffled.
+Suffixes end with their piece of text (at a punctuation mark or a line break).
+They are shuffled as the lists of what follows each prefix in a slice of texts.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +25,8 @@ from skein.llm.text import Words, mix, sequence_hashes, signed, word_slices
 from skein.session import materialize
 from skein.sources.tables import read_table
 
-#: Suffixes that the subtrees of one group hold in memory, about 50 bytes each.
-GROUP_SUFFIXES = 4_000_000
+#: Suffixes that the subtrees of one group hold in memory, up to 300 bytes each while they are built.
+GROUP_SUFFIXES = 1_000_000
 #: Candidates ranked together before the ranks of a language are merged.
 RANKED_TOGETHER = 500_000
 UNKNOWN = "und"
@@ -66,15 +67,17 @@ class _Suffixes:
         self.text, offsets = _gather(padded, words.starts, words.ends + 1)
         self.starts, self.ends = offsets[:-1], offsets[1:] - 1
         self.text[self.ends] = 0x20
-        self.langs = langs
-        self._of_lang = np.array([hash_text(x) for x in langs], dtype=np.uint64)
+        self.names = sorted(set(langs))
+        number = {x: i for i, x in enumerate(self.names)}
+        self.doc_lang = np.array([number[x] for x in langs])[self.doc]
+        self._of_lang = np.array([hash_text(x) for x in self.names], dtype=np.uint64)
 
     def keys(self, at: np.ndarray, length: int) -> np.ndarray:
         """A hash of the language and ``length`` words from each of ``at`` on, fewer at the end of a piece."""
-        return mix(sequence_hashes(self.hashes, at, at + np.minimum(length, self.room[at])) ^ self._of_lang[self.doc[at]])
+        return mix(sequence_hashes(self.hashes, at, at + np.minimum(length, self.room[at])) ^ self._of_lang[self.doc_lang[at]])
 
     def lang(self, at: np.ndarray) -> pa.Array:
-        return pa.array(self.langs).take(pa.array(self.doc[at]))
+        return pa.array(self.names).take(pa.array(self.doc_lang[at]))
 
     def phrase(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
         return _strings(self.text, self.starts[first], self.ends[last])
@@ -117,53 +120,66 @@ def _heavy(counts: DataFrame, budget: int) -> np.ndarray:
 
 
 def _subtree_counts(docs: DataFrame, heavy: list[np.ndarray], groups: int, least: int) -> DataFrame:
-    """Counts of all phrases of two and three words that occur ``least`` times: ``lang, pair, third, n``.
+    """Counts of all phrases of two and three words that occur ``least`` times: ``lang, phrase, size, n``.
 
     ``heavy[k]`` are the prefixes of ``k + 1`` words that are extended by a word.
     Phrases of two heavy words are left out; they have been counted.
     """
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each prefix in a slice: how its suffixes go on, a line for each occurrence."""
         for s in _slices(batches):
             at = np.flatnonzero(s.room >= 2)
-            _, first, n = np.unique(s.keys(at, 3), return_index=True, return_counts=True)
-            at = at[first]
-            depth = np.ones(len(at), dtype=np.int8)
+            keys = [s.keys(at, k) for k in (1, 2, 3)]
+            depth = np.ones(len(at), dtype=np.int64)
             for k, known in enumerate(heavy, 1):
-                depth[depth == k] += np.isin(s.keys(at[depth == k], k), known)
-            long = s.room[at] >= 3
-            third = np.where(long, at + 2, at)
-            words = _strings(s.text, s.starts[third], np.where(long, s.ends[third], s.starts[third]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(depth), s.lang(at), s.phrase(at, at + 1), words, pa.array(n.astype(np.int32))], names=["depth", "lang", "pair", "third", "n"]
-            )
+                depth[depth == k] += np.isin(keys[k - 1][depth == k], known)
+            owner = np.choose(depth - 1, keys)
+            order = np.argsort(owner)
+            at, depth, owner = at[order], depth[order], owner[order]
+            last = at + np.minimum(s.room[at], 3) - 1
+            rest = at + depth
+            begins = np.where(rest <= last, s.starts[np.minimum(rest, last)], s.ends[last])
+            text, offsets = _gather(s.text, begins, s.ends[last] + 1)
+            text[offsets[1:] - 1] = 0x0A
+            first = np.flatnonzero(owner != np.append(~owner[:1], owner[:-1]))
+            lines = pa.StringArray.from_buffers(len(first), pa.py_buffer(np.append(offsets[first], offsets[-1]).astype(np.int32)), pa.py_buffer(text))
+            prefix = s.phrase(at[first], np.minimum(at + depth - 1, last)[first])
+            yield pa.RecordBatch.from_arrays([s.lang(at[first]), prefix, pa.array(depth[first].astype(np.int8)), lines], names=["lang", "prefix", "depth", "rest"])
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, leaf = [], 0, ["depth", "lang", "pair", "third"]
+        held, size, leaf = [], 0, ["lang", "depth", "suffix"]
 
         def leaves() -> pa.Table:
-            return pa.Table.from_batches(held).group_by(leaf).aggregate([("n", "sum")]).rename_columns([*leaf, "n"])
+            return pa.concat_tables(held).group_by(leaf).aggregate([("n", "sum")]).rename_columns([*leaf, "n"])
 
         for batch in batches:
-            held.append(batch.set_column(4, "n", batch["n"].cast(pa.int64())))
-            size += len(batch)
+            rest = pa.concat_arrays([batch["rest"]])
+            bounds = np.frombuffer(rest.buffers()[1], dtype=np.int32)[rest.offset : rest.offset + len(rest) + 1]
+            text = np.frombuffer(rest.buffers()[2], dtype=np.uint8)[bounds[0] : bounds[-1]]
+            ends = np.flatnonzero(text == 0x0A) + 1
+            lines = pa.StringArray.from_buffers(len(ends), pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(text))
+            row = pa.array(np.searchsorted(bounds - bounds[0], ends) - 1)
+            suffix = pc.binary_join_element_wise(batch["prefix"].take(row), lines, " ")
+            held.append(pa.table([batch["lang"].take(row), batch["depth"].take(row), suffix, np.ones(len(row), dtype=np.int64)], names=[*leaf, "n"]))
+            size += len(row)
             if size > GROUP_SUFFIXES:
-                held = leaves().to_batches()
-                size = 0
+                held, size = [leaves()], 0
         if not held:
             return
         tree = leaves()
-        pairs = tree.filter(pa.compute.less(tree["depth"], 3)).group_by(["lang", "pair"]).aggregate([("n", "sum")]).rename_columns(["lang", "pair", "n"])
-        pairs = pairs.append_column("third", pa.array([""] * len(pairs), pa.string()))
-        triples = tree.filter(pa.compute.not_equal(tree["third"], ""))
-        for level in (pairs, triples):
-            often = level.filter(pa.compute.greater_equal(level["n"], least))
-            yield from often.select(["lang", "pair", "third", "n"]).to_batches()
+        words = pc.split_pattern(pc.utf8_rtrim(tree["suffix"], " \n"), " ")
+        long = pc.equal(pc.list_value_length(words), 3)
+        pair = pc.binary_join_element_wise(pc.list_element(words, 0), pc.list_element(words, 1), " ")
+        inner = pa.table([tree["lang"], pair, tree["n"]], names=["lang", "phrase", "n"]).filter(pc.less(tree["depth"], 3))
+        whole = pa.table([tree["lang"], pc.binary_join(words, " "), tree["n"]], names=["lang", "phrase", "n"]).filter(long)
+        for length, level in ((2, inner), (3, whole)):
+            nodes = level.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
+            often = nodes.filter(pc.greater_equal(nodes["n"], least))
+            yield from often.append_column("size", pa.array([length] * len(often), pa.int32())).select(["lang", "phrase", "size", "n"]).to_batches()
 
-    # The words that own a suffix: one, or more where shorter prefixes are heavy.
-    prefix = F.when(F.col("depth") == 1, F.substring_index("pair", " ", 1)).when(F.col("depth") == 2, F.col("pair")).otherwise(F.concat_ws(" ", "pair", "third"))
-    rows = docs.mapInArrow(suffixes, "depth byte, lang string, pair string, third string, n int").repartition(groups, "lang", prefix)
-    return rows.mapInArrow(subtrees, "lang string, pair string, third string, n long")
+    rows = docs.mapInArrow(suffixes, "lang string, prefix string, depth byte, rest string").repartition(groups, "lang", "prefix")
+    return rows.mapInArrow(subtrees, "lang string, phrase string, size int, n long")
 
 
 def _part(phrase: str, first: int, last: int) -> Column:
@@ -209,13 +225,10 @@ def mine_phrases(docs: DataFrame, least: int = 10, top: int = 2000, budget: int
     if len(heavy[0]):
         pairs = materialize(_prefix_counts(docs, 2, heavy[0]), "phrases")
         heavy.append(_heavy(pairs, budget))
-        pairs = pairs.where(F.col("n") > budget).select("lang", F.col("phrase").alias("pair"), F.lit("").alias("third"), "n")
+        pairs = pairs.where(F.col("n") > budget).select("lang", "phrase", F.lit(2).alias("size"), "n")
     nodes = _subtree_counts(docs, heavy, max(1, -(-2 * total // budget)), least)
     nodes = materialize(nodes.unionByName(pairs) if pairs else nodes, "phrases")
-    phrases = nodes.where(F.col("n") >= least).select(
-        "lang", F.when(F.col("third") == "", F.col("pair")).otherwise(F.concat_ws(" ", "pair", "third")).alias("phrase"),
-        F.when(F.col("third") == "", 2).otherwise(3).alias("size"), F.col("n").alias("a"),
-    )
+    phrases = nodes.where(F.col("n") >= least).withColumnRenamed("n", "a")
     counts = words.where(F.col("n") >= least).select("lang", "phrase", "n").unionByName(phrases.where("size = 2").select("lang", "phrase", F.col("a").alias("n")))
     inner = F.array(_part("phrase", 1, 2), _part("phrase", 2, 3))
     longer = phrases.where("size = 3").select("lang", F.explode(inner).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("_longer"))
