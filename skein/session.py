@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,10 +50,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+#: Lists that record the folders made while they are open, innermost last.
+_recording: list[list[str]] = []
+
+
+@contextmanager
+def recorded_scratch() -> Iterator[list[str]]:
+    """The scratch folders that this process makes inside the block."""
+    made: list[str] = []
+    _recording.append(made)
+    try:
+        yield made
+    finally:
+        _recording.remove(made)
+
+
+def remove_scratch(spark: SparkSession, made: list[str]) -> None:
+    """Delete folders recorded by :func:`recorded_scratch`, once nothing reads them any more."""
+    while made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` below the checkpoint root."""
     root = checkpoint_root(spark)
     path = f"{root}/skein/{job}/{uuid.uuid4().hex}"
+    for made in _recording:
+        made.append(path)
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
     return path
