@@ -58,8 +58,15 @@ def batch_counts(records: DataFrame) -> DataFrame:
 
 
 def sliding_counts(records: DataFrame) -> DataFrame:
-    """Counts per value over thirty-second windows every ten seconds."""
-    return windowed_counts(records, SLIDING_WINDOW, SLIDE)
+    """Counts per value over thirty-second windows every ten seconds.
+
+    Each record is counted once, in its ten seconds; a window adds up three of
+    these counts.
+    """
+    shifts = F.array(*[F.expr(f"interval {s} seconds") for s in (0, 10, 20)])
+    panes = batch_counts(records).withColumn("window_start", F.explode(F.transform(shifts, lambda s: F.col("window_start") - s)))
+    end = (F.col("window_start") + F.expr(f"interval {SLIDING_WINDOW}")).alias("window_end")
+    return panes.groupBy("window_start", "value").agg(F.sum("n").alias("n")).select("window_start", end, "value", "n")
 
 
 def running_counts(records: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from skein.functions.fields import date_folder, parent_dir
 from skein.operators import words as W
-from skein.plans.store import BatchStore
 from skein.session import scratch_dir
 from skein.sources import files as FS
 from skein.sources.sinks import print_lines, write_lines, write_tsv
+from skein.sources.batches import read_batches, write_batches
 from skein.sources.tables import read_table
 
 
@@ -117,27 +117,30 @@ def merge_word_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"), F.max("last_batch").alias("last_batch"))
 
 
-def merge_word_batch(store: BatchStore, batch_id: str, batch_lines: DataFrame) -> bool:
-    """Add the word counts of one batch of files to ``store``; a merged batch is a no-op."""
-    return store.merge([batch_id], W.word_count(batch_lines).withColumn("last_batch", F.lit(batch_id)))
-
-
 def word_count_incremental(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Keep a stored word count current, one delivery-date batch of files at a time.
 
-    Batches are the files grouped by their date folder.  Those not yet in the
-    store are counted in one pass, per batch and word; files of merged batches
-    are not counted again.  Output ``word, n, last_batch``.
+    Batches are the files grouped by their date folder.  Those not yet stored
+    are counted in one pass, per batch and word, and stored as partitions of
+    their own; files of stored batches are not counted again.  Output
+    ``word, n, last_batch``.
     """
-    store = BatchStore(spark, store_path or scratch_dir(spark, "word_count_incremental"), COUNTS_SCHEMA, merge_word_counts)
+    path = store_path or scratch_dir(spark, "word_count_incremental")
+    # One row per delivery day: the batch list is bounded by the calendar, not the data.
+    known = {r[0] for r in stored_word_counts(spark, path).select("last_batch").distinct().collect()}
     # Files outside any date folder form one batch of their own.
     lines = _lines(spark, root).withColumn("last_batch", F.coalesce(date_folder("file_name"), F.lit("")))
-    # One row per delivery day: the batch list is bounded by the calendar, not the data.
-    pending = sorted(r[0] for r in lines.select("last_batch").distinct().collect() if not store.has(r[0]))
+    pending = sorted({r[0] for r in lines.select("last_batch").distinct().collect()} - known)
     if pending:
         words = lines.where(F.col("last_batch").isin(pending)).select("last_batch", F.explode(W.tokens("line")).alias("word"))
-        store.merge(pending, words.groupBy("word", "last_batch").agg(F.count(F.lit(1)).alias("n")))
-    return store.read()
+        write_batches(words.groupBy("word", "last_batch").agg(F.count(F.lit(1)).alias("n")), path, "last_batch")
+    return merge_word_counts(stored_word_counts(spark, path))
+
+
+def stored_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Counts of each batch and word stored below ``path``: ``word, n, last_batch``."""
+    # An empty partition value comes back as null.
+    return read_batches(spark, path, COUNTS_SCHEMA).withColumn("last_batch", F.coalesce("last_batch", F.lit("")))
 
 
 def _busiest_folder(spark: SparkSession, root: str) -> str:

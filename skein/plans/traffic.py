@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from skein.functions.fields import checked_add, checked_sum, date_folder
 from skein.operators import traffic as T
-from skein.plans.store import BatchStore
 from skein.session import scratch_dir
 from skein.sources.sinks import write_tsv
+from skein.sources.batches import read_batches, write_batches
 from skein.sources.tables import read_table
 
 
@@ -107,25 +107,24 @@ def _batch_of(file_name: str = "file_name"):
 def traffic_totals_upsert(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Stored per-phone totals kept current by merging each delivery day's files once.
 
-    Batches are the log files grouped by their date folder.  Of those not yet
-    stored, malformed lines go to the store ``<store_path>/quarantine`` and
-    per-phone sums to the store ``<store_path>/totals``; merged batches are not
-    summed again.  Output ``phone, up_flow, down_flow, sum_flow, last_batch``.
+    Batches are the log files grouped by their date folder.  Those not yet
+    stored are summed per phone and stored below ``<store_path>/totals``, after
+    their malformed lines went to ``<store_path>/quarantine``; stored batches
+    are not read again.  Output ``phone, up_flow, down_flow, sum_flow, last_batch``.
     """
     path = store_path or scratch_dir(spark, "traffic_totals_upsert")
-    log = _log(spark, root)
-    malformed = T.traffic_quarantine(log).withColumn("last_batch", _batch_of())
-    quarantine = BatchStore(spark, f"{path}/quarantine", malformed.schema, lambda rows: rows)
-    totals = BatchStore(spark, f"{path}/totals", STORED_TOTALS_SCHEMA, _merge_totals)
+    log = _log(spark, root).withColumn("last_batch", _batch_of())
+    stored = lambda: read_batches(spark, f"{path}/totals", STORED_TOTALS_SCHEMA).withColumn("last_batch", F.coalesce("last_batch", F.lit("")))
     # One row per delivery day: the batch list is bounded by the calendar, not the data.
-    batches = sorted(r[0] for r in log.select(_batch_of()).distinct().collect())
-    if pending := [b for b in batches if not quarantine.has(b)]:
-        quarantine.merge(pending, malformed.where(F.col("last_batch").isin(pending)))
-    if pending := [b for b in batches if not totals.has(b)]:
-        records = T.traffic_records(log.where(_batch_of().isin(pending)), keep=("file_name",))
-        sums = T.totals(records.withColumn("last_batch", _batch_of()), "phone", "last_batch")
-        totals.merge(pending, sums.select("phone", "up_flow", "down_flow", "last_batch"))
-    return totals.read().select("phone", "up_flow", "down_flow", checked_add("up_flow", "down_flow").alias("sum_flow"), "last_batch")
+    known = {r[0] for r in stored().select("last_batch").distinct().collect()}
+    pending = sorted({r[0] for r in log.select("last_batch").distinct().collect()} - known)
+    if pending:
+        new = log.where(F.col("last_batch").isin(pending)).drop("last_batch")
+        write_batches(T.traffic_quarantine(new).withColumn("last_batch", _batch_of()), f"{path}/quarantine", "last_batch")
+        records = T.traffic_records(new, keep=("file_name",)).withColumn("last_batch", _batch_of())
+        sums = T.totals(records, "phone", "last_batch").select("phone", "up_flow", "down_flow", "last_batch")
+        write_batches(sums, f"{path}/totals", "last_batch")
+    return _merge_totals(stored()).select("phone", "up_flow", "down_flow", checked_add("up_flow", "down_flow").alias("sum_flow"), "last_batch")
 
 
 def subscriber_usage_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:

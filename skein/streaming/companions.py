@@ -24,14 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 from skein.operators import comovement as C
 from skein.operators import tracks as K
 from skein.session import recorded_scratch, remove_scratch, scratch_dir
+from skein.sources.batches import read_latest_batch, write_batch, write_batches
 from skein.sources.tables import read_table
 from skein.streaming.sources import table_as_stream
 
 POINTS_SCHEMA = "file_name string, offset bigint, imei string, time bigint, lat bigint, lon bigint, ride_day int, batch_id bigint"
 NEAR_SCHEMA = "case_id bigint, imei string, time bigint, ride_day int"
-COMPANIONS_SCHEMA = (
-    "case_id bigint, imei string, n_segments bigint, total_seconds bigint, first_time bigint, last_time bigint, batch_id bigint"
-)
+COMPANIONS_SCHEMA = "case_id bigint, imei string, n_segments bigint, total_seconds bigint, first_time bigint, last_time bigint"
 #: Last ride day that is kept apart; impossible times (other units, broken clocks) share the day -1.
 LAST_DAY = 50_000
 
@@ -41,11 +40,6 @@ def _ride_day(time: str) -> Column:
     return F.when(day.between(0, LAST_DAY), day).otherwise(-1).cast("int")
 
 
-def _replace(rows: DataFrame, path: str, *keys: str) -> None:
-    """Write ``rows`` in place of the stored ones with the same ``keys``; other rows of the table stay."""
-    rows.write.partitionBy(*keys).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-
-
 def companion_batch(cases: DataFrame, out: str):
     """The ``foreachBatch`` function that adds tracker lines to the search below ``out``."""
 
@@ -53,9 +47,9 @@ def companion_batch(cases: DataFrame, out: str):
         spark, number = lines.sparkSession, F.lit(batch_id).cast("bigint").alias("batch_id")
         lines = lines.persist()
         try:
-            _replace(K.gps_malformed_lines(lines).select("*", number), f"{out}/quarantine", "batch_id")
+            write_batch(K.gps_malformed_lines(lines), f"{out}/quarantine", batch_id)
             points = K.gps_points(lines).select("file_name", "offset", "imei", "time", "lat", "lon", _ride_day("time").alias("ride_day"), number)
-            _replace(points, f"{out}/points", "ride_day", "batch_id")
+            write_batches(points, f"{out}/points", "ride_day", "batch_id")
         finally:
             lines.unpersist()
         stored = spark.read.schema(POINTS_SCHEMA).parquet(f"{out}/points")
@@ -67,9 +61,9 @@ def companion_batch(cases: DataFrame, out: str):
                 times = near.select("case_id", "imei", "time", _ride_day("time").alias("ride_day")).distinct()
                 # An empty row for each day replaces what was near before on days where nothing is now.
                 searched = spark.createDataFrame([(None, None, None, d) for d in days], NEAR_SCHEMA)
-                _replace(times.unionByName(searched), f"{out}/near", "ride_day")
+                write_batches(times.unionByName(searched), f"{out}/near", "ride_day")
             found = C.companion_devices(C.co_travel_segments(_near(spark, out)))
-            found.write.mode("overwrite").parquet(f"{out}/companions/batch_id={batch_id}")
+            write_batch(found, f"{out}/companions", batch_id)
         remove_scratch(spark, made)
 
     return run
@@ -94,9 +88,7 @@ def start_companion_search(lines: DataFrame, cases: DataFrame, out: str, checkpo
 
 def read_companions(spark: SparkSession, out: str) -> DataFrame:
     """The companions after the latest micro-batch: one row per case and device."""
-    stored = spark.read.schema(COMPANIONS_SCHEMA).parquet(f"{out}/companions")
-    latest = max((int(f.split("/batch_id=")[1].split("/")[0]) for f in stored.inputFiles()), default=-1)
-    return stored.where(F.col("batch_id") == latest).drop("batch_id")
+    return read_latest_batch(spark, f"{out}/companions", COMPANIONS_SCHEMA)
 
 
 def companion_devices_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -2,10 +2,8 @@
 
 Each job is a streaming aggregation whose state lives in Spark's state
 store under the query checkpoint; every micro-batch emits the keys it
-changed (update mode) and appends them to a stored table keyed like the
-aggregate (:class:`skein.streaming.snapshots.UpdateLog`: per-batch updates,
-periodic snapshots, newest row per key on read), so a batch costs work in
-proportion to what it changed.  A restart resumes from the checkpoint: files already
+changed (update mode) and stores them as a batch of a table, where the newest
+row of each key counts, so a batch costs work in proportion to what it changed.  A restart resumes from the checkpoint: files already
 taken are not read again and counts are not lost.
 
 * :func:`start_word_count` keeps word counts over line files,
@@ -25,7 +23,7 @@ from skein.operators import traffic as T
 from skein.operators import tracks as K
 from skein.operators import words as W
 from skein.session import scratch_dir
-from skein.streaming.snapshots import UpdateLog
+from skein.sources.batches import newest_rows, read_batches, write_batch
 from skein.streaming.sources import table_as_stream
 
 WORDS_SCHEMA = "word string, n bigint"
@@ -33,12 +31,12 @@ TOTALS_SCHEMA = "phone string, up_flow bigint, down_flow bigint, sum_flow bigint
 POSITIONS_SCHEMA = "imei string, time bigint, lat bigint, lon bigint"
 
 
-def _start(result: DataFrame, table: str, schema: str, keys: list[str], checkpoint: str,
+def _start(result: DataFrame, table: str, schema: str, checkpoint: str,
            trigger: str, available_now: bool) -> StreamingQuery:
     cols = [c.split()[0] for c in schema.split(",")]
 
     def run(updates: DataFrame, batch_id: int) -> None:
-        UpdateLog(updates.sparkSession, table, schema, keys).apply(batch_id, updates.select(*cols))
+        write_batch(updates.select(*cols), table, batch_id)
 
     writer = result.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
@@ -47,13 +45,13 @@ def _start(result: DataFrame, table: str, schema: str, keys: list[str], checkpoi
 
 def read_table(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
     """The current rows of a stored table written by one of these jobs."""
-    return UpdateLog(spark, table, schema, keys).read()
+    return newest_rows(read_batches(spark, table, f"{schema}, batch_id bigint"), *keys)
 
 
 def start_word_count(lines: DataFrame, table: str, checkpoint: str, trigger: str = "10 seconds",
                      available_now: bool = False) -> StreamingQuery:
     """Running word counts of a stream of ``line`` rows, stored in ``table``."""
-    return _start(W.word_count(lines), table, WORDS_SCHEMA, ["word"], checkpoint, trigger, available_now)
+    return _start(W.word_count(lines), table, WORDS_SCHEMA, checkpoint, trigger, available_now)
 
 
 def start_traffic_totals(log_lines: DataFrame, table: str, quarantine: str, checkpoint: str,
@@ -63,7 +61,7 @@ def start_traffic_totals(log_lines: DataFrame, table: str, quarantine: str, chec
     Returns the two queries: the totals and the quarantine appender.
     """
     totals = T.traffic_totals(T.traffic_records(log_lines, keep=()))
-    q_totals = _start(totals, table, TOTALS_SCHEMA, ["phone"], f"{checkpoint}/totals", trigger, available_now)
+    q_totals = _start(totals, table, TOTALS_SCHEMA, f"{checkpoint}/totals", trigger, available_now)
     bad = T.traffic_quarantine(log_lines).writeStream.format("parquet").option("path", quarantine).option(
         "checkpointLocation", f"{checkpoint}/quarantine"
     )
@@ -88,7 +86,7 @@ def latest_positions(points: DataFrame) -> DataFrame:
 def start_latest_positions(gps_lines: DataFrame, table: str, checkpoint: str, trigger: str = "10 seconds",
                            available_now: bool = False) -> StreamingQuery:
     """Each device's latest position from a stream of tracker lines, upserted into ``table``."""
-    return _start(latest_positions(K.gps_points(gps_lines, keep=())), table, POSITIONS_SCHEMA, ["imei"], checkpoint,
+    return _start(latest_positions(K.gps_points(gps_lines, keep=())), table, POSITIONS_SCHEMA, checkpoint,
                   trigger, available_now)
 
 

@@ -8,8 +8,8 @@ from skein.operators import messages as M
 from skein.operators import tracks as K
 from skein.operators import traffic as T
 from skein.operators import words as W
+from skein.sources.batches import newest_rows, read_batches, read_latest_batch, write_batch
 from skein.streaming import event_time, files as streams, messages as S
-from skein.streaming.snapshots import UpdateLog
 from skein.streaming.sources import table_stream, topic_options
 
 UTC = dt.timezone.utc
@@ -134,16 +134,37 @@ def test_streamed_tables_match_reference_sql(spark, sf01, query, sql):
     assert normalize(query(spark, sf01).collect()) == normalize(duck(sf01).execute(sql).fetchall())
 
 
-def test_update_log_compaction_keeps_newest_rows(spark, tmp):
-    log = UpdateLog(spark, f"{tmp}/t", "k string, v bigint", ["k"], compact_every=2)
+def test_newest_rows_count_and_a_repeated_batch_replaces_itself(spark, tmp):
+    schema = "k string, v bigint"
     batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)], [("a", 9)]]
     for i, rows in enumerate(batches):
-        log.apply(i, spark.createDataFrame(rows, "k string, v bigint"))
-    assert {r.k: r.v for r in log.read().collect()} == {"a": 9, "b": 7, "c": 5}
-    assert {r.k: r.v for r in log.read(upto=2).collect()} == {"a": 2, "b": 1, "c": 5}
+        write_batch(spark.createDataFrame(rows, schema), f"{tmp}/t", i)
+
+    def table():
+        return {r.k: r.v for r in newest_rows(read_batches(spark, f"{tmp}/t", f"{schema}, batch_id bigint"), "k").collect()}
+
+    assert table() == {"a": 9, "b": 7, "c": 5}
     # The newest batch runs again after a failure, this time with other rows.
-    log.apply(4, spark.createDataFrame([("a", 10)], "k string, v bigint"))
-    assert {r.k: r.v for r in log.read().collect()} == {"a": 10, "b": 7, "c": 5}
+    write_batch(spark.createDataFrame([("a", 10)], schema), f"{tmp}/t", 4)
+    assert table() == {"a": 10, "b": 7, "c": 5}
+    assert read_batches(spark, f"{tmp}/none", schema).isEmpty()
+
+
+def test_running_counts_live_in_the_checkpoint(spark, tmp):
+    watch = f"{tmp}/watch"
+
+    def run(reports):
+        records = table_stream(spark, watch, spark.read.parquet(watch).schema, max_files_per_trigger=1)
+        S.start_running_counts(records, reports, f"{tmp}/ckpt", available_now=True).awaitTermination()
+        return {r.value: r.n for r in read_latest_batch(spark, reports, S.RUNNING_SCHEMA).collect()}
+
+    add_file(spark, watch, [rec(0, "idle", 0), rec(1, None, 1), rec(1, None, 1)], REC_SCHEMA)
+    assert run(f"{tmp}/first") == {"idle": 1, None: 2}
+    # The restart has no earlier reports: what they held comes from the state store.
+    add_file(spark, watch, [rec(2, "busy", 10)], REC_SCHEMA)
+    assert run(f"{tmp}/second") == {"idle": 1, None: 2, "busy": 1}
+    # The session's own choice of a state store is left as it was.
+    assert spark.conf.get(S.STATE_PROVIDER, "none") == "none"
 
 
 def test_processing_time_counts_stop_gracefully(spark, tmp):
@@ -158,13 +179,6 @@ def test_processing_time_counts_stop_gracefully(spark, tmp):
     assert got == {"a": 1, "b": 1}
 
 
-def test_additive_log_sums_parts_across_compaction(spark, tmp):
-    log = UpdateLog(spark, f"{tmp}/w", "k string, n bigint", ["k"], compact_every=2, additive=True)
-    for i, rows in enumerate([[("a", 1), (None, 2)], [("a", 3)], [("b", 1), (None, 1)], [("a", 1)]]):
-        log.apply(i, spark.createDataFrame(rows, "k string, n bigint"))
-    assert {r.k: r.n for r in log.read().collect()} == {"a": 5, "b": 1, None: 3}
-
-
 def test_tables_stored_as_folders_stream_like_single_files(spark, sf01, tmp):
     from skein.streaming import files as watched
 

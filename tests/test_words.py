@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sqlcheck import duck, normalize
 from skein.operators import words as W
 from skein.plans import text
+from skein.sources.batches import write_batches
 
 
 def lines_df(spark, lines, file_name="f.txt"):
@@ -109,16 +110,31 @@ def test_matches_reference_sql(spark, query, sql, folder):
     assert normalize(query(spark, root).collect()) == normalize(duck(root).execute(sql).fetchall())
 
 
-def test_incremental_batch_is_merged_once(spark, tmp):
-    from skein.plans.store import BatchStore
+def land(spark, root, day, lines):
+    rows = [(f"docs/{day}/f.txt", i, line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "file_name string, offset long, line string").write.mode("append").parquet(f"{root}/corpus_lines.parquet")
 
-    store = BatchStore(spark, f"{tmp}/store", text.COUNTS_SCHEMA, text.merge_word_counts)
-    first = lines_df(spark, ["a b", "a"])
-    assert text.merge_word_batch(store, "2026-03-02", first)
-    assert not text.merge_word_batch(store, "2026-03-02", first)
-    assert text.merge_word_batch(store, "2026-03-03", lines_df(spark, ["b"]))
-    got = {r.word: (r.n, r.last_batch) for r in store.read().collect()}
-    assert got == {"a": (2, "2026-03-02"), "b": (2, "2026-03-03")}
+
+def test_incremental_count_reads_each_batch_once(spark, tmp):
+    def counts():
+        return {r.word: (r.n, r.last_batch) for r in text.word_count_incremental(spark, tmp, f"{tmp}/store").collect()}
+
+    land(spark, tmp, "2026-03-02", ["a b", "a"])
+    land(spark, tmp, "undated", ["c"])
+    first = {"a": (2, "2026-03-02"), "b": (1, "2026-03-02"), "c": (1, "")}
+    assert counts() == first and counts() == first
+    # Lines that appear later in a stored batch are not counted; a new batch is.
+    land(spark, tmp, "2026-03-02", ["late"])
+    land(spark, tmp, "2026-03-03", ["b"])
+    assert counts() == first | {"b": (2, "2026-03-03")}
+
+
+def test_a_batch_stored_again_replaces_itself(spark, tmp):
+    for line in ("a a", "a b"):
+        write_batches(lines_counts(spark, [line], "d1"), f"{tmp}/store", "last_batch")
+        write_batches(lines_counts(spark, ["a"], "d2"), f"{tmp}/store", "last_batch")
+    stored = text.merge_word_counts(text.stored_word_counts(spark, f"{tmp}/store"))
+    assert {r.word: (r.n, r.last_batch) for r in stored.collect()} == {"a": (2, "d2"), "b": (1, "d1")}
 
 
 def test_word_count_sink_is_ordered_and_refuses_existing(spark, sf01, tmp):
@@ -158,35 +174,6 @@ def test_tuple_sink_writes_every_word(spark, sf01, tmp):
     assert sorted(written) == sorted(expected)
 
 
-def test_batches_that_missed_the_ledger_are_merged_again(spark, tmp):
-    from skein.plans.store import BatchStore
-
-    def opened():
-        return BatchStore(spark, f"{tmp}/store", text.COUNTS_SCHEMA, text.merge_word_counts)
-
-    first = opened()
-    first.merge(["d1"], lines_counts(spark, ["a b"], "d1"))
-    # The run stops after it wrote the rows of d2 and before it recorded them.
-    first.write(lines_counts(spark, ["a"], "d2"))
-    second = opened()
-    assert not second.has("d2") and second.has("d1")
-    assert {r.word: r.n for r in second.read().collect()} == {"a": 1, "b": 1}
-    second.merge(["d2"], lines_counts(spark, ["a"], "d2"))
-    assert {r.word: r.n for r in second.read().collect()} == {"a": 2, "b": 1}
-    assert opened().has("d2")
-
-
-def test_compacted_store_keeps_every_batch(spark, tmp):
-    from skein.plans.store import BatchStore
-
-    store = BatchStore(spark, f"{tmp}/store", text.COUNTS_SCHEMA, text.merge_word_counts, compact_every=2)
-    for day in range(1, 6):
-        assert store.merge([f"d{day}"], lines_counts(spark, [f"a w{day}"], f"d{day}"))
-    again = BatchStore(spark, f"{tmp}/store", text.COUNTS_SCHEMA, text.merge_word_counts, compact_every=2)
-    assert {r.word: (r.n, r.last_batch) for r in again.read().collect()} == {"a": (5, "d5")} | {f"w{d}": (1, f"d{d}") for d in range(1, 6)}
-    assert len(again._current()) <= 2 and not again.merge(["d1"], lines_counts(spark, ["a"], "d1"))
-
-
 def lines_counts(spark, lines, batch):
     return W.word_count(lines_df(spark, lines)).withColumn("last_batch", F.lit(batch))
 
