@@ -40,15 +40,21 @@ SHORT_TIME = "short_time"
 FIRST_PLAUSIBLE_TIME = 946684800
 LAST_PLAUSIBLE_TIME = 4102444799
 
+#: Optional number fields of a line, from the sixth on.
+MOTION = ("altitude", "speed", "heading")
+
 #: Reporting gap, in time units, that ends a ride or trip.
 RIDE_GAP = 60
 #: Shortest trip or segment kept, in time units.
 MIN_DURATION = 30
 
 
-def parse_gps(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "offset", "line")) -> DataFrame:
+def parse_gps(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "offset", "line"), motion: bool = False) -> DataFrame:
     """``keep`` columns plus ``imei, time, lat, lon, period_key`` and ``reason`` (null when well-formed).
 
+    With ``motion`` also the optional fields ``fix_flag, altitude, speed,
+    heading``; a number that can't be read is null and no fault of the line.
+
     Each line is parsed once (:func:`evaluate_once`); only the ``keep``
     columns travel with the parsed fields, so the scan reads no more.
     """
@@ -60,8 +66,10 @@ def parse_gps(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "offset",
         .when(time.isNull() | lat.isNull() | lon.isNull(), F.lit(BAD_NUMBER))
         .when(F.length(raw_time) < 9, F.lit(SHORT_TIME))
     )
+    optional = [field("_f", 4).alias("fix_flag"), *[strict_long(field("_f", i)).alias(c) for i, c in enumerate(MOTION, 5)]] if motion else []
     return evaluate_once(parsed.select(
         *keep,
+        *optional,
         field("_f", 0).alias("imei"),
         time.alias("time"),
         lat.alias("lat"),
@@ -121,6 +129,24 @@ def positions(points: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def device_tracks(lines: DataFrame) -> DataFrame:
+    """One fix per device and second: ``imei, time, lat, lon, altitude, speed, heading``.
+
+    Times in milliseconds are brought to seconds, implausible times and lines
+    without a position (flag ``V``, or both coordinates 0) are dropped.  Of
+    several fixes at one second the smallest is kept whole, comparing column
+    by column with nulls last.
+    """
+    parsed = parse_gps(lines, keep=(), motion=True).where(F.col("reason").isNull())
+    in_millis = F.col("time").between(FIRST_PLAUSIBLE_TIME * 1000, LAST_PLAUSIBLE_TIME * 1000 + 999)
+    fixes = parsed.withColumn("time", F.when(in_millis, floor_div("time", 1000)).otherwise(F.col("time")))
+    located = ~(F.col("fix_flag").eqNullSafe("V") | ((F.col("lat") == 0) & (F.col("lon") == 0)))
+    fixes = fixes.where(F.col("time").between(FIRST_PLAUSIBLE_TIME, LAST_PLAUSIBLE_TIME) & located)
+    order = ["lat", "lon", *[x for c in MOTION for x in (F.col(c).isNull().alias(f"no_{c}"), c)]]
+    first = fixes.groupBy("imei", "time").agg(F.min(F.struct(*order)).alias("_fix"))
+    return first.select("imei", "time", *[F.col(f"_fix.{c}").alias(c) for c in ("lat", "lon", *MOTION)])
+
+
 def device_trips(points: DataFrame, gap: int = RIDE_GAP, min_duration: int = MIN_DURATION,
                  bucket: int = 3600) -> DataFrame:
     """Trips per device: ``imei, start_time, end_time, n_points, path_length``.
@@ -296,6 +322,27 @@ LATE_GPS_POINTS_SQL = f"""
     ) WHERE days_late >= 1
 """
 
+DEVICE_TRACKS_SQL = """
+    WITH f AS (
+        SELECT CASE WHEN line = '' THEN [''] ELSE string_split(rtrim(line, chr(9)), chr(9)) END AS f FROM gps_log
+    ), p AS (
+        SELECT f[1] AS imei, f[5] AS flag,
+               CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') AND length(f[2]) >= 9 THEN TRY_CAST(f[2] AS BIGINT) END AS t,
+               CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS lat,
+               CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS BIGINT) END AS lon,
+               CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS BIGINT) END AS altitude,
+               CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+') THEN TRY_CAST(f[7] AS BIGINT) END AS speed,
+               CASE WHEN regexp_full_match(f[8], '[+-]?[0-9]+') THEN TRY_CAST(f[8] AS BIGINT) END AS heading
+        FROM f WHERE len(f) >= 4
+    ), s AS (
+        SELECT * REPLACE (CASE WHEN t BETWEEN 946684800000 AND 4102444799999 THEN t // 1000 ELSE t END AS t)
+        FROM p WHERE t IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+    )
+    SELECT imei, t AS time, lat, lon, altitude, speed, heading FROM s
+    WHERE t BETWEEN 946684800 AND 4102444799 AND flag IS DISTINCT FROM 'V' AND NOT (lat = 0 AND lon = 0)
+    QUALIFY row_number() OVER (PARTITION BY imei, t ORDER BY lat, lon, altitude NULLS LAST, speed NULLS LAST, heading NULLS LAST) = 1
+"""
+
 DEVICE_TRIPS_SQL = f"""
     WITH pos AS (
         SELECT imei, time, lat, lon FROM (

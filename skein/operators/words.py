@@ -69,6 +69,21 @@ def word_file_frequency(per_file: DataFrame) -> DataFrame:
     )
 
 
+def file_keywords(per_file: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that characterize each file best: ``file_name, rank, word, n, score``.
+
+    A word scores its count in the file times the logarithm of how many files
+    there are for each one that holds it.  Ties go by the word's bytes.  Tasks
+    keep only ``k`` words of a file before files are put together.
+    """
+    files = per_file.select(F.count_distinct("file_name").alias("_files"))
+    spread = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("_df")).crossJoin(F.broadcast(files))
+    score = F.round(F.col("n") * F.ln(F.col("_files") / F.col("_df")), 6)
+    scored = per_file.join(spread.select("word", "_files", "_df"), "word").select("file_name", "word", "n", score.alias("score"))
+    best = Window.partitionBy("file_name").orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("file_name", "rank", "word", "n", "score")
+
+
 def word_postings(per_file: DataFrame) -> DataFrame:
     """``word, files``: the inverted index, file names sorted by their UTF-8 bytes.
 
@@ -180,6 +195,15 @@ WORD_FILE_FREQUENCY_SQL = f"""
     GROUP BY w
 """
 
+FILE_KEYWORDS_SQL = f"""
+    WITH c AS ({WORD_COUNT_PER_FILE_SQL}), d AS (SELECT word, count(*) AS df FROM c GROUP BY word),
+    s AS (
+        SELECT file_name, c.word, n, round(n * ln((SELECT count(DISTINCT file_name) FROM c) / df), 6) AS score FROM c JOIN d ON c.word = d.word
+    )
+    SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, score
+    FROM s QUALIFY rank <= 10
+"""
+
 LINE_TOKENS_SQL = f"""
     SELECT file_name, "offset", CAST(p - 1 AS INTEGER) AS pos, t[p] AS token
     FROM ({TOKENS_SQL}), LATERAL (SELECT unnest(range(1, len(t) + 1)) AS p)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.fields import date_folder, parent_dir
 from skein.operators import words as W
-from skein.session import scratch_dir
+from skein.session import materialize, scratch_dir
 from skein.sources import files as FS
 from skein.sources.sinks import print_lines, write_lines, write_tsv
 from skein.sources.batches import read_batches, write_batches
@@ -74,6 +74,11 @@ def word_file_frequency(spark: SparkSession, root: str) -> DataFrame:
     return W.word_file_frequency(W.word_count_per_file(_lines(spark, root)))
 
 
+def file_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that are frequent in each file and rare in the others, ranked."""
+    return W.file_keywords(materialize(word_count_per_file(spark, root), "file_keywords"))
+
+
 def word_postings(spark: SparkSession, root: str) -> DataFrame:
     """Inverted index: each word with the sorted list of files containing it."""
     return W.word_postings(W.word_count_per_file(_lines(spark, root)))

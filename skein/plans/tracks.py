@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators import comovement as C
+from skein.operators import encounters as E
 from skein.operators import graph as G
 from skein.operators import tracks as K
-from skein.session import checkpoint_root
+from skein.session import checkpoint_root, materialize
 from skein.sources.sinks import write_tsv
 from skein.sources.tables import read_table
 
@@ -70,6 +71,17 @@ def proximity_devices(spark: SparkSession, root: str) -> DataFrame:
     return K.proximity_devices(K.proximity_points(_points(spark, root)))
 
 
+def device_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The clean track table: one fix per device and second, with altitude, speed and heading."""
+    return K.device_tracks(_log(spark, root))
+
+
+def target_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Devices that came near a watched vehicle, matched by the target's fix nearest in time."""
+    tracks = materialize(device_tracks(spark, root).select("imei", "time", "lat", "lon"), "target_encounters")
+    return E.target_encounters(tracks, _cases(spark, root))
+
+
 def device_trips(spark: SparkSession, root: str) -> DataFrame:
     """Each device's trips, split at reporting gaps over 60 s, of at least 30 s, with their path length."""
     return K.device_trips(_points(spark, root))

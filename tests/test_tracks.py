@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from sqlcheck import duck, normalize
 from skein.operators import comovement as C
+from skein.operators import encounters as E
 from skein.operators import graph as G
 from skein.operators import tracks as K
 from skein.operators.sessions import sessionize
@@ -174,6 +175,8 @@ QUERIES_WITH_SQL = [
     (tracks.proximity_points, K.PROXIMITY_POINTS_SQL),
     (tracks.device_daily_summary, K.DEVICE_DAILY_SUMMARY_SQL),
     (tracks.conflicting_fixes, K.CONFLICTING_FIXES_SQL),
+    (tracks.device_tracks, K.DEVICE_TRACKS_SQL),
+    (tracks.target_encounters, E.TARGET_ENCOUNTERS_SQL),
     (tracks.grid_density, K.GRID_DENSITY_SQL),
     (tracks.late_gps_points, K.LATE_GPS_POINTS_SQL),
     (tracks.device_trips, K.DEVICE_TRIPS_SQL),
@@ -297,3 +300,20 @@ def test_extreme_coordinates_are_no_companions(spark):
 def test_points_of_impossible_date_folders_are_not_late(spark):
     points = spark.createDataFrame([("gps/2026-02-30/a.log", 0, "a", 1772500000), ("gps/2026-03-20/a.log", 1, "a", 1772500000)], "file_name string, offset long, imei string, time long")
     assert [r.offset for r in K.late_gps_points(points).collect()] == [1]
+
+
+def test_tracks_keep_one_whole_fix_per_second(spark):
+    lines = [
+        "A\t1555400000\t5\t5", "A\t1555400000123\t5\t5\tA\t9\tx\t3", "A\t1555400000\t5\t5\tA\t9\t4",
+        "A\t1555400001\t7\t7\tV", "A\t1555400002\t0\t0", "B\t123456789\t1\t1", "B\t1555400000\t-1\t0\tA\t1\t2\t3\tjunk",
+    ]
+    assert sorted(map(tuple, K.device_tracks(gps_df(spark, lines)).collect())) == [
+        ("A", 1555400000, 5, 5, 9, 4, None), ("B", 1555400000, -1, 0, 1, 2, 3),
+    ]
+
+
+def test_each_second_belongs_to_the_nearest_fix(spark):
+    times = [100, 107, 109, 200, 300]
+    targets = spark.createDataFrame([(1, "T", t, t, 0) for t in times], "case_id long, target_imei string, time long, lat long, lon long")
+    got = {r.time: r.target_lat for r in E.nearest_fixes(targets).collect()}
+    assert got == {s: best for s in range(0, 400) for best in [min(times, key=lambda t: (abs(t - s), t))] if abs(best - s) <= 30}

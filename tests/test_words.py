@@ -99,6 +99,7 @@ QUERIES_WITH_SQL = [
     (text.corpus_totals, W.CORPUS_TOTALS_SQL),
     (text.bigram_count, W.BIGRAM_COUNT_SQL),
     (text.repeated_lines, W.REPEATED_LINES_SQL),
+    (text.file_keywords, W.FILE_KEYWORDS_SQL),
     (text.word_count_incremental, W.WORD_COUNT_INCREMENTAL_SQL),
 ]
 
