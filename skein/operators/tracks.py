@@ -159,6 +159,24 @@ def device_trips(points: DataFrame, gap: int = RIDE_GAP, min_duration: int = MIN
     return trips.where(F.col("end_time") - F.col("start_time") >= F.lit(min_duration))
 
 
+def trip_flows(points: DataFrame, cell: int = 5000, gap: int = RIDE_GAP, min_duration: int = MIN_DURATION,
+               bucket: int = 3600) -> DataFrame:
+    """Trips between areas: ``from_lat, from_lon, to_lat, to_lon, n_trips, n_devices``.
+
+    Trips are those of :func:`device_trips`; each leads from the square cell of
+    side ``cell`` that holds its first position to that of its last.  Trips are
+    counted per device first, so a busy pair of cells costs one row per device.
+    """
+    trips = sessionize(positions(points), ["imei"], "time", gap, bucket, position=("lat", "lon"), ends=True)
+    ends = {"from_lat": "first_lat", "from_lon": "first_lon", "to_lat": "last_lat", "to_lon": "last_lon"}
+    moves = trips.where(F.col("end_time") - F.col("start_time") >= F.lit(min_duration)).select(
+        "imei", *[grid_cell(position, cell).alias(name) for name, position in ends.items()]
+    )
+    return moves.groupBy(*ends, "imei").agg(F.count(F.lit(1)).alias("n")).groupBy(*ends).agg(
+        F.sum("n").alias("n_trips"), F.count(F.lit(1)).alias("n_devices")
+    )
+
+
 def _plausible(points: DataFrame) -> DataFrame:
     return points.where(F.col("time").between(FIRST_PLAUSIBLE_TIME, LAST_PLAUSIBLE_TIME))
 
@@ -391,3 +409,15 @@ DEVICE_STOPS_SQL = f"""
            sqrt(power(CAST(nlat AS DOUBLE) - lat, 2) + power(CAST(nlon AS DOUBLE) - lon, 2)) AS moved
     FROM n WHERE stop_end IS NOT NULL
 """
+
+TRIP_FLOWS_SQL = f"""
+    WITH trips AS ({DEVICE_TRIPS_SQL}), pos AS (
+        SELECT imei, time, min((lat, lon)) AS at FROM ({GPS_POINTS_SQL}) GROUP BY imei, time
+    )
+    SELECT CAST(floor(a.at[1] / 5000) AS BIGINT) AS from_lat, CAST(floor(a.at[2] / 5000) AS BIGINT) AS from_lon,
+           CAST(floor(b.at[1] / 5000) AS BIGINT) AS to_lat, CAST(floor(b.at[2] / 5000) AS BIGINT) AS to_lon,
+           CAST(count(*) AS BIGINT) AS n_trips, CAST(count(DISTINCT imei) AS BIGINT) AS n_devices
+    FROM trips JOIN pos a USING (imei) JOIN pos b USING (imei)
+    WHERE a.time = start_time AND b.time = end_time
+    GROUP BY 1, 2, 3, 4
+"""

@@ -35,10 +35,15 @@ from skein.operators.words import top_k
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_COUNTER = "bad_counter"
 
+#: Epoch milliseconds of 2000-01-01 and of the last moment of 2099: the span of plausible record times.
+FIRST_PLAUSIBLE_MS = 946684800000
+LAST_PLAUSIBLE_MS = 4102444799999
 
-def parse_flow(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "offset", "line")) -> DataFrame:
+
+def parse_flow(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "offset", "line"), host: bool = False) -> DataFrame:
     """``keep`` columns plus ``phone, up_flow, down_flow, record_ms`` and ``reason`` (null when well-formed).
 
+    With ``host`` also the first optional field that holds a dot, null without one.
     Each line is parsed once (:func:`evaluate_once`); only the ``keep``
     columns travel with the parsed fields, so the scan reads no more.
     """
@@ -57,9 +62,16 @@ def parse_flow(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "offset",
         down.alias("down_flow"),
         strict_long(field("_f", 0)).alias("record_ms"),
         reason.alias("reason"),
+        *([_host("_f").alias("host")] if host else []),
     ))
 
 
+def _host(fields: str) -> Column:
+    # The optional fields stand between the client address and the upload counter.
+    optional = F.slice(fields, 4, F.greatest(F.size(fields) - 6, F.lit(0)))
+    return F.get(F.filter(optional, lambda f: F.contains(f, F.lit("."))), 0)
+
+
 def _fail_on_malformed(parsed: DataFrame) -> DataFrame:
     # The check sits in a filter, so column pruning can never drop it.
     return parsed.where(
@@ -102,6 +114,28 @@ def traffic_totals(records: DataFrame) -> DataFrame:
     return totals(records, "phone")
 
 
+def traffic_host_totals(lines: DataFrame) -> DataFrame:
+    """``host, up_flow, down_flow, sum_flow`` over the well-formed lines that name a host, compared as written."""
+    return totals(parse_flow(lines, (), host=True).where("reason is null and host is not null"), "host")
+
+
+def subscriber_statements(lines: DataFrame) -> DataFrame:
+    """Monthly use of each subscriber: ``phone, month, n_records, up_flow, down_flow, sum_flow``.
+
+    Equal lines are one record that was delivered again, so each counts once
+    whatever files hold it.  A number loses one leading ``+86``; ``month`` is the
+    first day of the record time's UTC month.  Malformed lines and records
+    without a time from 2000 to 2099 are left out.
+    """
+    records = parse_flow(lines.select("line").distinct(), ()).where("reason is null").where(
+        F.col("record_ms").between(FIRST_PLAUSIBLE_MS, LAST_PLAUSIBLE_MS)
+    )
+    keyed = records.withColumn("phone", F.regexp_replace("phone", r"\A\+86", "")).withColumn("month", F.trunc(record_day(), "month").cast("date"))
+    return keyed.groupBy("phone", "month").agg(
+        F.count(F.lit(1)).alias("n_records"), checked_sum("up_flow").alias("up_flow"), checked_sum("down_flow").alias("down_flow")
+    ).withColumn("sum_flow", checked_add("up_flow", "down_flow"))
+
+
 def _timed(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_ms").isNotNull())
 
@@ -306,3 +340,22 @@ TRAFFIC_TOTALS_UPSERT_SQL = f"""
     FROM ({TRAFFIC_RECORDS_SQL})
     GROUP BY phone
 """
+
+TRAFFIC_HOST_TOTALS_SQL = f"""
+    SELECT host, CAST(sum(up_flow) AS BIGINT) AS up_flow, CAST(sum(down_flow) AS BIGINT) AS down_flow,
+           CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS sum_flow
+    FROM (SELECT up_flow, down_flow, list_filter(f[4 : len(f) - 3], lambda x: contains(x, '.'))[1] AS host
+          FROM ({FLOW_PARSED_SQL}) WHERE len(f) >= 3 AND up_flow IS NOT NULL AND down_flow IS NOT NULL)
+    WHERE host IS NOT NULL
+    GROUP BY host
+"""
+
+SUBSCRIBER_STATEMENTS_SQL = f"""
+    SELECT phone, month, CAST(count(*) AS BIGINT) AS n_records, CAST(sum(up_flow) AS BIGINT) AS up_flow,
+           CAST(sum(down_flow) AS BIGINT) AS down_flow, CAST(sum(up_flow) + sum(down_flow) AS BIGINT) AS sum_flow
+    FROM (SELECT DISTINCT line, CASE WHEN starts_with(phone, '+86') THEN substr(phone, 4) ELSE phone END AS phone,
+                 CAST(date_trunc('month', make_timestamp(record_ms * 1000)) AS DATE) AS month, up_flow, down_flow
+          FROM ({FLOW_PARSED_SQL})
+          WHERE len(f) >= 3 AND up_flow IS NOT NULL AND down_flow IS NOT NULL AND record_ms BETWEEN 946684800000 AND 4102444799999)
+    GROUP BY phone, month
+"""

@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.functions.fields import split_fields
+from skein.functions.fields import date_folder, split_fields
 from skein.operators.sketches import distinct_counts, frequent_items
 
+
 def tokens(line: Column | str = "line") -> Column:
     """The tokens of a line: split on ``' '``, trailing empties dropped."""
     return split_fields(line, " ")
@@ -43,6 +44,11 @@ def word_count_per_file(lines: DataFrame) -> DataFrame:
     return _words(lines, "file_name").groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def word_count_per_batch(lines: DataFrame) -> DataFrame:
+    """``batch, word, n``: word counts per date folder of the files; null for files outside any."""
+    return _words(lines.withColumn("batch", date_folder("file_name")), "batch").groupBy("batch", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def merge_counts(partials: DataFrame, *keys: str) -> DataFrame:
     """Sum partial counts ``(keys..., n)`` into totals; associative and order-free."""
     keys = keys or ("word",)
@@ -189,6 +195,13 @@ WORD_COUNT_PER_FILE_SQL = f"""
     GROUP BY file_name, w
 """
 
+WORD_COUNT_PER_BATCH_SQL = f"""
+    SELECT nullif(regexp_extract(file_name, '(^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(/|$)', 2), '') AS batch, w AS word,
+           CAST(count(*) AS BIGINT) AS n
+    FROM (SELECT file_name, unnest(t) AS w FROM ({TOKENS_SQL}))
+    GROUP BY ALL
+"""
+
 WORD_FILE_FREQUENCY_SQL = f"""
     SELECT w AS word, CAST(count(DISTINCT file_name) AS BIGINT) AS n_files, CAST(count(*) AS BIGINT) AS n
     FROM (SELECT file_name, unnest(t) AS w FROM ({TOKENS_SQL}))

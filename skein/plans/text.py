@@ -69,6 +69,11 @@ def word_count_per_file(spark: SparkSession, root: str) -> DataFrame:
     return W.word_count_per_file(_lines(spark, root))
 
 
+def word_count_per_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts of each delivery day's files, the input of the stored word count."""
+    return W.word_count_per_batch(_lines(spark, root))
+
+
 def word_file_frequency(spark: SparkSession, root: str) -> DataFrame:
     """For each word, the files containing it and its total occurrences: document frequency for search and weighting."""
     return W.word_file_frequency(W.word_count_per_file(_lines(spark, root)))
@@ -193,3 +198,8 @@ def directory_usage(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_files(spark: SparkSession, root: str) -> DataFrame:
     """Files whose content equals another file's, with the first path of each group of copies."""
     return FS.duplicate_files(_lines(spark, root), _entries(spark, root))
+
+
+def transfer_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Listed files against the bytes received: which arrived whole, short or too long, and which nobody listed."""
+    return FS.transfer_audit(_lines(spark, root), _entries(spark, root))

@@ -87,6 +87,11 @@ def device_trips(spark: SparkSession, root: str) -> DataFrame:
     return K.device_trips(_points(spark, root))
 
 
+def trip_flows(spark: SparkSession, root: str, cell: int = 5000) -> DataFrame:
+    """How many trips lead from each grid cell to each other: the origin-destination matrix for traffic planning."""
+    return K.trip_flows(_points(spark, root), cell)
+
+
 def device_stops(spark: SparkSession, root: str) -> DataFrame:
     """The stops between consecutive trips of each device, with where and how long."""
     return K.device_stops(_points(spark, root))

@@ -60,6 +60,22 @@ def run_traffic_totals(spark: SparkSession, root: str, out: str, quarantine: str
     write_tsv(totals, ["phone", "up_flow", "down_flow", "sum_flow"], out, order_by=["phone"])
 
 
+def traffic_host_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Upload, download and combined bytes per host, over the lines that name one."""
+    return T.traffic_host_totals(_log(spark, root))
+
+
+def subscriber_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly usage statement per subscriber; a record delivered several times is billed once."""
+    return T.subscriber_statements(_log(spark, root))
+
+
+def run_subscriber_statements(spark: SparkSession, root: str, out: str, quarantine: str) -> None:
+    """Write the statements to ``out`` and the malformed lines to ``quarantine`` (Parquet)."""
+    T.traffic_quarantine(_log(spark, root)).write.mode("errorifexists").parquet(quarantine)
+    subscriber_statements(spark, root).write.mode("errorifexists").parquet(out)
+
+
 def traffic_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Upload, download and combined bytes per phone and UTC day of the record time."""
     return T.traffic_daily_totals(T.traffic_records(_log(spark, root), with_time=True, keep=()))

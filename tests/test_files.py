@@ -79,6 +79,7 @@ QUERIES_WITH_SQL = [
     (text.file_selection, FS.FILE_SELECTION_SQL),
     (text.file_ingest, FS.FILE_INGEST_SQL),
     (text.directory_usage, FS.DIRECTORY_USAGE_SQL),
+    (text.transfer_audit, FS.TRANSFER_AUDIT_SQL),
     (text.duplicate_files, FS.DUPLICATE_FILES_SQL),
     (text.dataset_export, FS.DATASET_EXPORT_SQL),
 ]
@@ -136,3 +137,24 @@ def test_negate_partitions_the_files(spark, sf01):
     files = {r.path for r in spark.read.parquet(f"{sf01}/file_entries.parquet").where("not is_dir").collect()}
     assert chosen | rest == files and not chosen & rest
     assert {r.path for r in text.file_selection(spark, sf01, pattern=r".*\.csv").collect()} <= rest
+
+
+def test_transfer_audit_tells_all_states(spark):
+    entries = spark.createDataFrame(
+        [("whole", 6, False), ("short", 9, False), ("long", 1, False), ("empty", 0, False), ("lost", 3, False), ("folder", 0, True)],
+        "path string, length long, is_dir boolean")
+    lines = spark.createDataFrame([("whole", "é"), ("whole", "ab"), ("short", "x"), ("long", "y"), ("new", ""), ("folder", "z")], "file_name string, line string")
+    got = {r.path: tuple(r)[1:] for r in FS.transfer_audit(lines, entries).collect()}
+    assert got == {
+        "whole": (6, 2, 6, "complete"), "short": (9, 1, 2, "short"), "long": (1, 1, 2, "excess"), "empty": (0, 0, 0, "complete"),
+        "lost": (3, 0, 0, "short"), "new": (None, 1, 1, "unlisted"), "folder": (None, 1, 2, "unlisted"),
+    }
+
+
+def test_export_bounds_its_part_files(spark, tmp):
+    rows = [("big.txt", i * 10, f"line {i}") for i in range(1000)]
+    FS.export_text(spark.createDataFrame(rows, "path string, offset bigint, line string").repartition(3), f"{tmp}/export", lines_per_file=70)
+    folder = f"{tmp}/export/source=big.txt"
+    parts = [open(f"{folder}/{p}", encoding="utf-8").read() for p in sorted(os.listdir(folder)) if p.startswith("part-")]
+    assert max(p.count("\n") for p in parts) <= 70 and "".join(parts) == "".join(f"line {i}\n" for i in range(1000))
+    assert sorted(r.line for r in FS.read_export(spark, f"{tmp}/export").collect()) == sorted(r[2] for r in rows)

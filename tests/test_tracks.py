@@ -180,6 +180,7 @@ QUERIES_WITH_SQL = [
     (tracks.grid_density, K.GRID_DENSITY_SQL),
     (tracks.late_gps_points, K.LATE_GPS_POINTS_SQL),
     (tracks.device_trips, K.DEVICE_TRIPS_SQL),
+    (tracks.trip_flows, K.TRIP_FLOWS_SQL),
     (tracks.device_stops, K.DEVICE_STOPS_SQL),
     (tracks.target_ride_periods, C.TARGET_RIDE_PERIODS_SQL),
     (tracks.points_in_target_rides, C.POINTS_IN_TARGET_RIDES_SQL),
@@ -317,3 +318,8 @@ def test_each_second_belongs_to_the_nearest_fix(spark):
     targets = spark.createDataFrame([(1, "T", t, t, 0) for t in times], "case_id long, target_imei string, time long, lat long, lon long")
     got = {r.time: r.target_lat for r in E.nearest_fixes(targets).collect()}
     assert got == {s: best for s in range(0, 400) for best in [min(times, key=lambda t: (abs(t - s), t))] if abs(best - s) <= 30}
+
+
+def test_trip_flows_add_up_to_the_trips(spark, sf01):
+    flows = tracks.trip_flows(spark, sf01).selectExpr("sum(n_trips)").first()[0]
+    assert flows == tracks.device_trips(spark, sf01).count()

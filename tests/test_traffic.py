@@ -96,6 +96,8 @@ QUERIES_WITH_SQL = [
     (traffic.top_traffic_phones, T.TOP_TRAFFIC_PHONES_SQL),
     (traffic.traffic_hourly_profile, T.TRAFFIC_HOURLY_PROFILE_SQL),
     (traffic.late_traffic_records, T.LATE_TRAFFIC_RECORDS_SQL),
+    (traffic.traffic_host_totals, T.TRAFFIC_HOST_TOTALS_SQL),
+    (traffic.subscriber_statements, T.SUBSCRIBER_STATEMENTS_SQL),
 ]
 
 
@@ -134,3 +136,24 @@ def test_records_and_quarantine_partition_the_log(spark, sf01):
     good = {(r.file_name, r.offset) for r in T.traffic_records(log).collect()}
     bad = {(r.file_name, r.offset) for r in T.traffic_quarantine(log).collect()}
     assert not good & bad and good | bad == {(r.file_name, r.offset) for r in log.collect()}
+
+
+def test_host_is_the_first_optional_field_with_a_dot(spark):
+    # Made-up lines: no optional field, a category alone, a category before the host, two hosts, a malformed line.
+    lines = ["1\t138\t10.0.0.1\t5\t6\t200", "1\t138\t10.0.0.1\tvideo\t5\t6\t200", "1\t138\t10.0.0.1\tvideo\ta.example\t1\t2\t200",
+             "1\t138\t10.0.0.1\ta.example\tb.example\t3\t4\t200", "1\t138\t10.0.0.1\ta.example\tx\t4\t200", "5.5\t6\t7.7\t1"]
+    got = [tuple(r) for r in T.traffic_host_totals(log_df(spark, lines)).collect()]
+    assert got == [("a.example", 4, 6, 10)]
+
+
+def test_a_record_delivered_again_is_billed_once(spark, tmp):
+    # Made-up records at the last moment of March and the first of April 2026, one without a plausible time.
+    lines = ["1775001599999\t13800000001\tip\t1\t2\t200", "1775001600000\t+8613800000001\tip\t3\t4\t200",
+             "1775001600000\t13800000001\tip\t3\t4\t200", "5\t13800000001\tip\t3\t4\t200", "x"]
+    once, twice = log_df(spark, lines), log_df(spark, lines).unionByName(log_df(spark, lines, "flow/2026-04-09/p00-gw1.log"))
+    want = [("13800000001", "2026-03-01", 1, 1, 2, 3), ("13800000001", "2026-04-01", 2, 6, 8, 14)]
+    for log in (once, twice):
+        assert sorted((r.phone, str(r.month), *r[2:]) for r in T.subscriber_statements(log).collect()) == want
+    twice.write.parquet(f"{tmp}/tables/flow_log.parquet")
+    traffic.run_subscriber_statements(spark, f"{tmp}/tables", f"{tmp}/statements", f"{tmp}/bad")
+    assert spark.read.parquet(f"{tmp}/statements").count() == 2 and spark.read.parquet(f"{tmp}/bad").count() == 2

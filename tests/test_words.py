@@ -94,6 +94,7 @@ QUERIES_WITH_SQL = [
     (text.word_count, W.WORD_COUNT_SQL),
     (text.line_tokens, W.LINE_TOKENS_SQL),
     (text.word_count_per_file, W.WORD_COUNT_PER_FILE_SQL),
+    (text.word_count_per_batch, W.WORD_COUNT_PER_BATCH_SQL),
     (text.word_file_frequency, W.WORD_FILE_FREQUENCY_SQL),
     (text.top_words, W.TOP_WORDS_SQL),
     (text.corpus_totals, W.CORPUS_TOTALS_SQL),
