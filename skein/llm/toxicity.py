@@ -207,12 +207,14 @@ def _feature_weights(labelled: DataFrame, characters: CharacterModel) -> dict[st
     return {r.beginning: r.weight for r in rates.select("beginning", weight.alias("weight")).where("weight > 0.5").toLocalIterator()}
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000) -> ToxicityModel:
     """Learn from the texts of ``docs`` and the ``toxic`` marks (0 or 1) of ``labels``.
 
-    All texts feed the character model.  The driver receives at most one count
-    per letter trigram, and every word beginning that speaks for toxicity: the
-    model grows with the vocabulary of the toxic documents.  Labels without a
+    All texts feed the character model.  The weights are fitted on at most
+    ``fit_rows`` labelled documents, those with the smallest hashes of their ids,
+    which bounds both the work and the model.  The driver receives at most one
+    count per letter trigram, and every word beginning that speaks for toxicity
+    in the fitted documents.  Labels without a
     document, and null marks, are ignored; a document with several labels
     counts as toxic if one says so.
     """
@@ -221,7 +223,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     for row in trigram_counts(docs.select("text", F.lit("all").alias("part")), "part").toLocalIterator():
         counts[row.trigram] = row.n
     marks = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
-    labelled = materialize(docs.select("doc_id", "text").join(marks, "doc_id").select("text", "toxic"), "toxicity")
+    # A few ids that every task can hold, so that texts are not shuffled.
+    chosen = materialize(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows), "toxicity")
+    labelled = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "toxicity")
     model = ToxicityModel(CharacterModel(counts), _feature_weights(labelled, CharacterModel(counts)))
     shared = spark.sparkContext.broadcast(model)
 
