@@ -28,6 +28,9 @@ from skein.sources.tables import read_table
 DEPTH = 3
 #: Sketch bytes of one leaf that one block holds at most, and the least that a variant counts.
 BLOCK_BYTES, VARIANT_BYTES = 1 << 23, 1 << 11
+#: Share of word pairs that copies of one document have in common.  Scattered edits that leave 0.8 of the five-word
+#: shingles leave about 0.9 of the pairs; short pages that only share a notice have fewer in common.
+COPY = 0.88
 
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[ord("0") : ord("9") + 1] = True
@@ -107,8 +110,7 @@ def drop_recurring_lines(docs: DataFrame, documents: int = 10, similarity: float
     named = materialize(
         lines.join(_templates(lines, similarity), "variant", "left").select("row", "line", F.coalesce("template", "variant").alias("template")), "line_templates"
     )
-    # Word pairs still tell copies after edits that break most longer shingles.
-    copies = near_duplicates(docs.select("doc_id", "text"), size=2).select("row", "group").distinct()
+    copies = near_duplicates(docs.select("doc_id", "text"), size=2, similarity=COPY).select("row", "group").distinct()
     used = named.select("row", "template").distinct().join(copies, "row").groupBy("template").agg(F.count_distinct("group").alias("_n"))
     recurring = materialize(used.where(F.col("_n") >= documents).select("template"), "line_templates")
     dropped = named.join(recurring, "template").groupBy(F.col("row").alias("_row")).agg(F.collect_set("line").alias("_lines"))

@@ -160,6 +160,15 @@ def test_notices_of_several_lines_are_dropped_despite_copies(spark):
     assert all(out[i].text == docs[i] for i in range(72, len(docs)))
 
 
+def test_a_long_notice_on_short_pages_is_dropped(spark):
+    rng = random.Random(11)
+    sentence = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    notice, own = "\n".join(sentence(10) for _ in range(8)), [sentence(10) for _ in range(40)]
+    kept = line_templates.drop_recurring_lines(documents(spark, [f"{text}\n{notice}" for text in own]))
+    assert sorted(r.text for r in kept.collect()) == sorted(own)
+    assert near_duplicates.drop_near_duplicates(kept.drop("n_dropped")).count() == 40
+
+
 def test_lines_are_compared_in_all_words(spark):
     letters = "abcdefghijklmno"
     docs = [f"{c * 7}\nwe went to {c * 4} {c * 5}" for c in letters]
