@@ -158,18 +158,19 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     kind = np.dtype("<u2" if max(Encoder(tokenizer, lower_case_words=False).size, end_id + 1) <= 1 << 16 else "<u4")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer, lower_case_words=False), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = Encoder(tokenizer, lower_case_words=False, id_bytes=kind.itemsize), np.array([end_id], dtype=kind).tobytes()
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 some = batch.slice(start, 512)
-                ids = pa.array([np.frombuffer(encoder.encode(t.as_py()) + end, dtype="<u4").astype(kind).tobytes() for t in some["text"]], pa.binary())
+                ids = pa.array([encoder.encode(text) + end for text in some["text"].to_pylist()], pa.binary())
                 yield pa.RecordBatch.from_arrays([some["doc_id"], ids], names=["doc_id", "ids"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, dtype=np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids.as_py(), dtype=kind), minlength=len(total))
+            for start in range(0, batch.num_rows, 512):
+                ids = b"".join(batch["ids"].slice(start, 512).to_pylist())
+                found = np.bincount(np.frombuffer(ids, dtype=kind), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         seen = np.flatnonzero(total)

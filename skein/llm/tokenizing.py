@@ -64,34 +64,50 @@ class Encoder:
     """Encodes whole texts with a ``tokenizers`` file, without special tokens.
 
     ``lower_case_words`` selects the vocabulary kind: lower-cased words with
-    white space dropped, or byte-level pieces that keep every byte.
+    white space dropped, or byte-level pieces that keep every byte.  Ids take
+    ``id_bytes`` each.
     """
 
-    def __init__(self, path: str, lower_case_words: bool):
+    def __init__(self, path: str, lower_case_words: bool, id_bytes: int = 4):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        # The names of special tokens are plain text inside a document.
+        self._tokenizer.encode_special_tokens = True
         self.size = self._tokenizer.get_vocab_size()
         self._merge = self._tokenizer.model.tokenize
         self._normalize = _normalized if lower_case_words else None
         self._split = regex.compile(WORD_PATTERN if lower_case_words else BYTE_LEVEL_PATTERN).findall
         self._bytes = byte_characters()
-        self._seen: dict[str, bytes] = {}
+        self._id_bytes = id_bytes
+        # Word pieces may be cut otherwise by the library where they hold such a character; byte-level ones never are.
+        self._newer = newer_characters() if lower_case_words else None
+        #: Ids by piece; none for a piece that only the library can cut.
+        self._seen: dict[str, bytes | None] = {}
 
     def _learn(self, pieces: list[str]) -> None:
         if len(self._seen) > REMEMBERED_PIECES:
             self._seen.clear()
         for piece in set(pieces).difference(self._seen):
+            if self._newer and not piece.isascii() and self._newer.search(piece):
+                self._seen[piece] = None
+                continue
             mapped = piece.encode().decode("latin-1").translate(self._bytes)
-            self._seen[piece] = b"".join([t.id.to_bytes(4, "little") for t in self._merge(mapped)])
+            self._seen[piece] = self._packed([t.id for t in self._merge(mapped)])
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return b"".join([i.to_bytes(self._id_bytes, "little") for i in ids])
 
     def encode(self, text: str | None) -> bytes:
-        """The ids of ``text`` (null: none) as little-endian unsigned 32-bit integers."""
+        """The ids of ``text`` (null: none) as little-endian unsigned integers."""
         if not text:
             return b""
         pieces = self._split(self._normalize(text) if self._normalize else text)
         try:
-            return b"".join(map(self._seen.__getitem__, pieces))
+            found = list(map(self._seen.__getitem__, pieces))
         except KeyError:
             self._learn(pieces)
-            return b"".join(map(self._seen.__getitem__, pieces))
+            found = list(map(self._seen.__getitem__, pieces))
+        if self._newer and None in found:
+            return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join(found)

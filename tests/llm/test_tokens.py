@@ -15,7 +15,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 TEXTS = [
     None, "", " ", "  a", "aaaaaaaaaaaaaa", "a\x1cb .\x1c.", "x" * 3000, "\n\n  \t a", "日本語テキスト 😀😀😀", "İstanbul ΣΑΣ é é",
-    "don't we'll", "<|endoftext|>", "word " * 5000, "same text", "same text",
+    "don't we'll", "newer letters a\u1c89b <|endoftext|>", "<|endoftext|>", "word " * 5000, "same text", "same text",
 ]
 
 
