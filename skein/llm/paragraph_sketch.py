@@ -1,9 +1,9 @@
 """Document fingerprints that tell how much two versions differ: invertible Bloom lookup tables.
 
-A text is cut into paragraphs, long ones into runs of up to 32 words (of four
-at the beginning of the text), and each piece becomes a 64-bit digest.  A sketch has three tables of cells; a digest
-falls into one cell of each, and a cell keeps the number of its digests, their
-XOR and the XOR of their check values.  Subtracting one version's cells from
+A text is cut into pieces of about 32 words (of four at its beginning), always
+behind the same words, and each piece becomes a 64-bit digest.  A sketch has
+three tables of cells; a digest falls into one cell of each, and a cell keeps the
+number of its digests, their XOR and the XOR of their check values.  Subtracting one version's cells from
 another's cancels every common piece.  Cells left with a single digest give it
 away; taking that digest out of the other tables uncovers more, until all
 differing digests are recovered.  Where this gets stuck, larger tables try again.
@@ -19,28 +19,43 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skein.functions.fields import evaluate_once
 from skein.session import materialize
 from skein.sources.tables import read_table
 
-# Words of a line with the white space behind them, or white space alone; every character is in one piece.
-_PIECE = r"(?:\S{1,100}+[^\S\n]{0,100}+|[^\S\n]{1,100}+){1,%d}+\n?|\n"
-# The beginning of a text is cut finely, so that short texts have several pieces too.
-_BEGINNING = r"^(?:\S{1,100}+\s{0,100}+){1,48}+"
-BEGINNING_WORDS, PIECE_WORDS = 4, 32
+# A word, or a single character of scripts that put no spaces between words, with the white space behind it; or white space alone.
+_WORD = r"(?:[^\s\u3000-\uD7FF]{1,100}+|[\u3000-\uD7FF])\s{0,100}+|\s{1,100}+"
+# A piece ends behind one word in PIECE_WORDS, and behind one in BEGINNING_WORDS among the first
+# BEGINNING words, so that short texts have several pieces too.
+BEGINNING, BEGINNING_WORDS, PIECE_WORDS = 48, 4, 32
 TABLES = 3
 #: Times that each table is searched for single digests before larger tables are tried.
 SWEEPS = 6
 
 
-def piece_digests(text: Column) -> Column:
-    """The distinct digests of a text's pieces; none for a null or empty text."""
-    text = F.coalesce(text, F.lit(""))
-    beginning = F.regexp_extract(text, _BEGINNING, 0)
-    rest = F.substring(text, F.length(beginning) + 1, F.length(text))
-    pieces = F.concat(*[
-        F.regexp_extract_all(part, F.lit(_PIECE % words), F.lit(0)) for part, words in ((beginning, BEGINNING_WORDS), (rest, PIECE_WORDS))
-    ])
-    return F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece)))
+def with_digests(df: DataFrame, **texts: str) -> DataFrame:
+    """Add a column for each text column: the distinct digests of its pieces; none for a null or empty text.
+
+    A word's own hash tells whether a piece ends behind it.  Pieces therefore stay
+    the same when words are inserted or removed elsewhere in the text.
+    """
+    for name, text in texts.items():
+        # Each step is stored in its row, since the next reads it once for every piece.
+        df = evaluate_once(df.withColumn("_words", F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), F.lit(0))))
+
+        def end(word: Column, i: Column) -> Column:
+            every = F.when(i < BEGINNING, BEGINNING_WORDS).otherwise(PIECE_WORDS)
+            return F.when(F.pmod(F.xxhash64(word), every) == 0, i + 1)
+
+        inner = F.filter(F.transform("_words", end), lambda i: i.isNotNull() & (i < F.size("_words")))
+        df = evaluate_once(df.withColumn("_ends", F.when(F.size("_words") > 0, F.concat(inner, F.array(F.size("_words")))).otherwise(F.array().cast("array<int>"))))
+
+        def digest(last: Column, i: Column) -> Column:
+            first = F.when(i == 0, 0).otherwise(F.get("_ends", i - 1))
+            return F.xxhash64(F.slice("_words", first + 1, last - first))
+
+        df = df.withColumn(name, F.array_distinct(F.transform("_ends", digest))).drop("_words", "_ends")
+    return df
 
 
 def _check(digest: Column) -> Column:
@@ -165,9 +180,8 @@ def edited_documents(docs: DataFrame) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of all ``documents`` and of edited versions, with the likeness to those and to the next document."""
     versions = materialize(
-        edited_documents(read_table(spark, root, "documents")).select(
-            "node", "next", "doc_id", "n_chars", "copies", F.sha2("edited", 256).alias("edited_sha256"),
-            piece_digests(F.col("text")).alias("own"), piece_digests(F.col("edited")).alias("changed"),
+        with_digests(edited_documents(read_table(spark, root, "documents")), own="text", changed="edited").select(
+            "node", "next", "doc_id", "n_chars", "copies", F.sha2("edited", 256).alias("edited_sha256"), "own", "changed",
         ),
         "fingerprints",
     )

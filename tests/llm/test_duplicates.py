@@ -186,6 +186,19 @@ def test_sketches_recover_the_difference_of_versions(spark):
         assert found[i] == pytest.approx(len({*a} & {*b}) / len({*a} | {*b}) if a or b else 1.0)
 
 
+def test_one_inserted_word_leaves_versions_alike(spark):
+    rng = random.Random(13)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(1000)]
+    glued = "".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(1000))
+    texts = [" ".join(words), *(" ".join([*words[:i], "new", *words[i:]]) for i in (0, 500, 1000)), glued, "新" + glued, None, "", " \n"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "pair long, text string")
+    found = {r.pair: r.digests for r in paragraph_sketch.with_digests(rows, digests="text").collect()}
+    pairs = spark.createDataFrame([(1, found[0], found[1]), (2, found[0], found[2]), (3, found[0], found[3]), (5, found[4], found[5])],
+                                  "pair long, a array<long>, b array<long>")
+    assert all(r.likeness >= 0.9 for r in paragraph_sketch.likeness(pairs).collect())
+    assert found[6] == found[7] == [] and len(found[8]) == 1 and 30 < len(found[0]) < 60
+
+
 def test_edited_version_borrows_from_the_next_document(spark):
     docs = [(3, "abcdef"), (1, "XY"), (2, None), (1, "XY")]
     table = spark.createDataFrame(docs, "doc_id long, text string")
