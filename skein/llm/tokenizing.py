@@ -103,11 +103,11 @@ class Encoder:
         if not text:
             return b""
         pieces = self._split(self._normalize(text) if self._normalize else text)
-        try:
-            found = list(map(self._seen.__getitem__, pieces))
-        except KeyError:
-            self._learn(pieces)
-            found = list(map(self._seen.__getitem__, pieces))
-        if self._newer and None in found:
-            return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-        return b"".join(found)
+        for _ in range(2):
+            try:
+                return b"".join(map(self._seen.__getitem__, pieces))
+            except KeyError:
+                self._learn(pieces)
+            except TypeError:  # a piece without ids of its own
+                break
+        return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
