@@ -5,7 +5,8 @@ words.  The tree never exists in one place.  First the vertical partitioning:
 words are counted, and a prefix that occurs more often than fits into the
 memory budget of a group is extended by another word, so that no prefix is too
 large.  Then all suffixes of a group of prefixes meet in one task, which builds
-their subtrees and reads the counts of phrases from the totals of the leaves.
+their subtrees without the rare branches.  A phrase is a node, and its count is
+the number of suffixes below it.
 
 Suffixes end with their piece of text (at a punctuation mark or a line break).
 They are shuffled as the lists of what follows each prefix in a slice of texts.
@@ -25,8 +26,14 @@ from skein.llm.text import Words, mix, sequence_hashes, signed, word_slices
 from skein.session import materialize
 from skein.sources.tables import read_table
 
-#: Suffixes that the subtrees of one group hold in memory, up to 300 bytes each while they are built.
+#: Suffixes that one group of prefixes holds; its task keeps their plain text and counts them part by part.
 GROUP_SUFFIXES = 1_000_000
+#: Bytes of suffixes that are looked at together.
+PART_BYTES = 1 << 19
+#: Bits of a bucket's number; buckets tell which phrases may be frequent before any is counted by its text.
+BUCKET_BITS = 22
+#: Counts of frequent phrases that wait to be added up.
+MERGED_COUNTS = 100_000
 #: Candidates ranked together before the ranks of a language are merged.
 RANKED_TOGETHER = 500_000
 UNKNOWN = "und"
@@ -119,6 +126,70 @@ def _heavy(counts: DataFrame, budget: int) -> np.ndarray:
     return np.array([r.key for r in counts.where(F.col("n") > budget).select("key").collect()], dtype=np.int64).view(np.uint64)
 
 
+def _row_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts whose suffixes have about ``PART_BYTES`` together."""
+    ends = np.cumsum(pc.binary_length(batch["rest"]).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        done = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, done + PART_BYTES, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def _phrases(rows: list[pa.RecordBatch]) -> Iterator[tuple]:
+    """The phrases that begin the suffixes of ``rows``: their ``size, languages, row`` (of the language), ``text, first, last`` and ``bucket``."""
+    for part in rows:
+        rest = part["rest"]
+        bounds = np.frombuffer(rest.buffers()[1], dtype=np.int32)[rest.offset : rest.offset + len(rest) + 1]
+        text = np.frombuffer(rest.buffers()[2], dtype=np.uint8)[bounds[0] : bounds[-1]]
+        ends = np.flatnonzero(text == 0x0A) + 1
+        lines = pa.StringArray.from_buffers(len(ends), pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(text))
+        row = np.searchsorted(bounds - bounds[0], ends) - 1
+        suffix = pc.binary_join_element_wise(part["prefix"].take(pa.array(row)), lines, " ")
+        starts = np.frombuffer(suffix.buffers()[1], dtype=np.int32)[: len(suffix) + 1].astype(np.int64)
+        text = np.frombuffer(suffix.buffers()[2], dtype=np.uint8)[: starts[-1]]
+        gaps = np.flatnonzero((text == 0x20) | (text == 0x0A))
+        second = np.searchsorted(gaps, starts[:-1]) + 1
+        third = np.minimum(second + 1, len(gaps) - 1)
+        # A suffix of two words may end with an empty third one.
+        long = (gaps[third] < starts[1:]) & (gaps[third] > gaps[second] + 1)
+        extended = part["depth"].to_numpy()[row]
+        for size, chosen, last in ((2, np.flatnonzero(extended < 3), gaps[second]), (3, np.flatnonzero(long), gaps[third])):
+            first, last = starts[:-1][chosen], last[chosen]
+            bucket = sequence_hashes(text.astype(np.uint64) + np.uint64(1), first, last) >> np.uint64(64 - BUCKET_BITS)
+            yield size, part["lang"], row[chosen], text, first, last, bucket
+
+
+def subtree_nodes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Nodes of two and three words with ``least`` or more suffixes below them, in the subtrees of some prefixes.
+
+    ``batches`` hold ``lang, prefix, depth, rest``: a line of ``rest`` for each suffix.
+    """
+    rows = [part for batch in batches for part in _row_parts(batch)]
+    # Branches in one bucket are counted together here, so that only rare ones are cut off.
+    buckets = np.zeros(1 << BUCKET_BITS, dtype=np.uint32)
+    for *_, bucket in _phrases(rows):
+        np.add.at(buckets, bucket, 1)
+    node = ["lang", "phrase", "size"]
+
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(tables).group_by(node).aggregate([("n", "sum")]).rename_columns([*node, "n"])
+
+    held, waiting, limit = [], 0, MERGED_COUNTS
+    for size, langs, row, text, first, last, bucket in _phrases(rows):
+        often = np.flatnonzero(buckets[bucket] >= least)
+        columns = [langs.take(pa.array(row[often])), _strings(text, first[often], last[often]), np.full(len(often), size, dtype=np.int32)]
+        held.append(summed([pa.table([*columns, np.ones(len(often), dtype=np.int64)], names=[*node, "n"])]))
+        waiting += len(held[-1])
+        if waiting > limit:
+            held = [summed(held)]
+            waiting, limit = len(held[0]), 2 * len(held[0]) + MERGED_COUNTS
+    if held:
+        nodes = summed(held)
+        yield from nodes.filter(pc.greater_equal(nodes["n"], least)).to_batches()
+
+
 def _subtree_counts(docs: DataFrame, heavy: list[np.ndarray], groups: int, least: int) -> DataFrame:
     """Counts of all phrases of two and three words that occur ``least`` times: ``lang, phrase, size, n``.
 
@@ -147,39 +218,8 @@ def _subtree_counts(docs: DataFrame, heavy: list[np.ndarray], groups: int, least
             prefix = s.phrase(at[first], np.minimum(at + depth - 1, last)[first])
             yield pa.RecordBatch.from_arrays([s.lang(at[first]), prefix, pa.array(depth[first].astype(np.int8)), lines], names=["lang", "prefix", "depth", "rest"])
 
-    def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, leaf = [], 0, ["lang", "depth", "suffix"]
-
-        def leaves() -> pa.Table:
-            return pa.concat_tables(held).group_by(leaf).aggregate([("n", "sum")]).rename_columns([*leaf, "n"])
-
-        for batch in batches:
-            rest = pa.concat_arrays([batch["rest"]])
-            bounds = np.frombuffer(rest.buffers()[1], dtype=np.int32)[rest.offset : rest.offset + len(rest) + 1]
-            text = np.frombuffer(rest.buffers()[2], dtype=np.uint8)[bounds[0] : bounds[-1]]
-            ends = np.flatnonzero(text == 0x0A) + 1
-            lines = pa.StringArray.from_buffers(len(ends), pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(text))
-            row = pa.array(np.searchsorted(bounds - bounds[0], ends) - 1)
-            suffix = pc.binary_join_element_wise(batch["prefix"].take(row), lines, " ")
-            held.append(pa.table([batch["lang"].take(row), batch["depth"].take(row), suffix, np.ones(len(row), dtype=np.int64)], names=[*leaf, "n"]))
-            size += len(row)
-            if size > GROUP_SUFFIXES:
-                held, size = [leaves()], 0
-        if not held:
-            return
-        tree = leaves()
-        words = pc.split_pattern(pc.utf8_rtrim(tree["suffix"], " \n"), " ")
-        long = pc.equal(pc.list_value_length(words), 3)
-        pair = pc.binary_join_element_wise(pc.list_element(words, 0), pc.list_element(words, 1), " ")
-        inner = pa.table([tree["lang"], pair, tree["n"]], names=["lang", "phrase", "n"]).filter(pc.less(tree["depth"], 3))
-        whole = pa.table([tree["lang"], pc.binary_join(words, " "), tree["n"]], names=["lang", "phrase", "n"]).filter(long)
-        for length, level in ((2, inner), (3, whole)):
-            nodes = level.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
-            often = nodes.filter(pc.greater_equal(nodes["n"], least))
-            yield from often.append_column("size", pa.array([length] * len(often), pa.int32())).select(["lang", "phrase", "size", "n"]).to_batches()
-
     rows = docs.mapInArrow(suffixes, "lang string, prefix string, depth byte, rest string").repartition(groups, "lang", "prefix")
-    return rows.mapInArrow(subtrees, "lang string, phrase string, size int, n long")
+    return rows.mapInArrow(lambda batches: subtree_nodes(batches, least), "lang string, phrase string, size int, n long")
 
 
 def _part(phrase: str, first: int, last: int) -> Column:

@@ -1,9 +1,12 @@
 import hashlib
+import multiprocessing
 import random
 import re
+import resource
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from skein.llm import contamination, phrases
@@ -110,6 +113,35 @@ def test_collocations_of_odd_texts(spark):
     assert mine_phrases(frame.limit(0)).isEmpty()
 
 
+def suffix_rows():
+    """A million made-up suffixes, nearly all different, behind 5,000 prefixes."""
+    for k in range(50):
+        rest = ["".join(f"word{i * 7919 % 100_003} next{i % 997}\n" for i in range(j, j + 200)) for j in range(k * 20_000, k * 20_000 + 20_000, 200)]
+        columns = [["en"] * 100, [f"first{k}x{j}" for j in range(100)], np.ones(100, dtype=np.int8), rest]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["lang", "prefix", "depth", "rest"])
+
+
+def megabytes_for_subtrees():
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    assert not list(phrases.subtree_nodes(suffix_rows(), 10))
+    return (resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) / 1024
+
+
+def test_a_full_group_of_suffixes_takes_little_memory():
+    with multiprocessing.get_context("spawn").Pool(1) as fresh:
+        assert fresh.apply(megabytes_for_subtrees) < 250
+
+
+def test_rare_branches_leave_counts_exact(monkeypatch):
+    # All phrases share two buckets, and counts are added up after every part.
+    monkeypatch.setattr(phrases, "BUCKET_BITS", 1)
+    monkeypatch.setattr(phrases, "MERGED_COUNTS", 0)
+    monkeypatch.setattr(phrases, "PART_BYTES", 8)
+    table = pa.table({"lang": ["en", "de", "en"], "prefix": ["a", "a", "b c"], "depth": pa.array([1, 1, 2], pa.int8()), "rest": ["b c\nb\nb d\nb c\n", "b c\n", "\nd\nd\n"]})
+    found = sorted(tuple(r.values()) for b in phrases.subtree_nodes(table.to_batches(), 2) for r in b.to_pylist())
+    assert found == [("en", "a b", 2, 4), ("en", "a b c", 3, 2), ("en", "b c", 2, 3), ("en", "b c d", 3, 2)]
+
+
 def aligned(aligner, docs):
     """Alignment by comparing every token end with every other."""
     counts, links, out = Counter(), [], []
