@@ -126,7 +126,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = Encoder(tokenizer, lower_case_words=True), SumOfSquaresPacker(window, max_open)
+        encoder, packer = Encoder(tokenizer), SumOfSquaresPacker(window, max_open)
         sequence = TaskContext.get().partitionId() << 32
         end = np.array([end_id], dtype="<u4").tobytes()
         rows: list[tuple] = []

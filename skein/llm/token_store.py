@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skein.llm.tokenizing import Encoder, tokenizer_file
+from skein.llm.tokenizing import byte_level_encoder, tokenizer_file
 from skein.session import materialize, scratch_dir
 from skein.sources.tables import read_table
 
@@ -154,16 +154,15 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     alone; other columns are ignored; an empty table gives an empty store.
     """
     spark = docs.sparkSession
-    # Two bytes an id on the way to the store, where the vocabulary allows it.
-    kind = np.dtype("<u2" if max(Encoder(tokenizer, lower_case_words=False).size, end_id + 1) <= 1 << 16 else "<u4")
+    kind = byte_level_encoder(tokenizer, end_id).kind
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer, lower_case_words=False, id_bytes=kind.itemsize), np.array([end_id], dtype=kind).tobytes()
+        encoder = byte_level_encoder(tokenizer, end_id)
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                some = batch.slice(start, 512)
-                ids = pa.array([encoder.encode(text) + end for text in some["text"].to_pylist()], pa.binary())
-                yield pa.RecordBatch.from_arrays([some["doc_id"], ids], names=["doc_id", "ids"])
+            row = 0
+            for ids in encoder.encode(batch["text"]):
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, len(ids)), ids], names=["doc_id", "ids"])
+                row += len(ids)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, dtype=np.int64)

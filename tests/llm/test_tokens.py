@@ -3,12 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skein.llm import byte_pairs, packing, token_store
+from skein.llm import byte_pairs, packing, token_store, tokenizing
 from skein.llm.tokenizing import tokenizer_file
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -93,6 +94,27 @@ def test_token_store_returns_all_ids_in_order(spark, tmp):
         start += len(expected)
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 100, 1 << 22])
+def test_columns_are_encoded_as_the_library_does(monkeypatch, slice_bytes):
+    monkeypatch.setattr(tokenizing, "SLICE_BYTES", slice_bytes)
+    rng, encode = random.Random(4), library("byte_bpe_50k.json")
+    parts = [*"ab cdé\n  \t\u3000thing\x1f1٣'.日😀", "'s", "'ll", "'re", "'v", "'ve", " '"]
+    texts = ["'", "'l", "l", "'re", "'r", "e", *TEXTS, *("".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(500)), "'"]
+    encoder = tokenizing.ByteLevelEncoder(tokenizer_file("byte_bpe_50k.json"), end_id=7)
+    for column in (texts, [t and t.encode("ascii", "ignore").decode() for t in texts]):
+        found = [ids for part in encoder.encode(pa.array(["cut off", *column]).slice(1)) for ids in part.to_pylist()]
+        assert [np.frombuffer(ids, encoder.kind).tolist() for ids in found] == [[*encode(t), 7] for t in column]
+
+
+def test_each_different_piece_of_a_column_is_merged_once():
+    encoder, merged = tokenizing.ByteLevelEncoder(tokenizer_file("byte_bpe_50k.json"), end_id=0), []
+    merge = encoder._merge
+    encoder._merge = lambda piece: merged.append(piece) or merge(piece)
+    for _ in range(2):
+        list(encoder.encode(pa.array(["one two two", None, "one two\n"])))
+    assert sorted(merged) == sorted(["one", "Ġtwo", "Ċ"])
+
+
 def test_block_decodes_from_any_checkpoint():
     rng = np.random.default_rng(2)
     ids = rng.geometric(0.01, 600_000).astype(np.uint32)
